@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from causerie.functions.dates import month_key
 from causerie.operators.counting import count_by, distinct_count_by
-from causerie.plans.common import decoded_log
+from causerie.plans.common import DECODED_LOG_CTE, decoded_log
 
 
 def with_month(messages: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -99,3 +99,38 @@ def run_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_activity_span(decoded_log(spark, data_dir))
+
+
+# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+
+MONTHLY_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT month, count(*) AS count FROM messages GROUP BY month"""
+
+# Months as seen in Europe/Paris (the default zone of the zoned count).
+MONTHLY_COUNTS_PARIS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT strftime(timezone('Europe/Paris', timezone('UTC', event_time)), '%Y-%m') AS month,
+       count(*) AS count
+FROM messages GROUP BY 1"""
+
+USER_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT user_id, count(*) AS count FROM messages GROUP BY user_id"""
+
+USER_MONTHLY_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT user_id, month, count(*) AS count FROM messages GROUP BY user_id, month"""
+
+USER_SERVER_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT user_id, server_id, count(*) AS count FROM messages GROUP BY user_id, server_id"""
+
+SERVER_MONTHLY_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT server_id, month, (list(server_name ORDER BY log_offset DESC))[1] AS server_name,
+       count(*) AS count
+FROM messages GROUP BY server_id, month"""
+
+MONTHLY_ACTIVE_USERS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT month, count(DISTINCT user_id) AS active_users, count(*) AS messages
+FROM messages WHERE user_id IS NOT NULL GROUP BY month"""
+
+USER_ACTIVITY_SPAN_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       count(DISTINCT month) AS active_months, count(*) AS messages
+FROM messages WHERE user_id IS NOT NULL GROUP BY user_id"""

@@ -10,7 +10,7 @@ from causerie.functions.dates import month_key
 from causerie.operators.counting import count_by, one_row
 from causerie.operators.ordered import DEFAULT_CHUNK, max_before
 from causerie.plans import activity, words
-from causerie.plans.common import decoded_log, kept_token_rows, stop_words
+from causerie.plans.common import DECODED_LOG_CTE, TOKENS_CTE, decoded_log, kept_token_rows, stop_words
 from causerie.sources.log import OK
 
 WATERMARK_DELAY_SECONDS = 600
@@ -135,3 +135,74 @@ def run_count_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_summary(decoded_log(spark, data_dir, keep=("log_offset", "log_partition")),
                           stop_words(spark, data_dir))
+
+
+# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+
+LOG_DECODE_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT log_offset, event_time, channel, server_id, server_name, user_id, message, attachments
+FROM decoded"""
+
+OUTCOMES_CTE = DECODED_LOG_CTE + """,
+outcomes AS (
+  SELECT log_offset, payload,
+    CASE WHEN value IS NULL THEN 'null_payload'
+         WHEN j IS NULL THEN 'bad_json'
+         WHEN NOT list_has_any(json_keys(j), ['Date', 'Channel', 'ServerID', 'ServerName',
+                                              'UserID', 'Message', 'Attachments']) THEN 'no_known_key'
+         WHEN event_time IS NULL THEN 'bad_date'
+         ELSE 'ok' END AS outcome
+  FROM decoded
+)"""
+
+DECODE_QUALITY_SQL = f"WITH {OUTCOMES_CTE} SELECT outcome, count(*) AS records FROM outcomes GROUP BY outcome"
+
+LOG_QUARANTINE_SQL = f"WITH {OUTCOMES_CTE} SELECT log_offset, outcome, payload FROM outcomes WHERE outcome <> 'ok'"
+
+LOG_DUPLICATE_VALUES_SQL = """SELECT decode(value) AS payload, count(*) AS copies,
+       min(log_offset) AS first_offset, max(log_offset) AS last_offset
+FROM message_log WHERE value IS NOT NULL GROUP BY value HAVING count(*) >= 2"""
+
+LATE_CTE = DECODED_LOG_CTE + """,
+ordered AS (
+  SELECT log_offset, event_time,
+         max(event_time) OVER (PARTITION BY log_partition ORDER BY log_offset
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM decoded WHERE event_time IS NOT NULL
+),
+late AS (
+  SELECT log_offset, event_time, max_before,
+         CAST(floor((epoch_us(max_before) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lateness_seconds
+  FROM ordered WHERE epoch_us(max_before) - epoch_us(event_time) > 600000000
+)"""
+
+STREAM_LATE_RECORDS_SQL = f"WITH {LATE_CTE} SELECT * FROM late"
+
+COUNT_INVARIANTS_SQL = f"""WITH {DECODED_LOG_CTE},
+monthly AS (SELECT month, count(*) AS count FROM messages GROUP BY month),
+users AS (SELECT user_id, count(*) AS count FROM messages GROUP BY user_id),
+t AS (SELECT (SELECT count(*) FROM message_log) AS messages,
+             (SELECT sum(count) FROM monthly) AS month_total,
+             (SELECT sum(count) FROM users) AS user_total,
+             (SELECT count(*) FROM monthly WHERE month IS NULL) AS null_month_rows,
+             (SELECT count(*) FROM users WHERE user_id IS NULL) AS null_user_rows)
+SELECT messages, CAST(month_total AS BIGINT) AS month_total, CAST(user_total AS BIGINT) AS user_total,
+       null_month_rows, null_user_rows,
+       month_total = messages AND user_total = messages AND null_month_rows <= 1
+         AND null_user_rows <= 1 AS consistent
+FROM t"""
+
+CORPUS_SUMMARY_SQL = f"""WITH {TOKENS_CTE},
+ordered AS (
+  SELECT log_offset, event_time,
+         max(event_time) OVER (PARTITION BY log_partition ORDER BY log_offset
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before
+  FROM decoded WHERE event_time IS NOT NULL
+)
+SELECT (SELECT count(*) FROM message_log) AS messages,
+       (SELECT count(*) FROM kept) AS counted_tokens,
+       (SELECT count(*) FROM word_counts) AS distinct_words,
+       (SELECT count(DISTINCT user_id) FROM messages) AS distinct_users,
+       (SELECT count(DISTINCT month) FROM messages) AS distinct_months,
+       (SELECT count(*) FROM ordered
+        WHERE epoch_us(max_before) - epoch_us(event_time) > 600000000) AS late_records"""

@@ -15,7 +15,7 @@ from causerie.functions.dates import month_of_year_text, month_year_text, year_k
 from causerie.operators.counting import count_by
 from causerie.operators.topk import top_k, top_k_per_group
 from causerie.plans import activity, words
-from causerie.plans.common import decoded_log, members, stop_words
+from causerie.plans.common import DECODED_LOG_CTE, TOKENS_CTE, decoded_log, members
 from causerie.sources.members import members_latest
 
 def user_order() -> list:
@@ -205,3 +205,102 @@ def run_dashboard_snapshot(spark: SparkSession, data_dir: str, year: str | None
     counts = words.word_counts(words.kept_words(spark, data_dir))
     return dashboard_snapshot(counts, activity.user_counts(messages), activity.monthly_counts(messages),
                               members_latest(members(spark, data_dir)), year, k_words, k_users)
+
+
+# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+
+MONTHLY_CTE = DECODED_LOG_CTE + """,
+monthly AS (SELECT month, count(*) AS count FROM messages GROUP BY month),
+years AS (SELECT DISTINCT substr(month, 1, 4) AS year FROM monthly WHERE month IS NOT NULL),
+months AS (SELECT lpad(CAST(m AS VARCHAR), 2, '0') AS month_of_year FROM range(1, 13) t(m))"""
+
+MONTHLY_TIMELINE_SQL = f"""WITH {MONTHLY_CTE}
+SELECT substr(month, 1, 4) AS year, substr(month, 6, 2) AS month_of_year, count
+FROM monthly ORDER BY year NULLS FIRST, month_of_year NULLS FIRST"""
+
+AVAILABLE_YEARS_SQL = f"WITH {MONTHLY_CTE} SELECT year FROM years ORDER BY year"
+
+LATEST_YEAR_SQL = f"WITH {MONTHLY_CTE} SELECT max(year) AS year FROM years HAVING max(year) IS NOT NULL"
+
+
+def _series_sql(years_query: str) -> str:
+    return f"""WITH {MONTHLY_CTE},
+chosen AS ({years_query})
+SELECT c.year, m.month_of_year, CAST(coalesce(mc.count, 0) AS BIGINT) AS count
+FROM chosen c CROSS JOIN months m
+LEFT JOIN monthly mc ON mc.month = c.year || '-' || m.month_of_year
+ORDER BY c.year, m.month_of_year"""
+
+
+YEARLY_SERIES_SQL = _series_sql("SELECT max(year) AS year FROM years HAVING max(year) IS NOT NULL")
+ALL_YEARS_SERIES_SQL = _series_sql("SELECT year FROM years")
+
+MEMBERS_LATEST_CTE = """members_latest AS (
+  SELECT member_id, member_name, nickname, joined_at, roles FROM (
+    SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY joined_at DESC, member_name,
+                                 nickname NULLS LAST, roles NULLS LAST) AS rn
+    FROM guild_members) WHERE rn = 1
+)"""
+
+MEMBERS_LATEST_SQL = f"WITH {MEMBERS_LATEST_CTE} SELECT * FROM members_latest"
+
+NAMED_USERS_CTE = DECODED_LOG_CTE + f""",
+{MEMBERS_LATEST_CTE},
+user_counts AS (SELECT user_id, count(*) AS count FROM messages GROUP BY user_id),
+named AS (
+  SELECT u.user_id, coalesce(m.nickname, m.member_name, u.user_id) AS display_name, u.count
+  FROM user_counts u LEFT JOIN members_latest m ON m.member_id = u.user_id
+)"""
+
+USER_DISPLAY_NAMES_SQL = f"WITH {NAMED_USERS_CTE} SELECT * FROM named"
+
+TOP_USERS_SQL = f"""WITH {NAMED_USERS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count DESC, user_id NULLS LAST) AS INTEGER) AS rank,
+       user_id, display_name, count
+FROM named ORDER BY count DESC, user_id NULLS LAST LIMIT 3"""
+
+TOP_USERS_PER_YEAR_SQL = f"""WITH {NAMED_USERS_CTE},
+per AS (SELECT CAST(year(event_time) AS INTEGER) AS year, user_id, count(*) AS count
+        FROM messages WHERE event_time IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY count DESC, user_id)
+                          AS INTEGER) AS rank FROM per)
+SELECT r.year, r.rank, r.user_id, coalesce(m.nickname, m.member_name, r.user_id) AS display_name,
+       r.count
+FROM ranked r LEFT JOIN members_latest m ON m.member_id = r.user_id WHERE r.rank <= 3"""
+
+UNMATCHED_USERS_SQL = f"""WITH {NAMED_USERS_CTE}
+SELECT user_id, count FROM user_counts
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT member_id FROM guild_members)"""
+
+INACTIVE_MEMBERS_SQL = f"""WITH {NAMED_USERS_CTE}
+SELECT member_id, member_name, joined_at FROM members_latest
+WHERE member_id NOT IN (SELECT user_id FROM messages WHERE user_id IS NOT NULL)"""
+
+DUPLICATE_MEMBERS_SQL = """WITH
+r AS (SELECT member_id, count(*) AS rows, max(joined_at) AS latest_joined_at
+      FROM guild_members GROUP BY member_id HAVING count(*) >= 2),
+d AS (SELECT member_id, count(*) AS distinct_rows
+      FROM (SELECT DISTINCT * FROM guild_members) GROUP BY member_id)
+SELECT r.member_id, r.rows, d.distinct_rows, r.latest_joined_at FROM r JOIN d USING (member_id)"""
+
+DASHBOARD_SNAPSHOT_SQL = f"""WITH {TOKENS_CTE},
+{MEMBERS_LATEST_CTE},
+user_counts AS (SELECT user_id, count(*) AS count FROM messages GROUP BY user_id),
+named AS (
+  SELECT u.user_id, coalesce(m.nickname, m.member_name, u.user_id) AS display_name, u.count
+  FROM user_counts u LEFT JOIN members_latest m ON m.member_id = u.user_id
+),
+monthly AS (SELECT month, count(*) AS count FROM messages GROUP BY month),
+latest AS (SELECT max(substr(month, 1, 4)) AS year FROM monthly
+           HAVING max(substr(month, 1, 4)) IS NOT NULL),
+w AS (SELECT 'words' AS section, CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank,
+             word AS label, count FROM word_counts ORDER BY count DESC, word LIMIT 10),
+u AS (SELECT 'users' AS section,
+             CAST(row_number() OVER (ORDER BY count DESC, user_id NULLS LAST) AS INTEGER) AS rank,
+             display_name AS label, count FROM named ORDER BY count DESC, user_id NULLS LAST LIMIT 3),
+s AS (SELECT 'series' AS section, CAST(m AS INTEGER) AS rank,
+             l.year || '-' || lpad(CAST(m AS VARCHAR), 2, '0') AS label,
+             CAST(coalesce(mc.count, 0) AS BIGINT) AS count
+      FROM latest l CROSS JOIN range(1, 13) t(m)
+      LEFT JOIN monthly mc ON mc.month = l.year || '-' || lpad(CAST(m AS VARCHAR), 2, '0'))
+SELECT * FROM w UNION ALL SELECT * FROM u UNION ALL SELECT * FROM s"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from causerie.functions.dates import month_key, year_key
 from causerie.operators.counting import count_by
 from causerie.operators.topk import top_k, top_k_per_group
-from causerie.plans.common import decoded_log, kept_token_rows, stop_words, token_rows
+from causerie.plans.common import (DECODED_LOG_CTE, TOKENS_CTE, decoded_log, kept_token_rows,
+                                   stop_words, token_rows)
 from causerie.sources.stopwords import stop_word_set, unmatchable_stop_words
 
 def rank_order() -> list:
@@ -152,3 +153,71 @@ def run_word_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_word_totals(decoded_log(spark, data_dir), stop_words(spark, data_dir))
+
+
+# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+
+TOKENIZE_SQL = f"WITH {TOKENS_CTE} SELECT log_offset, word FROM all_tokens"
+
+STOPWORD_FILTER_SQL = f"WITH {TOKENS_CTE} SELECT log_offset, word FROM kept"
+
+STOPWORDS_LOAD_SQL = "SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL"
+
+UNMATCHABLE_STOPWORDS_SQL = """SELECT DISTINCT word FROM stop_words
+WHERE word IS NOT NULL AND NOT regexp_full_match(word, '[a-z0-9_]+')"""
+
+STOPWORD_HITS_SQL = f"""WITH {TOKENS_CTE}
+SELECT s.word, count(t.word) AS hits
+FROM (SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL) s
+LEFT JOIN all_tokens t ON t.word = s.word
+GROUP BY s.word"""
+
+WORD_COUNTS_SQL = f"WITH {TOKENS_CTE} SELECT word, count FROM word_counts"
+
+TOP_WORDS_SQL = f"""WITH {TOKENS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM word_counts ORDER BY count DESC, word LIMIT 10"""
+
+
+def _top_per_sql(group: str, group_expr: str, k: int) -> str:
+    return f"""WITH {TOKENS_CTE},
+per AS (SELECT {group_expr} AS {group}, word, count(*) AS count FROM kept
+        WHERE {group_expr} IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY {group} ORDER BY count DESC, word)
+                          AS INTEGER) AS rank FROM per)
+SELECT {group}, rank, word, count FROM ranked WHERE rank <= {k}"""
+
+
+TOP_WORDS_PER_MONTH_SQL = _top_per_sql("month", "month", 10)
+TOP_WORDS_PER_YEAR_SQL = _top_per_sql("year", "CAST(year(event_time) AS INTEGER)", 10)
+TOP_WORDS_PER_SERVER_SQL = _top_per_sql("server_id", "server_id", 10)
+TOP_WORDS_PER_USER_SQL = _top_per_sql("user_id", "user_id", 5)
+
+MONTHLY_WORD_COUNTS_SQL = f"""WITH {TOKENS_CTE}
+SELECT month, word, count(*) AS count FROM kept GROUP BY month, word"""
+
+WORD_FIRST_MONTH_SQL = f"""WITH {TOKENS_CTE}
+SELECT word, min(month) AS first_month, min(event_time) AS first_time, count(*) AS count
+FROM kept WHERE event_time IS NOT NULL GROUP BY word"""
+
+USER_WORD_TOTALS_SQL = f"""WITH {TOKENS_CTE},
+u AS (SELECT user_id, count(*) AS messages FROM messages GROUP BY user_id),
+t AS (SELECT user_id, count(*) AS tokens, count(DISTINCT word) AS distinct_words
+      FROM kept GROUP BY user_id)
+SELECT u.user_id, u.messages, coalesce(t.tokens, 0) AS tokens,
+       coalesce(t.distinct_words, 0) AS distinct_words
+FROM u LEFT JOIN t ON u.user_id IS NOT DISTINCT FROM t.user_id"""
+
+# Tokens that keep letters, marks and numbers of any script.
+WORD_COUNTS_UNICODE_SQL = f"""WITH {DECODED_LOG_CTE},
+pieces AS (
+  SELECT unnest(regexp_split_to_array(replace(message, chr(39), ' '), '[ \\t\\n\\x0B\\f\\r]+')) AS piece
+  FROM messages WHERE message IS NOT NULL
+),
+tokens AS (
+  SELECT lower(regexp_replace(piece, '[^\\p{{L}}\\p{{M}}\\p{{N}}_]+', '', 'g')) AS word FROM pieces
+)
+SELECT word, count(*) AS count FROM tokens
+WHERE regexp_matches(word, '[\\p{{L}}\\p{{N}}]')
+  AND word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+GROUP BY word"""
