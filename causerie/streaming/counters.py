@@ -177,3 +177,16 @@ def batch_updates(spark: SparkSession, layout: CounterLayout,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- Reference SQL (DuckDB): the stored tables equal the batch counts --------
+
+def _all_counts_sql() -> str:
+    from causerie.plans.common import TOKENS_CTE
+    return f"""WITH {TOKENS_CTE}
+SELECT 'word' AS metric, word AS group_key, count FROM word_counts
+UNION ALL SELECT 'month', month, count(*) FROM messages GROUP BY month
+UNION ALL SELECT 'user', user_id, count(*) FROM messages GROUP BY user_id"""
+
+
+ALL_COUNTS_SQL = _all_counts_sql()
