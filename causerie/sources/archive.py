@@ -47,12 +47,12 @@ def read_archive_records(spark: SparkSession, path: str) -> DataFrame:
     previous record while that record has an odd number of ``"``.  The
     running parity is a window over the lines of one file.
     """
-    files = (spark.read.option("wholetext", True).text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")))
     lines = files.select("file_name", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # A final line feed ends the last record; it does not open an empty one.
-    last = Window.partitionBy("file_name")
-    lines = lines.where(~((F.col("line_no") == F.max("line_no").over(last)) & (F.col("line") == "")))
+    lines = lines.withColumn("_last", F.max("line_no").over(Window.partitionBy("file_name")))
+    lines = lines.where(~((F.col("line_no") == F.col("_last")) & (F.col("line") == ""))).drop("_last")
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     ordered = Window.partitionBy("file_name").orderBy("line_no")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
