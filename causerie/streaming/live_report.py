@@ -31,19 +31,21 @@ def snapshot_from_tables(spark: SparkSession, layout: CounterLayout, members: Da
 
 def refresh_report(spark: SparkSession, layout: CounterLayout, members: DataFrame, out_path: str,
                    interval_seconds: float = 5.0, keep_going: Callable[[], bool] | None = None,
-                   max_refreshes: int | None = None, year: str | None = None) -> int:
+                   max_refreshes: int | None = None, year: str | None = None,
+                   first_refresh: int = 0) -> int:
     """Append report snapshots to ``out_path`` until ``keep_going()`` is false.
 
-    Returns the number of refreshes written.  At least one refresh is made.
+    Refreshes are numbered from ``first_refresh``; returns the number after
+    the last one written.  At least one refresh is made.
     """
-    n = 0
+    n = first_refresh
     while True:
         started = time.monotonic()
         snap = snapshot_from_tables(spark, layout, members, year)
         (snap.select(F.lit(n).alias("refresh"), F.current_timestamp().alias("refreshed_at"), "*")
          .coalesce(1).write.mode("append").parquet(out_path))
         n += 1
-        if max_refreshes is not None and n >= max_refreshes:
+        if max_refreshes is not None and n - first_refresh >= max_refreshes:
             return n
         if keep_going is not None and not keep_going():
             return n
