@@ -80,9 +80,14 @@ class KeyedCountTable:
         """Apply one micro-batch (key, count [, table columns]).
 
         Writing the same batch id again replaces it with the same rows, which
-        is what makes a redelivered micro-batch harmless.
+        is what makes a redelivered micro-batch harmless.  Without table
+        columns the batch goes straight to its own ``batch_id=N`` folder.
         """
-        self._write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if self.table_cols:
+            self._write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            return
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields[:2]]
+        batch.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def apply_deliveries(self, deliveries: DataFrame, attempt_col: str | None = "attempt") -> None:
         """Apply many delivered batches at once.

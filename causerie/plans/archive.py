@@ -20,7 +20,7 @@ from causerie.streaming.publish import assign_send_batches, encode_archive_messa
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = tables.read_table(spark, data_dir, tables.ARCHIVE_ROWS)
+    rows = tables.read_table(spark, data_dir, tables.ARCHIVE_ROWS, spread=True)
     return rows.select("file_name", F.col("record_id").alias("record_no"), "raw_record")
 
 

@@ -14,7 +14,7 @@ from causerie.sources.stopwords import remove_stop_words
 def decoded_log(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("log_offset",),
                 with_outcome: bool = False) -> DataFrame:
     """Typed messages of the data folder's ``message_log``."""
-    log = tables.read_table(spark, data_dir, tables.MESSAGE_LOG)
+    log = tables.read_table(spark, data_dir, tables.MESSAGE_LOG, spread=True)
     return decode_log(log, keep=keep, with_outcome=with_outcome)
 
 

@@ -119,7 +119,7 @@ def run_log_quarantine(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def run_log_duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_values(tables.read_table(spark, data_dir, tables.MESSAGE_LOG))
+    return duplicate_values(tables.read_table(spark, data_dir, tables.MESSAGE_LOG, spread=True))
 
 
 def run_stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:

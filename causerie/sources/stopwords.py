@@ -29,9 +29,10 @@ def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, column: str = "w
 
     A left anti join: Spark broadcasts the list when its measured size is
     under the broadcast threshold and shuffles otherwise, and the same plan
-    works for streaming token rows.
+    works for streaming token rows.  Repeated entries need no deduplication
+    for an anti join.
     """
-    stop = stop_word_set(stop_words).withColumnRenamed("word", "_stop")
+    stop = stop_words.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull())
     return tokens.join(stop, tokens[column] == stop["_stop"], "left_anti")
 
 

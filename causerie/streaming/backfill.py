@@ -28,15 +28,14 @@ from causerie.sources.stopwords import remove_stop_words
 from causerie.streaming.publish import assign_send_batches
 
 
-def number_batches(messages: DataFrame, batch_size: int = 100, file_col: str = "file_name",
-                   order_col: str = "record_no") -> DataFrame:
-    """Add a global ``batch_id``: files in name order, batches in record order.
+def number_batches(batched: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """Add a global ``batch_id`` to records that carry their file's ``send_batch``:
+    files in name order, batches in record order.
 
-    Positions inside a file come from a window over that file; the first
-    batch id of each file is a running sum over the per-file batch counts,
-    a window over one row per file.
+    The first batch id of each file is a running sum over the per-file batch
+    counts, a window over one row per file, joined back to the records.
+    ``batched`` is read twice, so callers should persist it.
     """
-    batched = assign_send_batches(messages, batch_size, file_col, order_col)
     per_file = batched.groupBy(file_col).agg((F.max("send_batch") + 1).alias("_batches"))
     earlier = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
     firsts = per_file.select(file_col, F.coalesce(F.sum("_batches").over(earlier), F.lit(0)).alias("_first"))
@@ -46,16 +45,24 @@ def number_batches(messages: DataFrame, batch_size: int = 100, file_col: str = "
 
 
 def batch_counts(numbered: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Per-batch counts: ``metric, batch_id, group_key, count``."""
-    words = remove_stop_words(
-        numbered.select("batch_id", F.explode(tokens(F.col("message"))).alias("word")), stop_words)
-    w = words.groupBy("batch_id", F.col("word").alias("group_key")).count()
-    m = (numbered.select("batch_id", month_key(parse_event_time(F.col("date"))).alias("group_key"))
-         .groupBy("batch_id", "group_key").count())
-    u = numbered.groupBy("batch_id", F.col("user_id").alias("group_key")).count()
-    return (w.select(F.lit("word").alias("metric"), "batch_id", "group_key", "count")
-            .unionByName(m.select(F.lit("month").alias("metric"), "batch_id", "group_key", "count"))
-            .unionByName(u.select(F.lit("user").alias("metric"), "batch_id", "group_key", "count")))
+    """Per-batch counts: ``metric, batch_id, group_key, count``, in one pass.
+
+    Every message emits its keys as ``(metric, group_key)`` pairs -- its user,
+    its month and each of its tokens -- in one array that is exploded once;
+    stop words are removed from the word pairs by a broadcast anti join and a
+    single aggregation counts all three metrics.
+    """
+    month = month_key(parse_event_time(F.col("date")))
+    pairs = F.concat(
+        F.array(F.struct(F.lit("user").alias("metric"), F.col("user_id").alias("group_key")),
+                F.struct(F.lit("month").alias("metric"), month.alias("group_key"))),
+        F.transform(tokens(F.col("message")),
+                    lambda w: F.struct(F.lit("word").alias("metric"), w.alias("group_key"))))
+    keyed = numbered.select("batch_id", F.explode(pairs).alias("p")).select("batch_id", "p.*")
+    stop = stop_words.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull())
+    kept = keyed.join(stop, (keyed["group_key"] == stop["_stop"]) & (keyed["metric"] == F.lit("word")),
+                      "left_anti")
+    return kept.groupBy("metric", "batch_id", "group_key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def backfill_table(spark: SparkSession, path: str) -> KeyedCountTable:
@@ -70,6 +77,9 @@ def backfill_counts(spark: SparkSession, messages: DataFrame, stop_words: DataFr
     seven fields).  Returns ``metric, group_key, count``.
     """
     table = backfill_table(spark, path)
-    table.apply_deliveries(batch_counts(number_batches(messages, batch_size), stop_words),
-                           attempt_col=None)
+    batched = assign_send_batches(messages, batch_size).persist()
+    try:
+        table.apply_deliveries(batch_counts(number_batches(batched), stop_words), attempt_col=None)
+    finally:
+        batched.unpersist()
     return table.snapshot().select("metric", "group_key", "count")

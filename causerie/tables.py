@@ -15,5 +15,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table; ``spread`` makes sure a small input still uses every core
+    (see :func:`causerie.operators.partitioning.ensure_parallelism`)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    if spread:
+        from causerie.operators.partitioning import ensure_parallelism
+        df = ensure_parallelism(df)
+    return df

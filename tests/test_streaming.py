@@ -88,8 +88,8 @@ def test_stream_equals_batch_with_restart(spark, tmp_folder):
     for metric in counters.METRICS:
         table = layout.table(spark, metric)
         last = table.stored_rows().agg(F.max("batch_id")).first()[0]
-        again = table.stored_rows().where(F.col("batch_id") == last).select("group_key", "count")
-        table.apply_batch(again, last)
+        rows = table.stored_rows().where(F.col("batch_id") == last).select("group_key", "count").collect()
+        table.apply_batch(spark.createDataFrame(rows, "group_key STRING, count BIGINT"), last)
     assert _table(counters.stored_counts(spark, layout, "user")) == user
     assert _table(counters.stored_counts(spark, layout, "word")) == word
 
