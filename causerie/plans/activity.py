@@ -33,10 +33,25 @@ def user_monthly_counts(messages: DataFrame) -> DataFrame:
     return count_by(with_month(messages).select("user_id", "month"), "user_id", "month")
 
 
+def rollup_counts(user_month: DataFrame, key: str) -> DataFrame:
+    """``key, count`` summed from ``user_monthly_counts``.
+
+    Reports that need counts by user *and* by month derive both from one
+    (user, month) aggregate, so the log is decoded and shuffled once and both
+    roll-ups reuse that exchange.
+    """
+    return user_month.groupBy(key).agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def user_server_counts(messages: DataFrame) -> DataFrame:
     return count_by(messages.select("user_id", "server_id"), "user_id", "server_id")
 
 
+def channel_counts(messages: DataFrame) -> DataFrame:
+    """``server_id, channel, count``: where the traffic is, NULL as its own group."""
+    return count_by(messages.select("server_id", "channel"), "server_id", "channel")
+
+
 def server_monthly_counts(messages: DataFrame) -> DataFrame:
     """``server_id, month, server_name, count``; the name is that of the group's
     record with the greatest log offset (NULL when that record has none)."""
@@ -89,6 +104,10 @@ def run_user_server_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_server_counts(decoded_log(spark, data_dir))
 
 
+def run_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_counts(decoded_log(spark, data_dir))
+
+
 def run_server_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return server_monthly_counts(decoded_log(spark, data_dir))
 
@@ -121,6 +140,9 @@ SELECT user_id, month, count(*) AS count FROM messages GROUP BY user_id, month""
 USER_SERVER_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
 SELECT user_id, server_id, count(*) AS count FROM messages GROUP BY user_id, server_id"""
 
+CHANNEL_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT server_id, channel, count(*) AS count FROM messages GROUP BY server_id, channel"""
+
 SERVER_MONTHLY_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
 SELECT server_id, month, (list(server_name ORDER BY log_offset DESC))[1] AS server_name,
        count(*) AS count

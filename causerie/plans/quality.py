@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from causerie import tables
-from causerie.functions.dates import month_key
 from causerie.operators.counting import count_by, one_row
 from causerie.operators.ordered import DEFAULT_CHUNK, max_before
 from causerie.plans import activity, words
@@ -86,11 +85,16 @@ def count_invariants(log_rows: DataFrame, monthly: DataFrame, users: DataFrame)
 
 def corpus_summary(messages: DataFrame, stop: DataFrame,
                    delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
-    """One row: messages, counted tokens, vocabulary, users, months, late records."""
-    per_msg = messages.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("user_id").alias("distinct_users"),
-        F.count_distinct(month_key(F.col("event_time"))).alias("distinct_months"))
+    """One row: messages, counted tokens, vocabulary, users, months, late records.
+
+    Message, user and month figures come from one (user, month) aggregate,
+    whose exchange the three roll-ups share.
+    """
+    pairs = activity.user_monthly_counts(messages)
+    per_msg = one_row(
+        pairs.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("messages")),
+        activity.rollup_counts(pairs, "user_id").agg(F.count("user_id").alias("distinct_users")),
+        activity.rollup_counts(pairs, "month").agg(F.count("month").alias("distinct_months")))
     vocab = words.word_counts(kept_token_rows(messages, stop, [])).agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("counted_tokens"),
         F.count(F.lit(1)).alias("distinct_words"))
@@ -128,8 +132,9 @@ def run_stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_count_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     log = tables.read_table(spark, data_dir, tables.MESSAGE_LOG)
-    messages = decoded_log(spark, data_dir)
-    return count_invariants(log, activity.monthly_counts(messages), activity.user_counts(messages))
+    pairs = activity.user_monthly_counts(decoded_log(spark, data_dir))
+    return count_invariants(log, activity.rollup_counts(pairs, "month"),
+                            activity.rollup_counts(pairs, "user_id"))
 
 
 def run_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:

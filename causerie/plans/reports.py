@@ -201,9 +201,10 @@ def run_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dashboard_snapshot(spark: SparkSession, data_dir: str, year: str | None = None,
                            k_words: int = 10, k_users: int = 3) -> DataFrame:
-    messages = decoded_log(spark, data_dir)
+    pairs = activity.user_monthly_counts(decoded_log(spark, data_dir))
     counts = words.word_counts(words.kept_words(spark, data_dir))
-    return dashboard_snapshot(counts, activity.user_counts(messages), activity.monthly_counts(messages),
+    return dashboard_snapshot(counts, activity.rollup_counts(pairs, "user_id"),
+                              activity.rollup_counts(pairs, "month"),
                               members_latest(members(spark, data_dir)), year, k_words, k_users)
 
 

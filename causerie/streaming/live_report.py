@@ -50,3 +50,31 @@ def refresh_report(spark: SparkSession, layout: CounterLayout, members: DataFram
         if keep_going is not None and not keep_going():
             return n
         time.sleep(max(0.0, interval_seconds - (time.monotonic() - started)))
+
+
+def register_report_views(spark: SparkSession, layout: CounterLayout, members: DataFrame) -> list[str]:
+    """Expose the stored tables and the member export as temp views for SQL.
+
+    Views: ``word_counts (word, count)``, ``monthly_counts (month, count)``,
+    ``user_counts (user_id, count)`` and ``members`` (one row per member id).
+    """
+    views = {
+        "word_counts": stored_counts(spark, layout, "word").withColumnRenamed("group_key", "word"),
+        "monthly_counts": stored_counts(spark, layout, "month").withColumnRenamed("group_key", "month"),
+        "user_counts": stored_counts(spark, layout, "user").withColumnRenamed("group_key", "user_id"),
+        "members": members_latest(members),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
+def fetch_report(report: DataFrame, max_rows: int = 10_000):
+    """Hand a finished, bounded report to a client as pandas.
+
+    Refuses reports larger than ``max_rows``: only final reports (top-k
+    lists, a year's series) are meant to leave the cluster.
+    """
+    if report.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"report has more than {max_rows} rows; write it to a table instead")
+    return report.toPandas()

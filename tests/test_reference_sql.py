@@ -14,6 +14,7 @@ CASES = {
     "user_monthly_counts": (activity.run_user_monthly_counts, activity.USER_MONTHLY_COUNTS_SQL),
     "user_server_counts": (activity.run_user_server_counts, activity.USER_SERVER_COUNTS_SQL),
     "server_monthly_counts": (activity.run_server_monthly_counts, activity.SERVER_MONTHLY_COUNTS_SQL),
+    "channel_counts": (activity.run_channel_counts, activity.CHANNEL_COUNTS_SQL),
     "monthly_active_users": (activity.run_monthly_active_users, activity.MONTHLY_ACTIVE_USERS_SQL),
     "user_activity_span": (activity.run_user_activity_span, activity.USER_ACTIVITY_SPAN_SQL),
     "tokenize": (words.run_tokenize, words.TOKENIZE_SQL),

@@ -108,3 +108,21 @@ def test_stream_equals_batch_with_restart(spark, tmp_folder):
     series = reports.yearly_series(monthly).collect()
     assert [r["count"] for r in series] == [2, 0, 2] + [0] * 9
     assert {r.year for r in series} == {"2024"}
+
+
+def test_report_views_and_fetch(spark, tmp_folder):
+    import pytest
+
+    from causerie.operators.keyed_table import KeyedCountTable
+    from causerie.streaming.live_report import fetch_report, register_report_views
+    layout = counters.CounterLayout(f"{tmp_folder}/tables", f"{tmp_folder}/tables")
+    KeyedCountTable(spark, layout.table_path("word")).apply_batch(
+        spark.createDataFrame([("spark", 3), ("kafka", 1)], "group_key STRING, count BIGINT"), 0)
+    members = spark.createDataFrame(MEMBERS, "member_id STRING, member_name STRING, nickname STRING, "
+                                             "joined_at STRING, roles STRING")
+    assert "word_counts" in register_report_views(spark, layout, members)
+    top = spark.sql("SELECT word, count FROM word_counts ORDER BY count DESC LIMIT 10")
+    assert fetch_report(top)["word"].tolist() == ["spark", "kafka"]
+    assert spark.sql("SELECT count(*) FROM members").first()[0] == 3
+    with pytest.raises(ValueError):
+        fetch_report(spark.range(20), max_rows=10)
