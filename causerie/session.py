@@ -60,12 +60,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables and checkpoints.
 
     It lives under the session's ``spark.checkpoint.dir`` so that every
-    executor sees it.  Only when the session names no such folder (a local
-    run) is a private temporary folder created and registered as the
-    session's checkpoint folder.
+    executor sees it.  A session with a local master that names no such
+    folder gets a private temporary folder, registered as its checkpoint
+    folder; on a cluster the setting is required, since a machine-local
+    folder would not be visible to the executors.
     """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="causerie-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

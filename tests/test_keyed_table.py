@@ -41,3 +41,29 @@ def test_deliveries_skip_redelivered_and_applied_batches(spark, tmp_folder):
     t.apply_deliveries(spark.createDataFrame(rows, schema))
     got = sorted((r.checkpoint, r.group_key, r["count"]) for r in t.snapshot().collect())
     assert got == [("c1", "x", 3), ("c2", None, 4)]
+
+
+def test_replace_and_add_match_brute_force_for_random_deliveries(spark, tmp_folder):
+    """Random deliveries with redeliveries: stored tables equal a direct computation."""
+    import random
+    rng = random.Random(11)
+    keys = ["a", "b", "c", None]
+    rows, expected_replace, expected_add = [], {}, {}
+    for batch_id in range(6):
+        touched = rng.sample(keys, rng.randint(1, len(keys)))
+        counts = {k: rng.randint(1, 9) for k in touched}
+        attempts = 2 if rng.random() < 0.5 else 1
+        for attempt in range(attempts):
+            rows += [("cp", batch_id, attempt, k, c) for k, c in counts.items()]
+        for k, c in counts.items():
+            expected_replace[k] = c
+            expected_add[k] = expected_add.get(k, 0) + c
+    rng.shuffle(rows)
+    schema = "checkpoint STRING, batch_id BIGINT, attempt INT, group_key STRING, count BIGINT"
+    for mode, expected in ((REPLACE, expected_replace), (ADD, expected_add)):
+        t = KeyedCountTable(spark, f"{tmp_folder}/{mode}", mode=mode, table_cols=("checkpoint",))
+        first, rest = [r for r in rows if r[1] < 3], rows
+        t.apply_deliveries(spark.createDataFrame(first, schema))
+        t.apply_deliveries(spark.createDataFrame(rest, schema))
+        got = {r.group_key: r["count"] for r in t.snapshot().collect()}
+        assert got == expected
