@@ -16,9 +16,8 @@ def test_top_words_uses_take_ordered(spark, sf001):
 
 
 def test_per_group_top_k_limits_before_shuffle(spark, sf001):
-    df = words.run_top_words_per_user(spark, sf001)
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "WindowGroupLimit" in text
+    plan = _plan(words.run_top_words_per_user(spark, sf001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
