@@ -14,16 +14,17 @@ Records are handled as rows ``file_name, record_no, raw_record``:
   the fixed seven-string schema (``from_csv``);
 * :func:`archive_messages` / :func:`archive_rejects` are its two outputs.
 
-A CSV file with quoted line breaks cannot be split between tasks, so one file
-is read by one task, as Spark's own multi-line CSV reader does; the work
-spreads over files.
+Files are read line by line, so even one very large file spreads over many
+tasks; records are rebuilt from lines with chunked prefix sums.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from causerie.operators.ordered import prefix_aggregate
+
 HEADER = "Date,Channel,ServerID,ServerName,UserID,Message,Attachments"
 FIELDS = ["date", "channel", "server_id", "server_name", "user_id", "message", "attachments"]
 FIELD_SCHEMA = ", ".join(f"{f} STRING" for f in FIELDS)
@@ -43,26 +44,27 @@ def field_count(record: Column) -> Column:
 def read_archive_records(spark: SparkSession, path: str) -> DataFrame:
     """Split CSV archive files into records: ``file_name, record_no, raw_record``.
 
-    Lines are joined back into records by quote parity: a line continues the
-    previous record while that record has an odd number of ``"``.  The
-    running parity is a window over the lines of one file.
+    Files are read line by line (split on line feeds only), so a large file is
+    read by many tasks.  Lines are joined back into records by quote parity:
+    a line continues the previous record while the ``"`` characters before it
+    in the file are odd in number.  That parity and the record numbers are
+    prefix sums in file order, computed in chunks of one file split each
+    (:func:`causerie.operators.ordered.prefix_aggregate`), so no task ever
+    holds a whole file.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")))
-    lines = files.select("file_name", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # A final line feed ends the last record; it does not open an empty one.
-    lines = lines.withColumn("_last", F.max("line_no").over(Window.partitionBy("file_name")))
-    lines = lines.where(~((F.col("line_no") == F.col("_last")) & (F.col("line") == ""))).drop("_last")
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("seq"),
+                     F.col("value").alias("line")))
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    ordered = Window.partitionBy("file_name").orderBy("line_no")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("_q", quotes)
-    lines = lines.withColumn("_open", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2 == 1)
-    lines = lines.withColumn("record_no",
-                             F.sum(F.when(F.col("_open"), 0).otherwise(1)).over(
-                                 ordered.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-    records = lines.groupBy("file_name", "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+    lines = lines.withColumn("_q", quotes.cast("bigint"))
+    order = ["block", "seq"]
+    lines = prefix_aggregate(lines, ["file_name"], order, "_q", "_q_before", chunk="block")
+    lines = lines.withColumn("_start", F.when(F.col("_q_before") % 2 == 0, 1).otherwise(0).cast("bigint"))
+    lines = prefix_aggregate(lines, ["file_name"], order, "_start", "_starts", inclusive=True, chunk="block")
+    records = lines.groupBy("file_name", (F.col("_starts") - 1).alias("record_no")).agg(
+        F.array_sort(F.collect_list(F.struct("block", "seq", "line"))).alias("_lines"))
     return records.select("file_name", F.col("record_no").cast("bigint"),
                           F.array_join(F.col("_lines.line"), "\n").alias("raw_record"))
 

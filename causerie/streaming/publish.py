@@ -11,19 +11,25 @@ batches reach the log in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from causerie.functions.codec import encode_message
+from causerie.operators.ordered import DEFAULT_CHUNK, prefix_aggregate
 from causerie.sources.archive import FIELDS
 
 
 def assign_send_batches(messages: DataFrame, batch_size: int = 100,
-                        file_col: str = "file_name", order_col: str = "record_no") -> DataFrame:
-    """Add ``position`` (0-based within the file) and ``send_batch``."""
-    w = Window.partitionBy(file_col).orderBy(order_col)
-    with_pos = messages.withColumn("position", (F.row_number().over(w) - 1).cast("bigint"))
-    return with_pos.withColumn("send_batch", F.floor(F.col("position") / F.lit(batch_size)).cast("bigint"))
+                        file_col: str = "file_name", order_col: str = "record_no",
+                        chunk_size: int = DEFAULT_CHUNK) -> DataFrame:
+    """Add ``position`` (0-based among the file's records) and ``send_batch``.
+
+    The position is a prefix count in record order, computed in chunks of
+    record numbers so that a very large file is not numbered by one task.
+    """
+    counted = prefix_aggregate(messages.withColumn("_one", F.lit(1).cast("bigint")), [file_col],
+                               [order_col], "_one", "position", chunk_size=chunk_size).drop("_one")
+    return counted.withColumn("send_batch", F.floor(F.col("position") / F.lit(batch_size)).cast("bigint"))
 
 
 def encode_archive_messages(batched: DataFrame) -> DataFrame:

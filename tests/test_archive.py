@@ -82,3 +82,41 @@ def test_send_batches_and_json(spark):
     empty = [json.loads(r.value) for r in enc if r.file_name == "f2"][0]
     assert empty == {k: "" for k in ["Date", "Channel", "ServerID", "ServerName", "UserID",
                                      "Message", "Attachments"]}
+
+
+def test_large_file_read_in_many_splits(spark, tmp_folder):
+    """A file cut into many small splits is still rebuilt record by record."""
+    import random
+    rng = random.Random(5)
+    records = ["Date,Channel,ServerID,ServerName,UserID,Message,Attachments"]
+    for i in range(300):
+        kind = rng.random()
+        if kind < 0.2:
+            msg = '"multi\nline ""quoted""\n, text"'
+        elif kind < 0.3:
+            msg = '"a, b"'
+        else:
+            msg = f"message {i}"
+        records.append(f"2024-01-10 09:00:00,general,1,demo,{i},{msg},")
+        if rng.random() < 0.05:
+            records.append("")
+    with open(os.path.join(tmp_folder, "big.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(records) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = read_archive_records(spark, tmp_folder)
+        got = sorted((r.record_no, r.raw_record) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(records))
+
+
+def test_send_batch_positions_with_small_chunks(spark):
+    rows = [("f1", i * 3, *["x"] * 7) for i in range(250)] + [("f2", i, *["y"] * 7) for i in range(5)]
+    df = spark.createDataFrame(rows, "file_name STRING, record_no BIGINT, "
+                               + ", ".join(f"{f} STRING" for f in FIELDS))
+    got = sorted((r.file_name, r.record_no, r.position, r.send_batch)
+                 for r in assign_send_batches(df, 100, chunk_size=7).collect())
+    expected = sorted([("f1", i * 3, i, i // 100) for i in range(250)] + [("f2", i, i, 0) for i in range(5)])
+    assert got == expected

@@ -80,3 +80,16 @@ def test_late_records_sample(spark, sf001):
     late = quality.late_records(decoded_log(spark, sf001, keep=("log_offset", "log_partition")),
                                 chunk_size=1000)
     assert late.count() == quality.run_stream_late_records(spark, sf001).count()
+
+
+def test_prefix_sum_with_small_chunks_matches_brute_force(spark):
+    from causerie.operators.ordered import prefix_aggregate
+    rng = random.Random(9)
+    rows = [(g, o, rng.randint(0, 5)) for g in ("a", "b") for o in rng.sample(range(1000), 150)]
+    df = spark.createDataFrame(rows, "g STRING, o BIGINT, v BIGINT")
+    for inclusive in (False, True):
+        got = {(r.g, r.o): r.s for r in prefix_aggregate(df, ["g"], ["o"], "v", "s", inclusive=inclusive,
+                                                         chunk_size=37).collect()}
+        for g, o, v in rows:
+            expected = sum(v2 for g2, o2, v2 in rows if g2 == g and (o2 < o or (inclusive and o2 == o)))
+            assert got[(g, o)] == expected
