@@ -1,12 +1,19 @@
 """Keyed count tables with idempotent, batch-at-a-time upserts.
 
 A streaming sink hands over one micro-batch at a time, and may hand over the
-same batch again after a restart.  The table therefore stores every applied
-batch as its own Parquet partition ``batch_id=N`` (under optional table
-partitions such as ``checkpoint=...``), written with dynamic partition
-overwrite.  Re-applying a batch id replaces that partition with the same
-rows, so a repeated delivery changes nothing, and a batch that was never
-committed is simply written again.  Nothing is ever deleted.
+same batch again after a restart.  The table stores rows ``key, count,
+batch_id`` in commit partitions ``commit=...`` (with optional table
+partitions such as ``checkpoint=...`` below them):
+
+* a micro-batch is its own commit ``commit=b<batch id>``; re-applying the
+  batch id replaces that commit with the same rows, so a repeated delivery
+  changes nothing;
+* a bulk application of many batches is one new commit; batch ids the table
+  already holds are skipped, so a rerun or a resume counts nothing twice.
+
+Commits are written with dynamic partition overwrite, which moves each
+(commit, table) partition into place as a whole: after a crash every batch is
+either complete or absent.  Nothing is ever deleted.
 
 Two merge semantics read the same storage:
 
@@ -24,6 +31,9 @@ INTO`` instead (see :func:`merge_into_delta`).
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +50,15 @@ class KeyedCountTable:
             raise ValueError(f"mode must be {REPLACE!r} or {ADD!r}")
         self.spark, self.path, self.key, self.mode = spark, path, key, mode
         self.table_cols = tuple(table_cols)
-        fields = [T.StructField(key, key_type), T.StructField("count", T.LongType())]
+        fields = [T.StructField(key, key_type), T.StructField("count", T.LongType()),
+                  T.StructField("batch_id", T.LongType()), T.StructField("commit", T.StringType())]
         fields += [T.StructField(c, T.StringType()) for c in self.table_cols]
-        fields.append(T.StructField("batch_id", T.LongType()))
         self.schema = T.StructType(fields)
 
     # -- reading -------------------------------------------------------------
 
     def stored_rows(self) -> DataFrame:
-        """All applied batch rows: key, count, table columns, batch_id."""
+        """All applied batch rows: key, count, batch_id, commit, table columns."""
         try:
             return self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
@@ -69,40 +79,38 @@ class KeyedCountTable:
 
     # -- writing -------------------------------------------------------------
 
-    def _write(self, rows: DataFrame) -> None:
-        parts = [*self.table_cols, "batch_id"]
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        (rows.select(*cols).repartition(*parts)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _write(self, rows: DataFrame, commit: str) -> None:
+        parts = ["commit", *self.table_cols]
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields
+                if f.name != "commit"]
+        out = rows.select(*cols).withColumn("commit", F.lit(commit))
+        if self.table_cols:
+            out = out.repartition(*self.table_cols)
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch (key, count [, table columns]).
+        """Apply one micro-batch (key, count [, table columns]) as its own commit.
 
-        Writing the same batch id again replaces it with the same rows, which
-        is what makes a redelivered micro-batch harmless.  Without table
-        columns the batch goes straight to its own ``batch_id=N`` folder.
+        Writing the same batch id again replaces that commit with the same
+        rows, which is what makes a redelivered micro-batch harmless.
         """
-        if self.table_cols:
-            self._write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            return
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields[:2]]
-        batch.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        self._write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"b{batch_id:020d}")
 
     def apply_deliveries(self, deliveries: DataFrame, attempt_col: str | None = "attempt") -> None:
-        """Apply many delivered batches at once.
+        """Apply many delivered batches at once, as one new commit.
 
         Only the first delivery (lowest attempt) of each batch id counts, and
         batch ids that the table already holds are skipped.
         """
-        parts = [*self.table_cols, "batch_id"]
+        keys = [*self.table_cols, "batch_id"]
         rows = deliveries
         if attempt_col and attempt_col in deliveries.columns:
-            first = deliveries.groupBy(*parts).agg(F.min(attempt_col).alias("_first"))
-            rows = (deliveries.join(first, parts)
+            first = deliveries.groupBy(*keys).agg(F.min(attempt_col).alias("_first"))
+            rows = (deliveries.join(first, keys)
                     .where(F.col(attempt_col) == F.col("_first")).drop("_first"))
-        rows = rows.join(self.applied_batches(), parts, "left_anti")
-        self._write(rows)
+        rows = rows.join(self.applied_batches(), keys, "left_anti")
+        self._write(rows, f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
 def merge_into_delta(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
