@@ -15,6 +15,12 @@ Commits are written with dynamic partition overwrite, which moves each
 (commit, table) partition into place as a whole: after a crash every batch is
 either complete or absent.  Nothing is ever deleted.
 
+A long-running stream adds a commit per micro-batch, so :meth:`compact`
+folds everything up to a batch id into one compact commit ``c<batch id>``.
+Readers start from the latest compact commit and add only the batches after
+it, so reading the table costs the size of the table plus the recent batches,
+not the whole history.
+
 Two merge semantics read the same storage:
 
 * ``replace`` -- each batch carries running totals; a key's stored count is
@@ -41,6 +47,7 @@ from pyspark.sql import types as T
 
 REPLACE = "replace"
 ADD = "add"
+COMPACT_PREFIX = "c"
 
 
 class KeyedCountTable:
@@ -65,17 +72,52 @@ class KeyedCountTable:
             return self.spark.createDataFrame([], self.schema)
 
     def applied_batches(self) -> DataFrame:
-        return self.stored_rows().select(*self.table_cols, "batch_id").distinct()
+        batches = self.stored_rows().where(~F.col("commit").startswith(COMPACT_PREFIX))
+        return batches.select(*self.table_cols, "batch_id").distinct()
 
-    def snapshot(self) -> DataFrame:
-        """The table as of the last applied batch: table columns, key, count."""
+    def _latest_compaction(self) -> tuple[str, int] | None:
+        """Name and last folded batch id of the newest compact commit, if any."""
+        name = (self.stored_rows().where(F.col("commit").startswith(COMPACT_PREFIX))
+                .agg(F.max("commit")).first()[0])
+        return None if name is None else (name, int(name[len(COMPACT_PREFIX):]))
+
+    def _live_rows(self, upto: int | None = None) -> DataFrame:
+        """Rows that make up the table: the latest compact commit plus later batches."""
         rows = self.stored_rows()
+        latest = self._latest_compaction()
+        batches = rows.where(~F.col("commit").startswith(COMPACT_PREFIX))
+        if latest is not None:
+            name, folded = latest
+            batches = rows.where((F.col("commit") == name)
+                                 | (~F.col("commit").startswith(COMPACT_PREFIX) & (F.col("batch_id") > folded)))
+        if upto is not None:
+            batches = batches.where(F.col("batch_id") <= upto)
+        return batches
+
+    def _aggregate(self, rows: DataFrame) -> DataFrame:
         group = [*self.table_cols, self.key]
         if self.mode == REPLACE:
             agg = F.max_by("count", "batch_id").alias("count")
         else:
             agg = F.sum("count").cast("bigint").alias("count")
-        return rows.groupBy(*group).agg(agg)
+        return rows.groupBy(*group).agg(agg, F.max("batch_id").alias("batch_id"))
+
+    def snapshot(self) -> DataFrame:
+        """The table as of the last applied batch: table columns, key, count."""
+        return self._aggregate(self._live_rows()).drop("batch_id")
+
+    def compact(self, upto: int) -> None:
+        """Fold every batch up to ``upto`` into one compact commit.
+
+        Idempotent: compacting again up to the same batch id rewrites the same
+        rows.  Later batches are untouched and still apply on top.  A batch id
+        at or below the latest compaction leaves the table as it is.
+        """
+        latest = self._latest_compaction()
+        if latest is not None and latest[1] > upto:
+            return
+        folded = self._aggregate(self._live_rows(upto)).withColumn("batch_id", F.lit(upto).cast("bigint"))
+        self._write(folded, f"{COMPACT_PREFIX}{upto:020d}")
 
     # -- writing -------------------------------------------------------------
 

@@ -79,33 +79,44 @@ def user_rows(log_stream: DataFrame) -> DataFrame:
     return _decoded(log_stream).select(F.col("user_id").alias("group_key"))
 
 
-def _replace_sink(table: KeyedCountTable):
+COMPACT_EVERY = 50
+
+
+def _replace_sink(table: KeyedCountTable, compact_every: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.apply_batch(batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch_id)
     return sink
 
 
-def _add_sink(table: KeyedCountTable):
+def _add_sink(table: KeyedCountTable, compact_every: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
         per_batch = batch.groupBy("group_key").agg(F.count(F.lit(1)).alias("count"))
         table.apply_batch(per_batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(batch_id)
     return sink
 
 
 def start_counters(spark: SparkSession, log_stream: DataFrame, stop_words: DataFrame,
                    layout: CounterLayout, metrics: tuple[str, ...] = METRICS,
                    available_now: bool = True, processing_time: str | None = None,
-                   name_prefix: str = "") -> list[StreamingQuery]:
-    """Start one streaming query per metric over ``log_stream``."""
+                   name_prefix: str = "", compact_every: int = COMPACT_EVERY) -> list[StreamingQuery]:
+    """Start one streaming query per metric over ``log_stream``.
+
+    Every ``compact_every`` micro-batches a sink folds its table into a
+    compact commit, so reading the table does not slow down as batches pile up.
+    """
     queries = []
     for metric in metrics:
         table = layout.table(spark, metric)
         if metric == "word":
-            df, mode, sink = word_totals(log_stream, stop_words), "update", _replace_sink(table)
+            df, mode, sink = word_totals(log_stream, stop_words), "update", _replace_sink(table, compact_every)
         elif metric == "month":
-            df, mode, sink = month_totals(log_stream), "update", _replace_sink(table)
+            df, mode, sink = month_totals(log_stream), "update", _replace_sink(table, compact_every)
         elif metric == "user":
-            df, mode, sink = user_rows(log_stream), "append", _add_sink(table)
+            df, mode, sink = user_rows(log_stream), "append", _add_sink(table, compact_every)
         else:
             raise ValueError(f"unknown metric {metric!r}")
         writer = (df.writeStream.outputMode(mode).foreachBatch(sink)
@@ -142,9 +153,9 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.2,
 
 def run_counters(spark: SparkSession, log_stream: DataFrame, stop_words: DataFrame,
                  layout: CounterLayout, metrics: tuple[str, ...] = METRICS,
-                 timeout_seconds: float | None = None) -> None:
+                 timeout_seconds: float | None = None, compact_every: int = COMPACT_EVERY) -> None:
     """Run the counters over everything available now, then return."""
-    await_all(start_counters(spark, log_stream, stop_words, layout, metrics),
+    await_all(start_counters(spark, log_stream, stop_words, layout, metrics, compact_every=compact_every),
               timeout_seconds=timeout_seconds)
 
 
@@ -171,7 +182,7 @@ def batch_updates(spark: SparkSession, layout: CounterLayout,
     For words and months these are the touched keys with their new running
     totals; for users, the batch's own counts.
     """
-    parts = [layout.table(spark, m).stored_rows()
+    parts = [layout.table(spark, m).stored_rows().where(~F.col("commit").startswith("c"))
              .select(F.lit(m).alias("metric"), "batch_id", "group_key", "count") for m in metrics]
     out = parts[0]
     for p in parts[1:]:

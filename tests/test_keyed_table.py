@@ -67,3 +67,25 @@ def test_replace_and_add_match_brute_force_for_random_deliveries(spark, tmp_fold
         t.apply_deliveries(spark.createDataFrame(rest, schema))
         got = {r.group_key: r["count"] for r in t.snapshot().collect()}
         assert got == expected
+
+
+def test_compaction_keeps_the_table(spark, tmp_folder):
+    import random
+    rng = random.Random(4)
+    for mode in (REPLACE, ADD):
+        t = KeyedCountTable(spark, f"{tmp_folder}/{mode}", mode=mode)
+        expected = {}
+        for batch_id in range(8):
+            counts = {k: rng.randint(1, 5) for k in rng.sample(["a", "b", "c", None], 2)}
+            t.apply_batch(_batch(spark, list(counts.items())), batch_id)
+            for k, c in counts.items():
+                expected[k] = c if mode == REPLACE else expected.get(k, 0) + c
+            if batch_id in (3, 6):
+                t.compact(batch_id)
+                t.compact(batch_id)
+            if batch_id == 5:
+                t.apply_batch(_batch(spark, list(counts.items())), batch_id)
+        t.compact(2)
+        got = {r.group_key: r["count"] for r in t.snapshot().collect()}
+        assert got == expected
+        assert t.applied_batches().count() == 8

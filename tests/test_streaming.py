@@ -63,10 +63,10 @@ def test_stream_equals_batch_with_restart(spark, tmp_folder):
     layout = counters.CounterLayout(f"{tmp_folder}/tables", f"{tmp_folder}/checkpoints")
     _stage(spark, folder, parts[:2])
     counters.run_counters(spark, read_log_stream(spark, folder, max_per_trigger=1), stop, layout,
-                          timeout_seconds=600)
+                          timeout_seconds=600, compact_every=1)
     _stage(spark, folder, parts[2:])
     counters.run_counters(spark, read_log_stream(spark, folder, max_per_trigger=1), stop, layout,
-                          timeout_seconds=600)
+                          timeout_seconds=600, compact_every=1)
 
     word = _table(counters.stored_counts(spark, layout, "word"))
     month = _table(counters.stored_counts(spark, layout, "month"))
@@ -88,7 +88,8 @@ def test_stream_equals_batch_with_restart(spark, tmp_folder):
     for metric in counters.METRICS:
         table = layout.table(spark, metric)
         last = table.stored_rows().agg(F.max("batch_id")).first()[0]
-        rows = table.stored_rows().where(F.col("batch_id") == last).select("group_key", "count").collect()
+        own = table.stored_rows().where(F.col("commit") == f"b{last:020d}")
+        rows = own.select("group_key", "count").collect()
         table.apply_batch(spark.createDataFrame(rows, "group_key STRING, count BIGINT"), last)
     assert _table(counters.stored_counts(spark, layout, "user")) == user
     assert _table(counters.stored_counts(spark, layout, "word")) == word
