@@ -120,7 +120,7 @@ def run_user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_activity_span(decoded_log(spark, data_dir))
 
 
-# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+# -- Equivalent SQL (DuckDB), compared with the jobs above in the tests ------
 
 MONTHLY_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
 SELECT month, count(*) AS count FROM messages GROUP BY month"""

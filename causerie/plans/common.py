@@ -37,7 +37,7 @@ def kept_token_rows(messages: DataFrame, stop: DataFrame, keep: list[str],
     return remove_stop_words(token_rows(messages, keep, unicode), stop)
 
 
-# -- Reference SQL (DuckDB) --------------------------------------------------
+# -- Equivalent SQL (DuckDB) -------------------------------------------------
 # The queries below state the same results in plain SQL over the tables
 # registered as views under their own names; the tests compare them with the
 # Spark jobs.  They share these common table expressions.

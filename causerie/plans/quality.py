@@ -142,7 +142,7 @@ def run_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                           stop_words(spark, data_dir))
 
 
-# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+# -- Equivalent SQL (DuckDB), compared with the jobs above in the tests ------
 
 LOG_DECODE_SQL = f"""WITH {DECODED_LOG_CTE}
 SELECT log_offset, event_time, channel, server_id, server_name, user_id, message, attachments

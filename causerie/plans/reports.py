@@ -208,7 +208,7 @@ def run_dashboard_snapshot(spark: SparkSession, data_dir: str, year: str | None
                               members_latest(members(spark, data_dir)), year, k_words, k_users)
 
 
-# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+# -- Equivalent SQL (DuckDB), compared with the jobs above in the tests ------
 
 MONTHLY_CTE = DECODED_LOG_CTE + """,
 monthly AS (SELECT month, count(*) AS count FROM messages GROUP BY month),

@@ -43,7 +43,7 @@ def run_sink_additive_merge(spark: SparkSession, data_dir: str, out: str | None
     return merge_deliveries(spark, _deliveries(spark, data_dir, ADD_QUERIES), path, ADD)
 
 
-# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+# -- Equivalent SQL (DuckDB), compared with the jobs above in the tests ------
 
 SINK_REPLACE_MERGE_SQL = """
 SELECT checkpoint, group_key, arg_max(count, batch_id) AS count

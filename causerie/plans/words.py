@@ -155,7 +155,7 @@ def run_user_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_word_totals(decoded_log(spark, data_dir), stop_words(spark, data_dir))
 
 
-# -- Reference SQL (DuckDB), compared with the jobs above in the tests -------
+# -- Equivalent SQL (DuckDB), compared with the jobs above in the tests ------
 
 TOKENIZE_SQL = f"WITH {TOKENS_CTE} SELECT log_offset, word FROM all_tokens"
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from causerie.functions.dates import month_key, parse_event_time
 from causerie.functions.text import tokens
 from causerie.operators.keyed_table import ADD, KeyedCountTable
-from causerie.sources.stopwords import remove_stop_words
 from causerie.streaming.publish import assign_send_batches
 
 

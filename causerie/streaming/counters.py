@@ -190,7 +190,7 @@ def batch_updates(spark: SparkSession, layout: CounterLayout,
     return out
 
 
-# -- Reference SQL (DuckDB): the stored tables equal the batch counts --------
+# -- Equivalent SQL (DuckDB): the stored tables equal the batch counts -------
 
 def _all_counts_sql() -> str:
     from causerie.plans.common import TOKENS_CTE

@@ -1,4 +1,4 @@
-"""Every batch query equals its reference SQL (DuckDB) on the sf0.01 tables."""
+"""Every batch query equals its equivalent SQL (DuckDB) on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, sf001, con, name):
+def test_query_equals_equivalent_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     got = normalize(job(spark, sf001).collect())
     expected = normalize(con.execute(sql).fetchall())

@@ -38,14 +38,14 @@ def test_ascii_tokens_match_per_piece_definition(spark):
     alphabet = list("abcXYZ09_'’- \t\n\x0b\x0c\r.!éèà 😀")
     messages = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(300)]
 
-    def reference(m):
+    def per_piece(m):
         pieces = re.split(r"[ \t\n\x0b\x0c\r]+", m.replace("'", " "))
         words = [re.sub(r"[^A-Za-z0-9_]+", "", p).lower() for p in pieces]
         return [w for w in words if w]
 
     df = spark.createDataFrame([(m,) for m in messages], "message STRING")
     got = [r["t"] for r in df.select(ascii_tokens(F.col("message")).alias("t")).collect()]
-    assert got == [reference(m) for m in messages]
+    assert got == [per_piece(m) for m in messages]
 
 
 def test_unicode_tokens_keep_accents(spark):
