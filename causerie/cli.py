@@ -70,12 +70,18 @@ def cmd_consume(spark: SparkSession, args) -> None:
 
 
 def cmd_backfill(spark: SparkSession, args) -> None:
-    from causerie.sources.archive import archive_messages, parse_archive_records, read_archive_records
+    from causerie.sources.archive import (archive_messages, archive_rejects, parse_archive_records,
+                                          read_archive_records)
     from causerie.streaming.backfill import backfill_counts
-    messages = archive_messages(parse_archive_records(read_archive_records(spark, args.archive)),
-                                keep=("file_name", "record_no"))
-    backfill_counts(spark, messages, _stop_words(spark, args.stop_words), args.tables,
-                    args.batch_size).write.format("noop").mode("overwrite").save()
+    parsed = parse_archive_records(read_archive_records(spark, args.archive)).persist()
+    try:
+        if args.rejects:
+            archive_rejects(parsed).write.mode("overwrite").parquet(args.rejects)
+        messages = archive_messages(parsed, keep=("file_name", "record_no"))
+        backfill_counts(spark, messages, _stop_words(spark, args.stop_words), args.tables,
+                        args.batch_size).write.format("noop").mode("overwrite").save()
+    finally:
+        parsed.unpersist()
 
 
 def cmd_report(spark: SparkSession, args) -> None:
@@ -120,6 +126,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--archive", required=True)
     b.add_argument("--tables", required=True)
     b.add_argument("--stop-words")
+    b.add_argument("--rejects", help="folder for the quarantine table of rejected records")
     b.add_argument("--batch-size", type=int, default=100)
 
     r = sub.add_parser("report", help="print the report from the stored tables")

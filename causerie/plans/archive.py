@@ -55,7 +55,15 @@ def run_archive_publish(spark: SparkSession, data_dir: str, destination: str | N
 
 def run_archive_backfill_counts(spark: SparkSession, data_dir: str, out: str | None = None,
                                 batch_size: int = 100) -> DataFrame:
-    path = out or scratch_dir(spark, "backfill")
-    messages = archive_messages(parsed_archive(spark, data_dir), keep=("file_name", "record_no"))
-    stop = tables.read_table(spark, data_dir, tables.STOP_WORDS)
-    return backfill_counts(spark, messages, stop, path, batch_size)
+    """Backfill the three count tables from the archive; rejected records are
+    reported in their own table (``<out>/rejects``) and skipped."""
+    root = out or scratch_dir(spark, "backfill")
+    parsed = parsed_archive(spark, data_dir).persist()
+    try:
+        archive_rejects(parsed).write.mode("overwrite").parquet(f"{root}/rejects")
+        messages = archive_messages(parsed, keep=("file_name", "record_no"))
+        stop = tables.read_table(spark, data_dir, tables.STOP_WORDS)
+        counts = backfill_counts(spark, messages, stop, f"{root}/counts", batch_size)
+    finally:
+        parsed.unpersist()
+    return counts

@@ -15,7 +15,7 @@ from causerie.functions.dates import month_of_year_text, month_year_text, year_k
 from causerie.operators.counting import count_by
 from causerie.operators.topk import top_k, top_k_per_group
 from causerie.plans import activity, words
-from causerie.plans.common import DECODED_LOG_CTE, TOKENS_CTE, decoded_log, members
+from causerie.plans.common import DECODED_LOG_CTE, TOKENS_CTE, decoded_log, members, stop_words
 from causerie.sources.members import members_latest
 
 def user_order() -> list:
@@ -200,12 +200,21 @@ def run_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dashboard_snapshot(spark: SparkSession, data_dir: str, year: str | None = None,
-                           k_words: int = 10, k_users: int = 3) -> DataFrame:
-    pairs = activity.user_monthly_counts(decoded_log(spark, data_dir))
-    counts = words.word_counts(words.kept_words(spark, data_dir))
-    return dashboard_snapshot(counts, activity.rollup_counts(pairs, "user_id"),
-                              activity.rollup_counts(pairs, "month"),
-                              members_latest(members(spark, data_dir)), year, k_words, k_users)
+                           k_words: int = 10, k_users: int = 3, tables_dir: str | None = None) -> DataFrame:
+    """The report from the latest snapshot of the stored count tables.
+
+    ``tables_dir`` names the counters' tables; without it the log of
+    ``data_dir`` is first counted in batch into fresh tables.
+    """
+    from causerie.session import scratch_dir
+    from causerie.streaming.counters import CounterLayout, store_batch_counts
+    from causerie.streaming.live_report import snapshot_from_tables
+    if tables_dir is None:
+        tables_dir = scratch_dir(spark, "report-tables")
+        store_batch_counts(spark, decoded_log(spark, data_dir), stop_words(spark, data_dir),
+                           CounterLayout(tables_dir, tables_dir))
+    return snapshot_from_tables(spark, CounterLayout(tables_dir, tables_dir), members(spark, data_dir),
+                                year, k_words, k_users)
 
 
 # -- Equivalent SQL (DuckDB), compared with the jobs above in the tests ------

@@ -159,6 +159,27 @@ def run_counters(spark: SparkSession, log_stream: DataFrame, stop_words: DataFra
               timeout_seconds=timeout_seconds)
 
 
+def store_batch_counts(spark: SparkSession, messages: DataFrame, stop_words: DataFrame,
+                       layout: CounterLayout, batch_id: int = 0) -> None:
+    """Count decoded messages in batch and store them in the three tables.
+
+    The batch counterpart of the counters: word and month totals are applied
+    as running totals, user counts as one batch's counts, all under
+    ``batch_id``.
+    """
+    from causerie.plans.activity import rollup_counts, user_monthly_counts
+    from causerie.plans.common import kept_token_rows
+    from causerie.plans.words import word_counts
+    pairs = user_monthly_counts(messages)
+    parts = {
+        "word": word_counts(kept_token_rows(messages, stop_words, [])).withColumnRenamed("word", "group_key"),
+        "month": rollup_counts(pairs, "month").withColumnRenamed("month", "group_key"),
+        "user": rollup_counts(pairs, "user_id").withColumnRenamed("user_id", "group_key"),
+    }
+    for metric, counts in parts.items():
+        layout.table(spark, metric).apply_batch(counts, batch_id)
+
+
 def stored_counts(spark: SparkSession, layout: CounterLayout, metric: str) -> DataFrame:
     """The stored table of one counter: ``group_key, count``."""
     return layout.table(spark, metric).snapshot()
