@@ -50,9 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            value = jdir.get()
+        value = spark.sparkContext.getCheckpointDir()
     return value or None
 
 
