@@ -143,7 +143,9 @@ class KeyedCountTable:
         """Apply many delivered batches at once, as one new commit.
 
         Only the first delivery (lowest attempt) of each batch id counts, and
-        batch ids that the table already holds are skipped.
+        batch ids that the table already holds are skipped.  New batch ids at
+        or below the latest compaction are refused, since readers start
+        after it.
         """
         keys = [*self.table_cols, "batch_id"]
         rows = deliveries
@@ -152,6 +154,9 @@ class KeyedCountTable:
             rows = (deliveries.join(first, keys)
                     .where(F.col(attempt_col) == F.col("_first")).drop("_first"))
         rows = rows.join(self.applied_batches(), keys, "left_anti")
+        latest = self._latest_compaction()
+        if latest is not None and rows.where(F.col("batch_id") <= latest[1]).limit(1).count() > 0:
+            raise ValueError(f"batch ids at or below the compaction up to {latest[1]} cannot be applied")
         self._write(rows, f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 

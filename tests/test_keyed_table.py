@@ -89,3 +89,15 @@ def test_compaction_keeps_the_table(spark, tmp_folder):
         got = {r.group_key: r["count"] for r in t.snapshot().collect()}
         assert got == expected
         assert t.applied_batches().count() == 8
+
+
+def test_old_batches_after_compaction_are_refused(spark, tmp_folder):
+    import pytest
+    t = KeyedCountTable(spark, f"{tmp_folder}/t", mode=ADD)
+    schema = "batch_id BIGINT, group_key STRING, count BIGINT"
+    t.apply_deliveries(spark.createDataFrame([(0, "a", 1), (2, "a", 1)], schema), attempt_col=None)
+    t.compact(2)
+    t.apply_deliveries(spark.createDataFrame([(2, "a", 1), (3, "a", 1)], schema), attempt_col=None)
+    assert t.snapshot().first()["count"] == 3
+    with pytest.raises(ValueError):
+        t.apply_deliveries(spark.createDataFrame([(1, "a", 5)], schema), attempt_col=None)
