@@ -68,3 +68,14 @@ def month_year_text(month: Column) -> Column:
 def month_of_year_text(month: Column) -> Column:
     """The ``MM`` part of a ``yyyy-MM`` label."""
     return F.substring(month, 6, 2)
+
+
+def utc_hour(ts: Column) -> Column:
+    """Hour of day (0-23, INT) of an instant in UTC."""
+    hours = F.floor(F.unix_micros(ts) / F.lit(3600 * 1_000_000))
+    return F.pmod(hours, F.lit(24)).cast("int")
+
+
+def utc_weekday(ts: Column) -> Column:
+    """ISO day of week (1 = Monday .. 7 = Sunday, INT) of an instant in UTC."""
+    return (F.weekday(local_day(ts)) + 1).cast("int")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causerie.functions.dates import month_key
+from causerie.functions.dates import month_key, utc_hour, utc_weekday
 from causerie.operators.counting import count_by, distinct_count_by
 from causerie.plans.common import DECODED_LOG_CTE, decoded_log
 
@@ -52,6 +52,24 @@ def channel_counts(messages: DataFrame) -> DataFrame:
     return count_by(messages.select("server_id", "channel"), "server_id", "channel")
 
 
+def hourly_activity(messages: DataFrame) -> DataFrame:
+    """``weekday, hour, count``: when the community writes (UTC, ISO weekday).
+
+    Records without a usable date cannot be placed and are left out.
+    """
+    dated = messages.where(F.col("event_time").isNotNull())
+    return count_by(dated.select(utc_weekday(F.col("event_time")).alias("weekday"),
+                                 utc_hour(F.col("event_time")).alias("hour")), "weekday", "hour")
+
+
+def monthly_attachments(messages: DataFrame) -> DataFrame:
+    """``month, messages, with_attachments``: how many messages carry a file."""
+    m = with_month(messages).select(
+        "month", (F.col("attachments").isNotNull() & (F.col("attachments") != "")).cast("int").alias("_att"))
+    return m.groupBy("month").agg(F.count(F.lit(1)).alias("messages"),
+                                  F.sum("_att").cast("bigint").alias("with_attachments"))
+
+
 def server_monthly_counts(messages: DataFrame) -> DataFrame:
     """``server_id, month, server_name, count``; the name is that of the group's
     record with the greatest log offset (NULL when that record has none)."""
@@ -108,6 +126,14 @@ def run_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_counts(decoded_log(spark, data_dir))
 
 
+def run_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_activity(decoded_log(spark, data_dir))
+
+
+def run_monthly_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_attachments(decoded_log(spark, data_dir))
+
+
 def run_server_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return server_monthly_counts(decoded_log(spark, data_dir))
 
@@ -143,6 +169,17 @@ SELECT user_id, server_id, count(*) AS count FROM messages GROUP BY user_id, ser
 CHANNEL_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
 SELECT server_id, channel, count(*) AS count FROM messages GROUP BY server_id, channel"""
 
+HOURLY_ACTIVITY_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT CAST(isodow(event_time) AS INTEGER) AS weekday, CAST(hour(event_time) AS INTEGER) AS hour,
+       count(*) AS count
+FROM messages WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+MONTHLY_ATTACHMENTS_SQL = f"""WITH {DECODED_LOG_CTE}
+SELECT month, count(*) AS messages,
+       CAST(sum(CASE WHEN attachments IS NOT NULL AND attachments <> '' THEN 1 ELSE 0 END) AS BIGINT)
+         AS with_attachments
+FROM messages GROUP BY month"""
+
 SERVER_MONTHLY_COUNTS_SQL = f"""WITH {DECODED_LOG_CTE}
 SELECT server_id, month, (list(server_name ORDER BY log_offset DESC))[1] AS server_name,
        count(*) AS count

@@ -63,3 +63,12 @@ def test_payload_cases(spark):
     assert rows[5]["user_id"] == "103" and rows[5]["event_time"] is None
     assert rows[7]["user_id"] == "1085883378231673055"
     assert rows[4]["payload"] is None and rows[3]["payload"] == "{bad"
+
+
+def test_hour_and_weekday_in_utc(spark):
+    from causerie.functions.dates import utc_hour, utc_weekday
+    df = spark.createDataFrame([("2024-01-07 23:30:00",), ("2024-01-08T00:30:00+02:00",), ("1969-12-31 23:00:00",)],
+                               "d STRING")
+    ts = parse_event_time(F.col("d"))
+    got = [(r.w, r.h) for r in df.select(utc_weekday(ts).alias("w"), utc_hour(ts).alias("h")).collect()]
+    assert got == [(7, 23), (7, 22), (3, 23)]

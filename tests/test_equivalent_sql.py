@@ -15,6 +15,8 @@ CASES = {
     "user_server_counts": (activity.run_user_server_counts, activity.USER_SERVER_COUNTS_SQL),
     "server_monthly_counts": (activity.run_server_monthly_counts, activity.SERVER_MONTHLY_COUNTS_SQL),
     "channel_counts": (activity.run_channel_counts, activity.CHANNEL_COUNTS_SQL),
+    "hourly_activity": (activity.run_hourly_activity, activity.HOURLY_ACTIVITY_SQL),
+    "monthly_attachments": (activity.run_monthly_attachments, activity.MONTHLY_ATTACHMENTS_SQL),
     "monthly_active_users": (activity.run_monthly_active_users, activity.MONTHLY_ACTIVE_USERS_SQL),
     "user_activity_span": (activity.run_user_activity_span, activity.USER_ACTIVITY_SPAN_SQL),
     "tokenize": (words.run_tokenize, words.TOKENIZE_SQL),
