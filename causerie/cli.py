@@ -8,6 +8,8 @@ Sub-commands:
 ``consume``   run the word, month and user counters over the log stream,
               each with its own table and checkpoint; stop all when one fails.
 ``backfill``  count a CSV archive into the three tables in bounded batches.
+``decode``    decode a table of log records once into typed messages,
+              partitioned by UTC month, for repeated batch reports.
 ``report``    print the report (top words, top users, the year's series)
               from the stored tables and the member export, once or every
               few seconds.
@@ -84,6 +86,12 @@ def cmd_backfill(spark: SparkSession, args) -> None:
         parsed.unpersist()
 
 
+def cmd_decode(spark: SparkSession, args) -> None:
+    from causerie.operators.partitioning import ensure_parallelism
+    from causerie.sources.log import read_log, write_messages
+    write_messages(ensure_parallelism(read_log(spark, args.log)), args.out)
+
+
 def cmd_report(spark: SparkSession, args) -> None:
     import time
 
@@ -129,6 +137,10 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--rejects", help="folder for the quarantine table of rejected records")
     b.add_argument("--batch-size", type=int, default=100)
 
+    d = sub.add_parser("decode", help="decode a table of log records into typed messages by month")
+    d.add_argument("--log", required=True)
+    d.add_argument("--out", required=True)
+
     r = sub.add_parser("report", help="print the report from the stored tables")
     r.add_argument("--tables", required=True)
     r.add_argument("--members", required=True)
@@ -140,7 +152,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(app_name=f"causerie-{args.command}")
     {"publish": cmd_publish, "consume": cmd_consume, "backfill": cmd_backfill,
-     "report": cmd_report}[args.command](spark, args)
+     "decode": cmd_decode, "report": cmd_report}[args.command](spark, args)
 
 
 if __name__ == "__main__":

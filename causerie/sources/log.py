@@ -63,6 +63,25 @@ def _outcome(value: Column, text: Column, msg: Column, event_time: Column) -> Co
     )
 
 
+def write_messages(log: DataFrame, path: str) -> None:
+    """Decode log records once into a typed message table, partitioned by UTC month.
+
+    Queries over a large log then read typed columns (and prune months)
+    instead of parsing JSON again; every plan function accepts the table in
+    place of :func:`decode_log` output.  Records without a usable date land
+    in the NULL-month partition.
+    """
+    from causerie.functions.dates import month_key
+    decoded = decode_log(log, keep=("log_offset", "log_partition"))
+    (decoded.withColumn("month", month_key(F.col("event_time")))
+     .repartition("month").write.mode("overwrite").partitionBy("month").parquet(path))
+
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Read a typed message table written by :func:`write_messages`."""
+    return spark.read.parquet(path).drop("month")
+
+
 def read_log_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                     max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """Read the log as a stream from its earliest offset.

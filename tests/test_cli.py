@@ -37,3 +37,21 @@ def test_publish_consume_report(spark, tmp_folder, capsys):
                                                  k_words=10, k_users=3, every=None))
     out = capsys.readouterr().out
     assert "alpha" in out and "2024-01" in out
+
+
+def test_decode_once_then_count(spark, sf001, tmp_folder):
+    from pyspark.sql import functions as F
+
+    from causerie.plans import activity, words
+    from causerie.plans.common import stop_words
+    from causerie.sources.log import read_messages
+    out = os.path.join(tmp_folder, "messages")
+    cli.cmd_decode(spark, cli.argparse.Namespace(log=f"{sf001}/message_log.parquet", out=out))
+    messages = read_messages(spark, out)
+    assert messages.count() == spark.read.parquet(f"{sf001}/message_log.parquet").count()
+    def table(df):
+        return sorted((r.month or "", r["count"]) for r in df.collect())
+    assert table(activity.monthly_counts(messages)) == table(activity.run_monthly_counts(spark, sf001))
+    from causerie.plans.common import kept_token_rows
+    wc = words.word_counts(kept_token_rows(messages, stop_words(spark, sf001), []))
+    assert wc.agg(F.sum("count")).first()[0] == words.run_word_counts(spark, sf001).agg(F.sum("count")).first()[0]
