@@ -127,3 +127,25 @@ def test_report_views_and_fetch(spark, tmp_folder):
     assert spark.sql("SELECT count(*) FROM members").first()[0] == 3
     with pytest.raises(ValueError):
         fetch_report(spark.range(20), max_rows=10)
+
+
+def test_any_split_and_order_gives_the_batch_counts(spark, tmp_folder):
+    import random
+    flat = [r for p in _log_rows(BATCHES) for r in p]
+    rng = random.Random(21)
+    rng.shuffle(flat)
+    parts = [flat[i::5] for i in range(5)]
+    stop = spark.createDataFrame([(w,) for w in STOP], "word STRING")
+    folder = f"{tmp_folder}/log"
+    layout = counters.CounterLayout(f"{tmp_folder}/tables", f"{tmp_folder}/checkpoints")
+    _stage(spark, folder, parts)
+    counters.run_counters(spark, read_log_stream(spark, folder, max_per_trigger=2), stop, layout,
+                          timeout_seconds=600, compact_every=2)
+    log = spark.createDataFrame(flat, "log_offset BIGINT, log_partition INT, topic STRING, "
+                                      "log_time TIMESTAMP, value BINARY")
+    msgs = decode_log(log)
+    assert _table(counters.stored_counts(spark, layout, "word")) == \
+        _table(words.word_counts(kept_token_rows(msgs, stop, [])), "word")
+    assert _table(counters.stored_counts(spark, layout, "month")) == _table(activity.monthly_counts(msgs), "month")
+    assert _table(counters.stored_counts(spark, layout, "user")) == _table(activity.user_counts(msgs), "user_id")
+    assert counters.batch_updates(spark, layout, ("user",)).select("batch_id").distinct().count() == 3
