@@ -149,3 +149,19 @@ def test_any_split_and_order_gives_the_batch_counts(spark, tmp_folder):
     assert _table(counters.stored_counts(spark, layout, "month")) == _table(activity.monthly_counts(msgs), "month")
     assert _table(counters.stored_counts(spark, layout, "user")) == _table(activity.user_counts(msgs), "user_id")
     assert counters.batch_updates(spark, layout, ("user",)).select("batch_id").distinct().count() == 3
+
+
+def test_one_failing_query_stops_the_others(spark, tmp_folder):
+    import pytest
+
+    def broken_sink(batch, batch_id):
+        raise ValueError("sink failure made up for the test")
+
+    rate = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+    healthy = (rate.writeStream.format("noop").trigger(processingTime="1 second")
+               .option("checkpointLocation", f"{tmp_folder}/cp-healthy").start())
+    failing = (rate.writeStream.foreachBatch(broken_sink).trigger(processingTime="1 second")
+               .option("checkpointLocation", f"{tmp_folder}/cp-failing").start())
+    with pytest.raises(RuntimeError):
+        counters.await_all([healthy, failing], timeout_seconds=120)
+    assert not healthy.isActive and not failing.isActive
