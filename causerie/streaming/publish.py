@@ -5,8 +5,9 @@ fields as empty strings) and written to the log: a Kafka topic, or a folder
 of files that :func:`causerie.sources.log.read_log_stream` can read.  Each
 record gets ``send_batch = floor(k / batch_size)`` from its 0-based position
 ``k`` among the valid records of its file; the last batch of a file may be
-partial.  All records of one file are written by one task in record order, so
-batches reach the log in order.
+partial.  Records are range-partitioned on (file, send batch) and sorted
+within each task, so every send batch is written whole and in order by one
+task, while a large file still spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def publish(encoded: DataFrame, destination: str, fmt: str = "parquet",
     For Kafka, ``destination`` is the topic and ``options`` carry
     ``kafka.bootstrap.servers``.  The value is sent without a key, as bytes.
     """
-    ordered = (encoded.repartition("file_name")
+    ordered = (encoded.repartitionByRange("file_name", "send_batch")
                .sortWithinPartitions("file_name", "send_batch", "position"))
     if fmt == "kafka":
         (ordered.select(F.col("value").cast("binary").alias("value"))
