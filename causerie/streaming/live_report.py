@@ -41,10 +41,16 @@ def refresh_report(spark: SparkSession, layout: CounterLayout, members: DataFram
     n = first_refresh
     while True:
         started = time.monotonic()
-        snap = snapshot_from_tables(spark, layout, members, year)
-        (snap.select(F.lit(n).alias("refresh"), F.current_timestamp().alias("refreshed_at"), "*")
-         .coalesce(1).write.mode("append").parquet(out_path))
-        n += 1
+        try:
+            snap = snapshot_from_tables(spark, layout, members, year)
+            (snap.select(F.lit(n).alias("refresh"), F.current_timestamp().alias("refreshed_at"), "*")
+             .coalesce(1).write.mode("append").parquet(out_path))
+            n += 1
+        except Exception as err:
+            # A counter replaced a commit while this refresh was reading it;
+            # the next refresh reads the new files.
+            if not _raced_with_a_commit(err):
+                raise
         if max_refreshes is not None and n - first_refresh >= max_refreshes:
             return n
         if keep_going is not None and not keep_going():
@@ -52,6 +58,11 @@ def refresh_report(spark: SparkSession, layout: CounterLayout, members: DataFram
         time.sleep(max(0.0, interval_seconds - (time.monotonic() - started)))
 
 
+def _raced_with_a_commit(err: Exception) -> bool:
+    text = str(err)
+    return "FILE_NOT_EXIST" in text or "FileNotFoundException" in text
+
+
 def register_report_views(spark: SparkSession, layout: CounterLayout, members: DataFrame) -> list[str]:
     """Expose the stored tables and the member export as temp views for SQL.
 
