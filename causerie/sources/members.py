@@ -22,7 +22,7 @@ def read_members_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_members_csv(members: DataFrame, path: str) -> None:
-    """Write members as a semicolon export with the original header."""
+    """Write members as a semicolon export with the export header."""
     (members.select(*MEMBER_COLUMNS).toDF(*CSV_HEADER)
      .write.mode("overwrite").options(header=True, sep=";").csv(path))
 

@@ -2,7 +2,7 @@
 
 Valid archive records are cut into numbered batches of at most
 ``batch_size`` records in file order (the last batch of a file may be
-partial), like the send batches of the producer.  Each batch is counted on
+partial), like the send batches of `publish`.  Each batch is counted on
 its own -- words (stop words removed), UTC months of the parsed date, users --
 and applied to an additive keyed table under its batch id.
 

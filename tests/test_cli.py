@@ -17,7 +17,7 @@ def test_publish_consume_report(spark, tmp_folder, capsys):
     stop = os.path.join(tmp_folder, "stop.txt")
     with open(stop, "w", encoding="utf-8") as fh:
         fh.write("un\ndeux\n")
-    members = os.path.join(tmp_folder, "members.csv")
+    members = os.path.join(tmp_folder, "member-export.csv")
     with open(members, "w", encoding="utf-8") as fh:
         fh.write("Member ID;Member Name;Nickname;Joined At;Roles\n101;alpha;;2022-01-01 00:00:00;\n")
     log, tables = os.path.join(tmp_folder, "log"), os.path.join(tmp_folder, "tables")
