@@ -50,3 +50,14 @@ def test_series_fills_months_and_years(spark):
     assert reports.latest_year(monthly).first().year == "2023"
     empty = spark.createDataFrame([(None, 3)], "month STRING, count BIGINT")
     assert reports.latest_year(empty).count() == 0 and reports.yearly_series(empty).count() == 0
+
+
+def test_member_export_round_trip(spark, tmp_path):
+    from causerie.sources.members import read_members_csv, write_members_csv
+    rows = [("1", "ána", None, "2023-01-01 00:00:00", "admin, dev"),
+            ("2", "b;c", "Nick", "2023-02-01 00:00:00", None)]
+    df = spark.createDataFrame(rows, MEMBER_SCHEMA)
+    path = str(tmp_path / "members")
+    write_members_csv(df, path)
+    back = sorted(tuple(r) for r in read_members_csv(spark, path).collect())
+    assert back == sorted(rows)
