@@ -63,7 +63,8 @@ def cmd_consume(spark: SparkSession, args) -> None:
     from causerie.streaming import counters
     options = {"kafka.bootstrap.servers": args.bootstrap_servers} if args.format == "kafka" else {}
     stream = read_log_stream(spark, args.source, fmt=args.format,
-                             max_per_trigger=args.max_per_trigger, options=options)
+                             max_per_trigger=args.max_per_trigger, options=options,
+                             min_partitions=args.min_partitions)
     layout = counters.CounterLayout(args.tables, args.checkpoints)
     queries = counters.start_counters(spark, stream, _stop_words(spark, args.stop_words), layout,
                                       available_now=args.available_now,
@@ -127,6 +128,7 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--format", default="parquet")
     c.add_argument("--bootstrap-servers")
     c.add_argument("--max-per-trigger", type=int)
+    c.add_argument("--min-partitions", type=int, help="Kafka: split busy topic partitions over more tasks")
     c.add_argument("--trigger", default="10 seconds")
     c.add_argument("--available-now", action="store_true", help="process what is there, then stop")
 

@@ -83,11 +83,15 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_log_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                    max_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+                    max_per_trigger: int | None = None, options: dict | None = None,
+                    min_partitions: int | None = None) -> DataFrame:
     """Read the log as a stream from its earliest offset.
 
     ``fmt="kafka"``: ``source`` is the topic, ``options`` carry
-    ``kafka.bootstrap.servers``; ``max_per_trigger`` bounds offsets per batch.
+    ``kafka.bootstrap.servers``; ``max_per_trigger`` bounds offsets per batch
+    and ``min_partitions`` lets Spark split the offset range of a busy topic
+    partition over several tasks, so one hot partition does not hold up a
+    micro-batch.
     Any file format (default Parquet): ``source`` is a folder of files with
     the log-record columns; ``max_per_trigger`` bounds files per batch.
     Both give the columns of :data:`LOG_SCHEMA`.
@@ -98,6 +102,8 @@ def read_log_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                   .option("startingOffsets", "earliest"))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         raw = reader.options(**opts).load()
         return raw.select(F.col("offset").alias("log_offset"),
                           F.col("partition").alias("log_partition"),

@@ -27,7 +27,8 @@ def test_publish_consume_report(spark, tmp_folder, capsys):
     assert spark.read.parquet(os.path.join(tmp_folder, "rejects")).count() == 3
     cli.cmd_consume(spark, cli.argparse.Namespace(
         source=log, tables=tables, checkpoints=os.path.join(tmp_folder, "cp"), stop_words=stop,
-        format="parquet", bootstrap_servers=None, max_per_trigger=1, trigger=None, available_now=True))
+        format="parquet", bootstrap_servers=None, max_per_trigger=1, trigger=None, available_now=True,
+        min_partitions=None))
     layout = counters.CounterLayout(tables, tables)
     users = {r.group_key: r["count"] for r in counters.stored_counts(spark, layout, "user").collect()}
     assert users == {"101": 2, "102": 1, "103": 1}
