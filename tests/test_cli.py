@@ -14,6 +14,7 @@ def test_publish_consume_report(spark, tmp_folder, capsys):
     os.makedirs(archive)
     with open(os.path.join(archive, "export-000-0000.csv"), "w", encoding="utf-8") as fh:
         fh.write("\n".join(ARCHIVE) + "\n")
+    # Made-up stop list and member export for the pipeline.
     stop = os.path.join(tmp_folder, "stop.txt")
     with open(stop, "w", encoding="utf-8") as fh:
         fh.write("un\ndeux\n")

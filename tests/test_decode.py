@@ -44,6 +44,7 @@ def test_month_key_ignores_session_zone(spark):
 
 
 def test_payload_cases(spark):
+    # Made-up payloads, including deliberately broken JSON.
     rows = _decode(spark, [
         '{"Date":"2023-01-31 23:30:00","UserID":"101","Message":"x"}',
         '{"UserID":12,"x":1}',

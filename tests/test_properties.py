@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from causerie.functions.text import ascii_tokens
 from causerie.sources.archive import FIELDS, field_count, parse_archive_records
 
+# Generated (made-up) field values mixing commas, quotes, line breaks and accents.
 FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"\n\té\'')), max_size=12)
 
 

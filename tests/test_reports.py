@@ -9,6 +9,7 @@ MEMBER_SCHEMA = "member_id STRING, member_name STRING, nickname STRING, joined_a
 
 
 def test_members_latest_tie_breaks(spark):
+    # Made-up member export rows.
     rows = [("1", "b", "n1", "2023-01-01 00:00:00", None),
             ("1", "a", None, "2023-01-01 00:00:00", "r"),
             ("1", "a", "z", "2023-01-01 00:00:00", "r"),
@@ -23,6 +24,7 @@ def test_members_latest_tie_breaks(spark):
 
 
 def test_display_names_and_top_users(spark):
+    # Made-up members and counts.
     members = spark.createDataFrame([("u1", "name1", None, "2020-01-01 00:00:00", None),
                                      ("u2", "name2", " nick ", "2020-01-01 00:00:00", None),
                                      ("u2", "name2", "older", "2019-01-01 00:00:00", None)], MEMBER_SCHEMA)
@@ -54,6 +56,7 @@ def test_series_fills_months_and_years(spark):
 
 def test_member_export_round_trip(spark, tmp_path):
     from causerie.sources.members import read_members_csv, write_members_csv
+    # Made-up member export rows.
     rows = [("1", "ána", None, "2023-01-01 00:00:00", "admin, dev"),
             ("2", "b;c", "Nick", "2023-02-01 00:00:00", None)]
     df = spark.createDataFrame(rows, MEMBER_SCHEMA)

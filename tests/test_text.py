@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from causerie.functions.text import ascii_tokens, unicode_tokens
 
+# Made-up chat messages, with the token lists the counter must see.
 ASCII_CASES = [
     ("L'été est très chaud", ["l", "t", "est", "trs", "chaud"]),
     ("c’est ça", ["cest", "a"]),
