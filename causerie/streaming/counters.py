@@ -170,14 +170,18 @@ def store_batch_counts(spark: SparkSession, messages: DataFrame, stop_words: Dat
     from causerie.plans.activity import rollup_counts, user_monthly_counts
     from causerie.plans.common import kept_token_rows
     from causerie.plans.words import word_counts
-    pairs = user_monthly_counts(messages)
-    parts = {
-        "word": word_counts(kept_token_rows(messages, stop_words, [])).withColumnRenamed("word", "group_key"),
-        "month": rollup_counts(pairs, "month").withColumnRenamed("month", "group_key"),
-        "user": rollup_counts(pairs, "user_id").withColumnRenamed("user_id", "group_key"),
-    }
-    for metric, counts in parts.items():
-        layout.table(spark, metric).apply_batch(counts, batch_id)
+    words = word_counts(kept_token_rows(messages, stop_words, [])).withColumnRenamed("word", "group_key")
+    layout.table(spark, "word").apply_batch(words, batch_id)
+    # Months and users both roll up one small (user, month) aggregate,
+    # persisted so that the log is decoded once for the two tables.
+    pairs = user_monthly_counts(messages).persist()
+    try:
+        layout.table(spark, "month").apply_batch(
+            rollup_counts(pairs, "month").withColumnRenamed("month", "group_key"), batch_id)
+        layout.table(spark, "user").apply_batch(
+            rollup_counts(pairs, "user_id").withColumnRenamed("user_id", "group_key"), batch_id)
+    finally:
+        pairs.unpersist()
 
 
 def stored_counts(spark: SparkSession, layout: CounterLayout, metric: str) -> DataFrame:
