@@ -55,3 +55,26 @@ def test_tokens_like_python(spark, messages):
 def test_field_count_of_quoted_commas_and_breaks(spark):
     df = spark.createDataFrame([('a,"b,\nc",d',), ('"",,',), ('x',)], "r STRING")
     assert [r[0] for r in df.select(field_count(F.col("r"))).collect()] == [3, 3, 1]
+
+
+def test_month_keys_in_zones_like_python(spark):
+    import datetime
+    import random
+    from zoneinfo import ZoneInfo
+
+    from causerie.functions.dates import month_key, utc_hour, utc_weekday
+    rng = random.Random(17)
+    seconds = [rng.randint(-10**8, 2 * 10**9) for _ in range(300)]
+    # Instants right around month ends and daylight-saving changes.
+    seconds += [1698541200 + d for d in (-1, 0, 1)] + [1711846800 + d for d in (-1, 0, 1)]
+    seconds += [1675209599, 1675209600, 1675205999]
+    zones = ["UTC", "Europe/Paris", "America/New_York", "Asia/Kolkata"]
+    df = spark.createDataFrame([(s,) for s in seconds], "s BIGINT").select(
+        "s", F.timestamp_seconds("s").alias("ts"))
+    cols = [month_key(F.col("ts"), z).alias(z) for z in zones]
+    rows = df.select("s", *cols, utc_hour(F.col("ts")).alias("h"), utc_weekday(F.col("ts")).alias("w")).collect()
+    for r in rows:
+        instant = datetime.datetime.fromtimestamp(r.s, tz=datetime.timezone.utc)
+        for z in zones:
+            assert r[z] == instant.astimezone(ZoneInfo(z)).strftime("%Y-%m"), (r.s, z)
+        assert (r.h, r.w) == (instant.hour, instant.isoweekday())
