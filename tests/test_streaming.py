@@ -165,3 +165,39 @@ def test_one_failing_query_stops_the_others(spark, tmp_folder):
     with pytest.raises(RuntimeError):
         counters.await_all([healthy, failing], timeout_seconds=120)
     assert not healthy.isActive and not failing.isActive
+
+
+def test_late_monitor_stream_equals_batch(spark, tmp_folder):
+    import datetime as dt
+    import random
+
+    from causerie.plans.quality import late_records
+    from causerie.streaming.late_monitor import start_late_monitor
+    rng = random.Random(8)
+    base = dt.datetime(2024, 1, 1)
+    rows, offset = [], 0
+    parts = []
+    for b in range(3):
+        part = []
+        for _ in range(40):
+            partition = rng.randint(0, 2)
+            when = base + dt.timedelta(minutes=offset * 3 - rng.choice([0, 0, 0, 5, 30, 600]))
+            # Made-up log records; a few carry an unusable date.
+            date = when.strftime("%Y-%m-%d %H:%M:%S") if rng.random() > 0.05 else "31/01/2024"
+            payload = f'{{"Date":"{date}","UserID":"u{partition}","Message":"m"}}'.encode()
+            part.append((offset, partition, "chat-messages", dt.datetime(2024, 7, 1), payload))
+            offset += 1
+        parts.append(part)
+        rows += part
+    folder = f"{tmp_folder}/log"
+    _stage(spark, folder, parts)
+    q = start_late_monitor(read_log_stream(spark, folder, max_per_trigger=1), f"{tmp_folder}/late",
+                           f"{tmp_folder}/cp")
+    q.awaitTermination(300)
+    assert q.exception() is None
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_folder}/late").collect())
+    log = spark.createDataFrame(rows, "log_offset BIGINT, log_partition INT, topic STRING, "
+                                      "log_time TIMESTAMP, value BINARY")
+    expected = sorted(tuple(r) for r in late_records(
+        decode_log(log, keep=("log_offset", "log_partition"))).collect())
+    assert got == expected and len(expected) > 0
