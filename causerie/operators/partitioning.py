@@ -3,19 +3,22 @@
 Decoding JSON and running the tokenizer cost far more CPU than reading the
 bytes.  A scan yields one partition per file split, and Parquet can only be
 split at row-group boundaries, so a small log stored as a single row group
-would be decoded by one task while the other cores wait.  When a scan has
-fewer partitions than the cluster's default parallelism, it is spread with a
-round-robin repartition before the heavy work; a large input, which already
-has enough splits, is left untouched and pays no extra shuffle.
+would be decoded by one task while the other cores wait.  Such a scan is
+spread with a round-robin repartition before the heavy work, but only when it
+would keep at most a quarter of the cluster's cores busy: a scan with many
+splits is left as it is, since shuffling a large raw input to gain at most a
+factor of a few in parallelism costs more than it saves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SPREAD_RATIO = 4
+
 
 def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() * SPREAD_RATIO > target:
         return df
     return df.repartition(target)

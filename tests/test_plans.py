@@ -25,3 +25,11 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<value:binary>" in plan
     plan = _plan(reports.run_members_latest(spark, sf001))
     assert "member_id" in plan and "BatchEvalPython" not in plan
+
+
+def test_spread_only_small_scans(spark):
+    from causerie.operators.partitioning import ensure_parallelism
+    one = spark.range(100).coalesce(1)
+    assert ensure_parallelism(one, 8).rdd.getNumPartitions() == 8
+    many = spark.range(100).repartition(4)
+    assert ensure_parallelism(many, 8).rdd.getNumPartitions() == 4
