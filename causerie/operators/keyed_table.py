@@ -169,7 +169,7 @@ def merge_into_delta(spark: SparkSession, target_path: str, batch: DataFrame, ke
     """
     view = f"_upsert_{abs(hash(target_path))}"
     batch.createOrReplaceTempView(view)
-    update = "t.count = s.count" if mode == REPLACE else "t.count = t.count + s.count"
+    update = "t.`count` = s.`count`" if mode == REPLACE else "t.`count` = t.`count` + s.`count`"
     spark.sql(f"""
         MERGE INTO delta.`{target_path}` t USING {view} s
         ON t.`{key}` <=> s.`{key}`
