@@ -33,3 +33,23 @@ def test_spread_only_small_scans(spark):
     assert ensure_parallelism(one, 8).rdd.getNumPartitions() == 8
     many = spark.range(100).repartition(4)
     assert ensure_parallelism(many, 8).rdd.getNumPartitions() == 4
+
+
+def _batch_jobs():
+    from causerie.plans import activity, quality, reports, sinks
+    jobs = []
+    for module in (activity, words, reports, quality, sinks):
+        for name in sorted(dir(module)):
+            if name.startswith("run_") and name not in ("run_log_quarantine", "run_sink_replace_merge",
+                                                        "run_sink_additive_merge", "run_dashboard_snapshot"):
+                jobs.append((module.__name__.rsplit(".", 1)[1], name))
+    return jobs
+
+
+def test_batch_queries_stay_in_the_jvm(spark, sf001):
+    import importlib
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+    for module, name in _batch_jobs():
+        df = getattr(importlib.import_module(f"causerie.plans.{module}"), name)(spark, sf001)
+        plan = _plan(df)
+        assert not any(node in plan for node in python_nodes), name
