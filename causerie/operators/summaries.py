@@ -24,37 +24,40 @@ from pyspark.sql import functions as F
 DEFAULT_CAPACITY = 4096
 
 
-def _combine(parts: list[pd.Series]) -> pd.Series:
-    parts = [p for p in parts if p is not None and len(p)]
-    if not parts:
-        return pd.Series([], dtype="int64")
-    if len(parts) == 1:
-        return parts[0]
-    return pd.concat(parts).groupby(level=0, sort=False).sum()
-
-
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def _summarizer(capacity: int):
+    """The per-partition summary function.
 
+    Self-contained (its helpers are nested) so that it is shipped to the
+    Python workers by value and needs only pandas there.
+    """
+    def combine(parts):
+        parts = [p for p in parts if p is not None and len(p)]
+        if not parts:
+            return pd.Series([], dtype="int64")
+        if len(parts) == 1:
+            return parts[0]
+        return pd.concat(parts).groupby(level=0, sort=False).sum()
+
+    def prune(counts):
+        # Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives.
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
 
-def _summarizer(capacity: int):
     def summarize(batches):
         summary = None
-        pending: list[pd.Series] = []
+        pending = []
         pending_rows = 0
         for pdf in batches:
             counts = pdf["item"].value_counts(dropna=True)
             pending.append(counts)
             pending_rows += len(counts)
             if pending_rows > 8 * capacity:
-                summary = _prune(_combine([summary, *pending]), capacity)
+                summary = prune(combine([summary, *pending]))
                 pending, pending_rows = [], 0
-        summary = _prune(_combine([summary, *pending]), capacity)
+        summary = prune(combine([summary, *pending]))
         yield pd.DataFrame({"item": pd.Series(summary.index, dtype=object),
                             "count": summary.to_numpy(dtype="int64")})
     return summarize

@@ -53,3 +53,14 @@ def test_batch_queries_stay_in_the_jvm(spark, sf001):
         df = getattr(importlib.import_module(f"causerie.plans.{module}"), name)(spark, sf001)
         plan = _plan(df)
         assert not any(node in plan for node in python_nodes), name
+
+
+def test_python_worker_functions_do_not_need_the_package():
+    """Functions shipped to Python workers pickle without a reference to this package,
+    so workers need only pandas and numpy, wherever the package is installed."""
+    from pyspark import cloudpickle
+
+    from causerie.operators.summaries import _summarizer
+    from causerie.streaming.late_monitor import _detector
+    for fn in (_summarizer(16), _detector(600)):
+        assert b"causerie." not in cloudpickle.dumps(fn)
