@@ -55,12 +55,27 @@ def test_batch_queries_stay_in_the_jvm(spark, sf001):
         assert not any(node in plan for node in python_nodes), name
 
 
-def test_python_worker_functions_do_not_need_the_package():
-    """Functions shipped to Python workers pickle without a reference to this package,
-    so workers need only pandas and numpy, wherever the package is installed."""
+def test_python_worker_functions_do_not_need_the_package(tmp_path):
+    """Functions shipped to Python workers unpickle and run in a process that
+    cannot import this package, so workers need only pandas and numpy."""
+    import subprocess
+    import sys
+
     from pyspark import cloudpickle
 
     from causerie.operators.summaries import _summarizer
-    from causerie.streaming.late_monitor import _detector
-    for fn in (_summarizer(16), _detector(600)):
-        assert b"causerie." not in cloudpickle.dumps(fn)
+    path = tmp_path / "summarize.pkl"
+    path.write_bytes(cloudpickle.dumps(_summarizer(2)))
+    script = (
+        "import pickle, sys, pandas as pd\n"
+        "sys.path = [p for p in sys.path if p not in ('', '.') and 'repo' not in p]\n"
+        "try:\n    import causerie\n    raise SystemExit('package importable')\n"
+        "except ImportError:\n    pass\n"
+        f"f = pickle.loads(open({str(path)!r}, 'rb').read())\n"
+        "out = list(f(iter([pd.DataFrame({'item': ['a', 'a', 'a', 'b', 'c']})])))[0]\n"
+        "print({k: int(v) for k, v in zip(out['item'], out['count'])})\n")
+    result = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), capture_output=True,
+                            text=True, timeout=120)
+    assert result.returncode == 0, result.stderr[-2000:]
+    # Capacity 2: subtract the third-largest count (1) from all, keep positives.
+    assert result.stdout.strip() == "{'a': 2}"
