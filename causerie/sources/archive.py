@@ -53,17 +53,19 @@ def read_archive_records(spark: SparkSession, path: str) -> DataFrame:
     holds a whole file.
     """
     lines = (spark.read.option("lineSep", "\n").text(path)
-             .select(F.col("_metadata.file_name").alias("file_name"),
+             .select(F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("seq"),
                      F.col("value").alias("line")))
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
     lines = lines.withColumn("_q", quotes.cast("bigint"))
     order = ["block", "seq"]
-    lines = prefix_aggregate(lines, ["file_name"], order, "_q", "_q_before", chunk="block")
+    files = ["_path", "file_name"]
+    lines = prefix_aggregate(lines, files, order, "_q", "_q_before", chunk="block")
     lines = lines.withColumn("_start", F.when(F.col("_q_before") % 2 == 0, 1).otherwise(0).cast("bigint"))
-    lines = prefix_aggregate(lines, ["file_name"], order, "_start", "_starts", inclusive=True, chunk="block")
-    records = lines.groupBy("file_name", (F.col("_starts") - 1).alias("record_no")).agg(
+    lines = prefix_aggregate(lines, files, order, "_start", "_starts", inclusive=True, chunk="block")
+    records = lines.groupBy(*files, (F.col("_starts") - 1).alias("record_no")).agg(
         F.array_sort(F.collect_list(F.struct("block", "seq", "line"))).alias("_lines"))
     return records.select("file_name", F.col("record_no").cast("bigint"),
                           F.array_join(F.col("_lines.line"), "\n").alias("raw_record"))
