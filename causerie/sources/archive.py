@@ -50,7 +50,8 @@ def read_archive_records(spark: SparkSession, path: str) -> DataFrame:
     in the file are odd in number.  That parity and the record numbers are
     prefix sums in file order, computed in chunks of one file split each
     (:func:`causerie.operators.ordered.prefix_aggregate`), so no task ever
-    holds a whole file.
+    holds a whole file.  Records keep the file's base name; later steps key
+    on it, so export file names are expected to be unique within ``path``.
     """
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("_path"),
