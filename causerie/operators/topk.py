@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order``, with ``rank`` 1..k (INT)."""
+    """The first ``k`` rows in ``order``, with ``rank`` 1..k (INT).
+
+    Ranks are numbered after the limit, over the k remaining rows, which form
+    one group by construction (Spark warns about an unpartitioned window; it
+    holds k rows).
+    """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
