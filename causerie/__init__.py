@@ -12,12 +12,15 @@ Sub-packages:
 * ``functions`` -- column expressions: date parsing, month labels, tokenizers,
   JSON encoding and decoding.
 * ``operators`` -- reusable DataFrame operators: counting, top-k (global and
-  per group), mergeable summaries and sketches, ordered running maxima, keyed
-  count tables with idempotent upserts.
+  per group), mergeable summaries and sketches, chunked prefix sums and
+  maxima, keyed count tables with idempotent upserts and compaction.
 * ``plans``     -- the analytical queries, each as ``DataFrame -> DataFrame``
   functions plus a ``run_*`` function that reads the tables of a data folder.
-* ``streaming`` -- Structured Streaming counters, the archive backfill,
-  publishing to the log, and the refreshing report.
+* ``streaming`` -- Structured Streaming counters, the late-record monitor,
+  the archive backfill, publishing to the log, and the refreshing report.
+
+Also: ``session`` (session settings, shared work folders), ``tables`` (the
+tables of a data folder) and ``cli`` (command-line jobs).
 """
 
 from causerie.session import build_session, scratch_dir
