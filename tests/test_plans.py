@@ -79,3 +79,15 @@ def test_python_worker_functions_do_not_need_the_package(tmp_path):
     assert result.returncode == 0, result.stderr[-2000:]
     # Capacity 2: subtract the third-largest count (1) from all, keep positives.
     assert result.stdout.strip() == "{'a': 2}"
+
+
+def test_scratch_folders_live_under_the_checkpoint_folder(spark):
+    import os
+
+    from causerie.session import checkpoint_root, scratch_dir
+    root = checkpoint_root(spark)
+    assert root
+    first, second = scratch_dir(spark, "job"), scratch_dir(spark, "job")
+    assert first != second
+    for path in (first, second):
+        assert path.startswith(root.rstrip("/")) and os.path.isdir(path.replace("file:", "", 1))
