@@ -16,10 +16,10 @@ Commits are written with dynamic partition overwrite, which moves each
 either complete or absent.  Nothing is ever deleted.
 
 A long-running stream adds a commit per micro-batch, so :meth:`compact`
-folds everything up to a batch id into one compact commit ``c<batch id>``.
-Readers start from the latest compact commit and add only the batches after
-it, so reading the table costs the size of the table plus the recent batches,
-not the whole history.
+folds everything up to a batch id into one compact commit ``c<batch id>`` at
+the start of a new folder ``generation=...``, where later commits go too.
+Readers open only the newest of these folders, so reading the table costs the
+size of the table plus the recent batches, not the whole history.
 
 Two merge semantics read the same storage:
 
@@ -30,9 +30,7 @@ Two merge semantics read the same storage:
   the sum over applied batch ids.
 
 Keys compare NULL-safely: a NULL key is one row.  Reading the table is one
-aggregation over the applied batches; where the Delta Lake format is
-available, a long-running job can keep the same semantics with ``MERGE
-INTO`` instead (see :func:`merge_into_delta`).
+aggregation over the applied batches.
 """
 
 from __future__ import annotations
@@ -40,7 +38,6 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,28 +45,44 @@ from pyspark.sql import types as T
 REPLACE = "replace"
 ADD = "add"
 COMPACT_PREFIX = "c"
+GENERATION = "generation"
+FIRST_GENERATION = "g"
 
 
 class KeyedCountTable:
-    def __init__(self, spark: SparkSession, path: str, key: str = "group_key", mode: str = REPLACE,
+    def __init__(self, spark: SparkSession, path: str, key: str | tuple[str, ...] = "group_key", mode: str = REPLACE,
                  table_cols: tuple[str, ...] = (), key_type: T.DataType = T.StringType()):
         if mode not in (REPLACE, ADD):
             raise ValueError(f"mode must be {REPLACE!r} or {ADD!r}")
-        self.spark, self.path, self.key, self.mode = spark, path, key, mode
+        self.spark, self.path, self.mode = spark, path, mode
+        self.keys = (key,) if isinstance(key, str) else tuple(key)
         self.table_cols = tuple(table_cols)
-        fields = [T.StructField(key, key_type), T.StructField("count", T.LongType()),
-                  T.StructField("batch_id", T.LongType()), T.StructField("commit", T.StringType())]
+        fields = [T.StructField(k, key_type) for k in self.keys]
+        fields += [T.StructField("count", T.LongType()), T.StructField("batch_id", T.LongType()),
+                   T.StructField("commit", T.StringType())]
         fields += [T.StructField(c, T.StringType()) for c in self.table_cols]
         self.schema = T.StructType(fields)
 
     # -- reading -------------------------------------------------------------
 
+    def _generations(self) -> list[str]:
+        """Names of the table's folders, oldest first; none before the first write."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(n.split("=", 1)[1] for n in names if n.startswith(f"{GENERATION}="))
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
+
     def stored_rows(self) -> DataFrame:
         """All applied batch rows: key, count, batch_id, commit, table columns."""
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+        return self._read(self.path) if self._generations() else self.spark.createDataFrame([], self.schema)
+
+    def recent_rows(self) -> DataFrame:
+        """The rows of the newest folder, which are all that the current table needs."""
+        found = self._generations()
+        return self._read(f"{self.path}/{GENERATION}={found[-1]}") if found else self.stored_rows()
 
     def applied_batches(self) -> DataFrame:
         batches = self.stored_rows().where(~F.col("commit").startswith(COMPACT_PREFIX))
@@ -77,25 +90,22 @@ class KeyedCountTable:
 
     def _latest_compaction(self) -> tuple[str, int] | None:
         """Name and last folded batch id of the newest compact commit, if any."""
-        name = (self.stored_rows().where(F.col("commit").startswith(COMPACT_PREFIX))
-                .agg(F.max("commit")).first()[0])
-        return None if name is None else (name, int(name[len(COMPACT_PREFIX):]))
+        newest = ([FIRST_GENERATION] + self._generations())[-1]
+        return None if newest == FIRST_GENERATION else (f"{COMPACT_PREFIX}{newest[1:]}", int(newest[1:]))
 
-    def _live_rows(self, upto: int | None = None) -> DataFrame:
+    def _live_rows(self) -> DataFrame:
         """Rows that make up the table: the latest compact commit plus later batches."""
-        rows = self.stored_rows()
+        rows = self.recent_rows()
         latest = self._latest_compaction()
         batches = rows.where(~F.col("commit").startswith(COMPACT_PREFIX))
         if latest is not None:
             name, folded = latest
             batches = rows.where((F.col("commit") == name)
                                  | (~F.col("commit").startswith(COMPACT_PREFIX) & (F.col("batch_id") > folded)))
-        if upto is not None:
-            batches = batches.where(F.col("batch_id") <= upto)
         return batches
 
     def _aggregate(self, rows: DataFrame) -> DataFrame:
-        group = [*self.table_cols, self.key]
+        group = [*self.table_cols, *self.keys]
         if self.mode == REPLACE:
             agg = F.max_by("count", "batch_id").alias("count")
         else:
@@ -107,29 +117,28 @@ class KeyedCountTable:
         return self._aggregate(self._live_rows()).drop("batch_id")
 
     def compact(self, upto: int) -> None:
-        """Fold every batch up to ``upto`` into one compact commit.
+        """Fold every batch into one compact commit in a new folder.
 
-        Idempotent: compacting again up to the same batch id rewrites the same
-        rows.  Later batches are untouched and still apply on top.  A batch id
-        at or below the latest compaction leaves the table as it is.
+        ``upto`` is the newest batch id; a table that already holds a later
+        batch, or is compacted as far, stays as it is.  A table without table
+        columns is one partition of the new folder, which appears as a whole.
         """
         latest = self._latest_compaction()
-        if latest is not None and latest[1] > upto:
+        newest = self.recent_rows().agg(F.max("batch_id")).first()[0]
+        if newest is None or newest > upto or (latest is not None and latest[1] >= upto):
             return
-        folded = self._aggregate(self._live_rows(upto)).withColumn("batch_id", F.lit(upto).cast("bigint"))
-        self._write(folded, f"{COMPACT_PREFIX}{upto:020d}")
+        folded = self._aggregate(self._live_rows()).withColumn("batch_id", F.lit(upto).cast("bigint"))
+        self._write(folded, f"{COMPACT_PREFIX}{upto:020d}", f"{FIRST_GENERATION}{upto:020d}")
 
     # -- writing -------------------------------------------------------------
 
-    def _write(self, rows: DataFrame, commit: str) -> None:
-        parts = ["commit", *self.table_cols]
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields
-                if f.name != "commit"]
-        out = rows.select(*cols).withColumn("commit", F.lit(commit))
-        if self.table_cols:
-            out = out.repartition(*self.table_cols)
+    def _write(self, rows: DataFrame, commit: str, generation: str | None = None) -> None:
+        """Write one commit into the newest folder, or into a new one."""
+        generation = generation or ([FIRST_GENERATION] + self._generations())[-1]
+        out = rows.withColumn("commit", F.lit(commit)).select(F.lit(generation).alias(GENERATION),
+                          *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path))
+         .partitionBy(GENERATION, "commit", *self.table_cols).parquet(self.path))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch (key, count [, table columns]) as its own commit.
@@ -159,19 +168,3 @@ class KeyedCountTable:
             raise ValueError(f"batch ids at or below the compaction up to {latest[1]} cannot be applied")
         self._write(rows, f"r{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
-
-def merge_into_delta(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
-                     mode: str = REPLACE) -> None:
-    """Upsert ``batch`` into a Delta table with ``MERGE INTO`` (needs Delta Lake).
-
-    NULL-safe key match; ``replace`` overwrites matched counts, ``add`` sums
-    them.  Pair ``add`` with per-batch counts only, never with running totals.
-    """
-    view = f"_upsert_{abs(hash(target_path))}"
-    batch.createOrReplaceTempView(view)
-    update = "t.`count` = s.`count`" if mode == REPLACE else "t.`count` = t.`count` + s.`count`"
-    spark.sql(f"""
-        MERGE INTO delta.`{target_path}` t USING {view} s
-        ON t.`{key}` <=> s.`{key}`
-        WHEN MATCHED THEN UPDATE SET {update}
-        WHEN NOT MATCHED THEN INSERT *""")

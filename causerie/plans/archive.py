@@ -15,12 +15,12 @@ from causerie import tables
 from causerie.session import scratch_dir
 from causerie.sources.archive import (FIELDS, archive_messages, archive_rejects, parse_archive_records,
                                       write_archive)
-from causerie.streaming.backfill import backfill_counts
+from causerie.streaming.backfill import BATCH_SIZE, backfill_counts
 from causerie.streaming.publish import assign_send_batches, encode_archive_messages, publish
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = tables.read_table(spark, data_dir, tables.ARCHIVE_ROWS, spread=True)
+    rows = tables.read_table(spark, data_dir, tables.ARCHIVE_ROWS)
     return rows.select("file_name", F.col("record_id").alias("record_no"), "raw_record")
 
 
@@ -45,25 +45,24 @@ def run_archive_rejects(spark: SparkSession, data_dir: str, out: str | None = No
 
 def run_archive_publish(spark: SparkSession, data_dir: str, destination: str | None = None,
                         batch_size: int = 100) -> DataFrame:
-    """Publish valid records as JSON messages in send batches; return what was published."""
-    dest = destination or scratch_dir(spark, "published-log")
-    messages = archive_messages(parsed_archive(spark, data_dir), keep=("file_name", "record_no"))
+    """Publish valid records as JSON messages in send batches; return the log.
+    Rejected records are reported in their own table, ``<destination>-rejects``."""
+    dest = destination or f"{scratch_dir(spark, 'published')}/log"
+    parsed = parsed_archive(spark, data_dir)
+    archive_rejects(parsed).write.mode("overwrite").parquet(f"{dest.rstrip('/')}-rejects")
+    messages = archive_messages(parsed, keep=("file_name", "record_no"))
     publish(encode_archive_messages(assign_send_batches(messages, batch_size)), dest)
     return (spark.read.parquet(dest)
             .select("file_name", "send_batch", F.col("value").cast("string").alias("value")))
 
 
 def run_archive_backfill_counts(spark: SparkSession, data_dir: str, out: str | None = None,
-                                batch_size: int = 100) -> DataFrame:
+                                batch_size: int = BATCH_SIZE) -> DataFrame:
     """Backfill the three count tables from the archive; rejected records are
     reported in their own table (``<out>/rejects``) and skipped."""
     root = out or scratch_dir(spark, "backfill")
-    parsed = parsed_archive(spark, data_dir).persist()
-    try:
-        archive_rejects(parsed).write.mode("overwrite").parquet(f"{root}/rejects")
-        messages = archive_messages(parsed, keep=("file_name", "record_no"))
-        stop = tables.read_table(spark, data_dir, tables.STOP_WORDS)
-        counts = backfill_counts(spark, messages, stop, f"{root}/counts", batch_size)
-    finally:
-        parsed.unpersist()
-    return counts
+    parsed = parsed_archive(spark, data_dir)
+    archive_rejects(parsed).write.mode("overwrite").parquet(f"{root}/rejects")
+    messages = archive_messages(parsed, keep=("file_name", "record_no"))
+    stop = tables.read_table(spark, data_dir, tables.STOP_WORDS)
+    return backfill_counts(spark, messages, stop, f"{root}/counts", batch_size)

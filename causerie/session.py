@@ -10,7 +10,6 @@ session uses another zone.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,7 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's tables and checkpoints.
+    """The path of a fresh folder for one run's tables and checkpoints; the first write makes it.
 
     It lives under the session's ``spark.checkpoint.dir`` so that every
     executor sees it.  A session with a local master that names no such
@@ -72,7 +71,4 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         root = tempfile.mkdtemp(prefix="causerie-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

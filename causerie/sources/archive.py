@@ -101,14 +101,6 @@ def archive_rejects(parsed: DataFrame) -> DataFrame:
 
 
 def write_archive(parsed: DataFrame, messages_path: str, rejects_path: str) -> None:
-    """Write valid messages and rejected (quarantined) records to their own tables.
-
-    The parsed records are persisted for the two writes, so the archive is
-    read and parsed once; a lost cached block is recomputed from lineage.
-    """
-    parsed = parsed.persist()
-    try:
-        archive_messages(parsed, keep=("file_name", "record_no")).write.mode("overwrite").parquet(messages_path)
-        archive_rejects(parsed).write.mode("overwrite").parquet(rejects_path)
-    finally:
-        parsed.unpersist()
+    """Write valid messages and rejected (quarantined) records to their own tables."""
+    archive_messages(parsed, keep=("file_name", "record_no")).write.mode("overwrite").parquet(messages_path)
+    archive_rejects(parsed).write.mode("overwrite").parquet(rejects_path)

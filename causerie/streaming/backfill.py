@@ -1,16 +1,12 @@
-"""Backfill the three count tables from the CSV archive in bounded batches.
+"""Backfill the three count tables from the CSV archive in bounded micro-batches.
 
-Valid archive records are cut into numbered batches of at most
-``batch_size`` records in file order (the last batch of a file may be
-partial), like the send batches of `publish`.  Each batch is counted on
-its own -- words (stop words removed), UTC months of the parsed date, users --
-and applied to an additive keyed table under its batch id.
-
-All batches are counted in one distributed job rather than one job per
-batch; the batch id is what makes the upsert exact and restartable: a run
-skips every batch id the table already holds, so resuming after a stop
-never counts a record twice, and the final tables do not depend on the batch
-size.
+Each micro-batch takes up to ``batch_size`` valid records of every archive
+file, in file order, counts their words (stop words removed), UTC months and
+users, and adds the counts to a keyed table.  The same commit records how
+many records of each file it has counted, so counts and progress cannot
+part.  A run starts after the records already counted: a stop, a new file, a
+file that has grown or another batch size never loses a record or counts one
+twice.  Files may only grow at their end.
 
 Archive values are strings: an empty user id is the group of the empty
 string (not NULL) and an empty message gives no tokens.
@@ -18,67 +14,63 @@ string (not NULL) and an empty message gives no tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from causerie.functions.dates import month_key, parse_event_time
 from causerie.functions.text import tokens
 from causerie.operators.keyed_table import ADD, KeyedCountTable
+from causerie.session import scratch_dir
 from causerie.streaming.publish import assign_send_batches
 
+BATCH_SIZE = 100_000
+# Rows under this metric count the records taken from each file.
+PROGRESS = "file"
 
-def number_batches(batched: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Add a global ``batch_id`` to records that carry their file's ``send_batch``:
-    files in name order, batches in record order.
-
-    The first batch id of each file is a running sum over the per-file batch
-    counts, a window over one row per file, joined back to the records.
-    ``batched`` is read twice, so callers should persist it.
-    """
-    per_file = batched.groupBy(file_col).agg((F.max("send_batch") + 1).alias("_batches"))
-    earlier = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = per_file.select(file_col, F.coalesce(F.sum("_batches").over(earlier), F.lit(0)).alias("_first"))
-    return (batched.join(firsts, file_col)
-            .withColumn("batch_id", (F.col("_first") + F.col("send_batch")).cast("bigint"))
-            .drop("_first"))
 
+def message_counts(messages: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``metric, group_key, count`` of words, months, users and files, in one pass.
 
-def batch_counts(numbered: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """Per-batch counts: ``metric, batch_id, group_key, count``, in one pass.
-
-    Every message emits its keys as ``(metric, group_key)`` pairs -- its user,
-    its month and each of its tokens -- in one array that is exploded once;
-    stop words are removed from the word pairs by a broadcast anti join and a
-    single aggregation counts all three metrics.
+    Every message emits its keys as ``(metric, group_key)`` pairs in one array
+    that is exploded once; stop words are removed from the word pairs by an
+    anti join and a single aggregation counts all metrics.
     """
+    def pair(metric, key):
+        return F.struct(F.lit(metric).alias("metric"), key.alias("group_key"))
+
     month = month_key(parse_event_time(F.col("date")))
-    pairs = F.concat(
-        F.array(F.struct(F.lit("user").alias("metric"), F.col("user_id").alias("group_key")),
-                F.struct(F.lit("month").alias("metric"), month.alias("group_key"))),
-        F.transform(tokens(F.col("message")),
-                    lambda w: F.struct(F.lit("word").alias("metric"), w.alias("group_key"))))
-    keyed = numbered.select("batch_id", F.explode(pairs).alias("p")).select("batch_id", "p.*")
+    pairs = F.concat(F.array(pair("user", F.col("user_id")), pair("month", month), pair(PROGRESS, F.col("file_name"))),
+                     F.transform(tokens(F.col("message")), lambda w: pair("word", w)))
+    keyed = messages.select(F.inline(pairs))
     stop = stop_words.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull())
-    kept = keyed.join(stop, (keyed["group_key"] == stop["_stop"]) & (keyed["metric"] == F.lit("word")),
-                      "left_anti")
-    return kept.groupBy("metric", "batch_id", "group_key").agg(F.count(F.lit(1)).alias("count"))
+    kept = keyed.join(stop, (keyed["group_key"] == stop["_stop"]) & (keyed["metric"] == F.lit("word")), "left_anti")
+    return kept.groupBy("metric", "group_key").agg(F.count(F.lit(1)).alias("count"))
 
 
 def backfill_table(spark: SparkSession, path: str) -> KeyedCountTable:
-    return KeyedCountTable(spark, path, key="group_key", mode=ADD, table_cols=("metric",))
+    return KeyedCountTable(spark, path, key=("metric", "group_key"), mode=ADD)
 
 
 def backfill_counts(spark: SparkSession, messages: DataFrame, stop_words: DataFrame, path: str,
-                    batch_size: int = 100) -> DataFrame:
-    """Apply every not-yet-applied batch of ``messages`` and return the tables.
+                    batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Count every record of ``messages`` not yet counted and return the tables.
 
     ``messages`` are valid archive records (``file_name, record_no`` and the
-    seven fields).  Returns ``metric, group_key, count``.
+    seven fields).  They are numbered and stored once, so that each
+    micro-batch reads only its own records.  Returns ``metric, group_key, count``.
     """
     table = backfill_table(spark, path)
-    batched = assign_send_batches(messages, batch_size).persist()
-    try:
-        table.apply_deliveries(batch_counts(number_batches(batched), stop_words), attempt_col=None)
-    finally:
-        batched.unpersist()
-    return table.snapshot().select("metric", "group_key", "count")
+    numbered = f"{scratch_dir(spark, 'backfill-input')}/messages"
+    assign_send_batches(messages, batch_size).write.parquet(numbered)
+    records = spark.read.parquet(numbered)
+    batch_id = (table.recent_rows().agg(F.max("batch_id")).first()[0] or 0) + 1
+    while True:
+        counted = (table.snapshot().where(F.col("metric") == PROGRESS)
+                   .select(F.col("group_key").alias("file_name"), F.col("count").alias("_counted")))
+        done = F.coalesce("_counted", F.lit(0))
+        batch = records.join(counted, "file_name", "left").where(
+            (F.col("position") >= done) & (F.col("position") < done + batch_size))
+        if batch.isEmpty():
+            return table.snapshot().where(F.col("metric") != PROGRESS).select("metric", "group_key", "count")
+        table.apply_batch(message_counts(batch, stop_words), batch_id)
+        batch_id += 1

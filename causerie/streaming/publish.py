@@ -12,6 +12,7 @@ task, while a large file still spreads over many tasks.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,12 @@ def publish(encoded: DataFrame, destination: str, fmt: str = "parquet",
 
     For Kafka, ``destination`` is the topic and ``options`` carry
     ``kafka.bootstrap.servers``.  The value is sent without a key, as bytes.
+    A folder keeps what it holds: records of a file are added from the first
+    position that the log does not have yet, so publishing a file again adds
+    nothing, and one that has grown adds its new records.
     """
+    if fmt != "kafka":
+        encoded = _unpublished(encoded, destination, fmt, options or {})
     ordered = (encoded.repartitionByRange("file_name", "send_batch")
                .sortWithinPartitions("file_name", "send_batch", "position"))
     if fmt == "kafka":
@@ -53,4 +59,15 @@ def publish(encoded: DataFrame, destination: str, fmt: str = "parquet",
          .write.format("kafka").option("topic", destination).options(**(options or {})).save())
         return
     (ordered.select("file_name", "send_batch", "position", F.col("value").cast("binary").alias("value"))
-     .write.mode("overwrite").format(fmt).options(**(options or {})).save(destination))
+     .write.mode("append").format(fmt).options(**(options or {})).save(destination))
+
+
+def _unpublished(encoded: DataFrame, destination: str, fmt: str, options: dict) -> DataFrame:
+    schema = "file_name STRING, send_batch BIGINT, position BIGINT, value BINARY"
+    try:
+        log = encoded.sparkSession.read.schema(schema).format(fmt).options(**options).load(destination)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return encoded
+    return encoded.join(log.select("file_name", "position"), ["file_name", "position"], "left_anti")

@@ -1,17 +1,17 @@
-"""Archive backfill: batch size does not change the counts, and a rerun counts nothing twice."""
+"""Archive backfill: exact counts over stops, new and grown files, and other batch sizes."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from causerie.sources.archive import archive_messages, parse_archive_records
-from causerie.streaming.backfill import backfill_counts, backfill_table, batch_counts, number_batches
+from causerie.streaming.backfill import backfill_counts, backfill_table, message_counts
 from causerie.streaming.publish import assign_send_batches
 from tests.test_archive import ARCHIVE
 
 
-def _messages(spark):
-    rows = [(f"export-00{f}-0000.csv", i, r) for f in range(3) for i, r in enumerate(ARCHIVE)]
+def _messages(spark, files=range(3), grown=0):
+    rows = [(f"export-00{f}-0000.csv", i, r) for f in files for i, r in enumerate(ARCHIVE + ARCHIVE[1:1 + grown])]
     records = spark.createDataFrame(rows, "file_name STRING, record_no BIGINT, raw_record STRING")
     return archive_messages(parse_archive_records(records), keep=("file_name", "record_no"))
 
@@ -30,15 +30,12 @@ def test_batch_size_does_not_change_counts(spark, tmp_folder):
     assert ("month", "2024-01", 12) in results[0]
 
 
-def test_rerun_and_partial_resume_count_once(spark, tmp_folder):
+def test_resume_counts_every_record_once(spark, tmp_folder):
+    """Stop after one batch of two records per file; a first file appears, all files grow, batches change size."""
     stop = spark.createDataFrame([], "word STRING")
-    full = _table(backfill_counts(spark, _messages(spark), stop, f"{tmp_folder}/full", 2))
     path = f"{tmp_folder}/resumed"
-    numbered = number_batches(assign_send_batches(_messages(spark), 2))
-    table = backfill_table(spark, path)
-    table.apply_deliveries(batch_counts(numbered.where(F.col("batch_id") < 3), stop), attempt_col=None)
-    resumed = _table(backfill_counts(spark, _messages(spark), stop, path, 2))
-    again = _table(backfill_counts(spark, _messages(spark), stop, path, 2))
-    assert full == resumed == again
-    ids = sorted(r.batch_id for r in numbered.select("batch_id").distinct().collect())
-    assert ids == list(range(len(ids))) and len(ids) == 6
+    first = assign_send_batches(_messages(spark, range(1, 3))).where(F.col("position") < 2)
+    backfill_table(spark, path).apply_batch(message_counts(first, stop), 1)
+    for messages, size in ((_messages(spark, range(1, 3)), 1), (_messages(spark), 3), (_messages(spark, grown=6), 2), (_messages(spark, grown=6), 100)):
+        resumed = _table(backfill_counts(spark, messages, stop, path, size))
+        assert resumed == _table(backfill_counts(spark, messages, stop, f"{tmp_folder}/full-{messages.count()}-{size}"))

@@ -101,3 +101,19 @@ def test_old_batches_after_compaction_are_refused(spark, tmp_folder):
     assert t.snapshot().first()["count"] == 3
     with pytest.raises(ValueError):
         t.apply_deliveries(spark.createDataFrame([(1, "a", 5)], schema), attempt_col=None)
+
+
+def test_snapshot_opens_only_the_newest_folder_and_raises_read_errors(spark, tmp_folder):
+    import pytest
+    t = KeyedCountTable(spark, f"{tmp_folder}/t", mode=ADD)
+    for batch_id in range(4):
+        t.apply_batch(_batch(spark, [("a", 1)]), batch_id)
+        t.compact(batch_id)
+    t.apply_batch(_batch(spark, [("a", 1)]), 4)
+    files = t.snapshot().inputFiles()
+    assert len(files) == 2 and all("generation=g00000000000000000003/" in f for f in files)
+    assert t.snapshot().first()["count"] == 5
+    with open(files[0].replace("file://", ""), "wb") as out:
+        out.write(b"made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        t.snapshot().collect()
