@@ -36,3 +36,12 @@ def test_merged_filters_count_like_a_plain_count(spark):
     merged = exact_dedup.merged_repeats(exact_dedup.partition_filters(table, capacity=16))
     plain = table.groupBy("fingerprint").agg(F.count("*").alias("copies")).where("copies > 1")
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_equals_sql(documents):
+    import duckdb
+    docs = documents((1, "a"), (2, "a"), (3, None), (4, ""), (5, "é"), (6, "e"))
+    con = duckdb.connect()
+    con.register("documents", docs.toPandas())
+    expected = con.sql(exact_dedup.EXACT_COPIES_SQL).fetchall()
+    assert sorted(map(tuple, exact_dedup.exact_copies(docs).collect())) == sorted(expected)
