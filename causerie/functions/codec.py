@@ -3,7 +3,7 @@
 On the wire a message is a JSON object with seven string keys.  Keys are
 case-sensitive; unknown keys are ignored; a JSON number (as ``UserID``
 sometimes is) is kept as the digits written.  Decoding is permissive: a NULL
-payload or one that is not a JSON object yields seven NULL fields.
+payload or one that is not one complete JSON object yields seven NULL fields.
 """
 
 from __future__ import annotations
@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 WIRE_KEYS = ["Date", "Channel", "ServerID", "ServerName", "UserID", "Message", "Attachments"]
 FIELD_NAMES = ["date", "channel", "server_id", "server_name", "user_id", "message", "attachments"]
 
-CORRUPT = "_corrupt_record"
-
-WIRE_SCHEMA = ", ".join(f"{k} STRING" for k in WIRE_KEYS)
-WIRE_SCHEMA_WITH_CORRUPT = WIRE_SCHEMA + f", {CORRUPT} STRING"
+# The log holds JSON as its standard defines it, without the parser's extensions.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -26,15 +24,20 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def decode_struct(text: Column, keep_corrupt: bool = False) -> Column:
-    """Parse payload text into a struct of the seven wire keys (all strings).
+def parse_payload(text: Column, keys: list[str] = WIRE_KEYS) -> Column:
+    """The payload as an array for :func:`one_object`, with the given wire keys as strings.
 
-    With ``keep_corrupt`` the struct also carries ``_corrupt_record``, which
-    holds the text of any payload that is not a JSON object.
+    Spark's parser stops after the first value of a text, so the payload is
+    parsed as the first element of an array whose second element is a mark:
+    anything that follows the object keeps the mark from its place.
     """
-    if keep_corrupt:
-        return F.from_json(text, WIRE_SCHEMA_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT})
-    return F.from_json(text, WIRE_SCHEMA)
+    schema = ", ".join(f"{k}: STRING" for k in [*keys, "_end"])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), f"array<struct<{schema}>>", STRICT)
+
+
+def one_object(parsed: Column) -> Column:
+    """The message struct, or NULL unless the payload is one complete JSON object."""
+    return F.when((F.size(parsed) == 2) & parsed[1]["_end"].isNotNull(), parsed[0])
 
 
 def has_known_key(text: Column) -> Column:

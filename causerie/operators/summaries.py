@@ -1,79 +1,14 @@
-"""Approximate counting over very large inputs: frequent items and distinct counts.
+"""Distinct counts over very large inputs by HyperLogLog sketches.
 
-Frequent items (heavy hitters) use mergeable Misra-Gries summaries.  Each
-input partition summarizes its own values with ``capacity`` counters before
-anything is shuffled, so the shuffle carries at most ``capacity`` rows per
-partition however many distinct values there are.  A summary underestimates
-each count by at most ``n / (capacity + 1)`` for ``n`` summarized values, and
-summing the partition summaries keeps that bound for the whole input (Agarwal
-et al., "Mergeable Summaries", PODS 2012).  Partition-local counting runs in
-pandas on Arrow batches (``mapInPandas``): Spark has no built-in aggregate
-that combines before the shuffle with bounded output.
-
-Distinct counts use Spark's built-in HyperLogLog sketches
-(``hll_sketch_agg``), which aggregate partially on the map side and are
-exact in practice for small groups.
+Spark's built-in sketches (``hll_sketch_agg``) aggregate partially on the map
+side and are exact in practice for small groups.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_CAPACITY = 4096
-
-
-def _summarizer(capacity: int):
-    """The per-partition summary function.
-
-    Self-contained (its helpers are nested) so that it is shipped to the
-    Python workers by value and needs only pandas there.
-    """
-    def combine(parts):
-        parts = [p for p in parts if p is not None and len(p)]
-        if not parts:
-            return pd.Series([], dtype="int64")
-        if len(parts) == 1:
-            return parts[0]
-        return pd.concat(parts).groupby(level=0, sort=False).sum()
-
-    def prune(counts):
-        # Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep positives.
-        if len(counts) <= capacity:
-            return counts
-        cut = counts.nlargest(capacity + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarize(batches):
-        summary = None
-        pending = []
-        pending_rows = 0
-        for pdf in batches:
-            counts = pdf["item"].value_counts(dropna=True)
-            pending.append(counts)
-            pending_rows += len(counts)
-            if pending_rows > 8 * capacity:
-                summary = prune(combine([summary, *pending]))
-                pending, pending_rows = [], 0
-        summary = prune(combine([summary, *pending]))
-        yield pd.DataFrame({"item": pd.Series(summary.index, dtype=object),
-                            "count": summary.to_numpy(dtype="int64")})
-    return summarize
-
-
-def frequent_items(values: Column | str, df: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """``item, count`` lower-bound estimates for the frequent non-NULL values.
-
-    Every value whose true count exceeds ``n / (capacity + 1)`` is present,
-    and each estimate is within ``n / (capacity + 1)`` below the true count.
-    """
-    col = F.col(values) if isinstance(values, str) else values
-    items = df.select(col.cast("string").alias("item")).where(F.col("item").isNotNull())
-    local = items.mapInPandas(_summarizer(capacity), "item STRING, count BIGINT")
-    return local.groupBy("item").agg(F.sum("count").cast("bigint").alias("count"))
-
 
 def approx_distinct(col: Column | str, lg_config_k: int = 14) -> Column:
     """HyperLogLog estimate of distinct non-NULL values (relative error ~1.04/sqrt(2^k))."""

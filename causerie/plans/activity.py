@@ -73,11 +73,11 @@ def monthly_attachments(messages: DataFrame) -> DataFrame:
 def server_monthly_counts(messages: DataFrame) -> DataFrame:
     """``server_id, month, server_name, count``; the name is that of the group's
     record with the greatest log offset (NULL when that record has none)."""
-    m = with_month(messages)
-    return (m.groupBy("server_id", "month")
-            .agg(F.max(F.struct("log_offset", "server_name")).alias("_last"),
-                 F.count(F.lit(1)).alias("count"))
-            .select("server_id", "month", F.col("_last.server_name").alias("server_name"), "count"))
+    names = with_month(messages).groupBy("server_id", "month", "server_name").agg(
+        F.max("log_offset").alias("_last"), F.count(F.lit(1)).alias("_count"))
+    return (names.groupBy("server_id", "month")
+            .agg(F.max(F.struct("_last", "server_name")).alias("_newest"), F.sum("_count").alias("count"))
+            .select("server_id", "month", F.col("_newest.server_name").alias("server_name"), "count"))
 
 
 def monthly_active_users(messages: DataFrame) -> DataFrame:
@@ -102,48 +102,48 @@ def user_activity_span(messages: DataFrame) -> DataFrame:
 
 
 def run_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_counts(decoded_log(spark, data_dir))
+    return monthly_counts(decoded_log(spark, data_dir, fields=("event_time",)))
 
 
 def run_monthly_counts_in_zone(spark: SparkSession, data_dir: str,
                                zone: str = "Europe/Paris") -> DataFrame:
-    return monthly_counts(decoded_log(spark, data_dir), zone)
+    return monthly_counts(decoded_log(spark, data_dir, fields=("event_time",)), zone)
 
 
 def run_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_counts(decoded_log(spark, data_dir))
+    return user_counts(decoded_log(spark, data_dir, fields=("user_id",)))
 
 
 def run_user_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_monthly_counts(decoded_log(spark, data_dir))
+    return user_monthly_counts(decoded_log(spark, data_dir, fields=("event_time", "user_id")))
 
 
 def run_user_server_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_server_counts(decoded_log(spark, data_dir))
+    return user_server_counts(decoded_log(spark, data_dir, fields=("user_id", "server_id")))
 
 
 def run_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return channel_counts(decoded_log(spark, data_dir))
+    return channel_counts(decoded_log(spark, data_dir, fields=("server_id", "channel")))
 
 
 def run_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_activity(decoded_log(spark, data_dir))
+    return hourly_activity(decoded_log(spark, data_dir, fields=("event_time",)))
 
 
 def run_monthly_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_attachments(decoded_log(spark, data_dir))
+    return monthly_attachments(decoded_log(spark, data_dir, fields=("event_time", "attachments")))
 
 
 def run_server_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return server_monthly_counts(decoded_log(spark, data_dir))
+    return server_monthly_counts(decoded_log(spark, data_dir, fields=("event_time", "server_id", "server_name")))
 
 
 def run_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_active_users(decoded_log(spark, data_dir))
+    return monthly_active_users(decoded_log(spark, data_dir, fields=("event_time", "user_id")))
 
 
 def run_user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_activity_span(decoded_log(spark, data_dir))
+    return user_activity_span(decoded_log(spark, data_dir, fields=("event_time", "user_id")))
 
 
 # -- Equivalent SQL (DuckDB), compared with the jobs above in the tests ------

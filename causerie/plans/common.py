@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from causerie import tables
 from causerie.functions.text import tokens
-from causerie.sources.log import decode_log
+from causerie.sources.log import MESSAGE_COLUMNS, decode_log
 from causerie.sources.stopwords import remove_stop_words
 
 
 def decoded_log(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ("log_offset",),
-                with_outcome: bool = False) -> DataFrame:
-    """Typed messages of the data folder's ``message_log``."""
-    log = tables.read_table(spark, data_dir, tables.MESSAGE_LOG, spread=True)
-    return decode_log(log, keep=keep, with_outcome=with_outcome)
+                with_outcome: bool = False, fields: tuple[str, ...] = tuple(MESSAGE_COLUMNS)) -> DataFrame:
+    """Typed messages of the data folder's ``message_log``, with the given fields."""
+    log = tables.read_table(spark, data_dir, tables.MESSAGE_LOG)
+    return decode_log(log, keep, with_outcome, fields)
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,11 @@ def late_records(messages: DataFrame, delay_seconds: int = WATERMARK_DELAY_SECON
     """
     dated = messages.where(F.col("event_time").isNotNull()).select(
         "log_offset", "log_partition", "event_time")
-    with_max = max_before(dated, "log_partition", "log_offset", "event_time", chunk_size=chunk_size)
+    return late_rows(max_before(dated, "log_partition", "log_offset", "event_time", chunk_size=chunk_size), delay_seconds)
+
+
+def late_rows(with_max: DataFrame, delay_seconds: int) -> DataFrame:
+    """Rows more than ``delay_seconds`` behind their ``max_before``, with how late they are."""
     gap = F.unix_micros(F.col("max_before")) - F.unix_micros(F.col("event_time"))
     return (with_max.where(gap > F.lit(delay_seconds * 1_000_000))
             .select("log_offset", "event_time", "max_before",
@@ -87,14 +91,13 @@ def corpus_summary(messages: DataFrame, stop: DataFrame,
                    delay_seconds: int = WATERMARK_DELAY_SECONDS) -> DataFrame:
     """One row: messages, counted tokens, vocabulary, users, months, late records.
 
-    Message, user and month figures come from one (user, month) aggregate,
-    whose exchange the three roll-ups share.
+    Message, user and month figures come from one pass, words and lateness
+    from one more each.
     """
     pairs = activity.user_monthly_counts(messages)
-    per_msg = one_row(
-        pairs.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("messages")),
-        activity.rollup_counts(pairs, "user_id").agg(F.count("user_id").alias("distinct_users")),
-        activity.rollup_counts(pairs, "month").agg(F.count("month").alias("distinct_months")))
+    per_msg = pairs.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("messages"),
+                        F.count_distinct("user_id").alias("distinct_users"),
+                        F.count_distinct("month").alias("distinct_months"))
     vocab = words.word_counts(kept_token_rows(messages, stop, [])).agg(
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("counted_tokens"),
         F.count(F.lit(1)).alias("distinct_words"))
@@ -123,22 +126,23 @@ def run_log_quarantine(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def run_log_duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return duplicate_values(tables.read_table(spark, data_dir, tables.MESSAGE_LOG, spread=True))
+    return duplicate_values(tables.read_table(spark, data_dir, tables.MESSAGE_LOG))
 
 
 def run_stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_records(decoded_log(spark, data_dir, keep=("log_offset", "log_partition")))
+    return late_records(decoded_log(spark, data_dir, keep=("log_offset", "log_partition"), fields=("event_time",)))
 
 
 def run_count_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     log = tables.read_table(spark, data_dir, tables.MESSAGE_LOG)
-    pairs = activity.user_monthly_counts(decoded_log(spark, data_dir))
+    pairs = activity.user_monthly_counts(decoded_log(spark, data_dir, fields=("event_time", "user_id")))
     return count_invariants(log, activity.rollup_counts(pairs, "month"),
                             activity.rollup_counts(pairs, "user_id"))
 
 
 def run_corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus_summary(decoded_log(spark, data_dir, keep=("log_offset", "log_partition")),
+    return corpus_summary(decoded_log(spark, data_dir, keep=("log_offset", "log_partition"),
+                                      fields=("event_time", "user_id", "message")),
                           stop_words(spark, data_dir))
 
 

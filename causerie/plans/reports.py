@@ -146,7 +146,7 @@ def dashboard_snapshot(word_counts: DataFrame, users: DataFrame, monthly: DataFr
 # -- runs over a data folder -------------------------------------------------
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.monthly_counts(decoded_log(spark, data_dir))
+    return activity.monthly_counts(decoded_log(spark, data_dir, fields=("event_time",)))
 
 
 def run_monthly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def run_members_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_user_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = activity.user_counts(decoded_log(spark, data_dir))
+    users = activity.user_counts(decoded_log(spark, data_dir, fields=("user_id",)))
     return user_display_names(users, members_latest(members(spark, data_dir)))
 
 
@@ -187,7 +187,7 @@ def run_top_users_per_year(spark: SparkSession, data_dir: str, k: int = 3) -> Da
 
 
 def run_unmatched_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unmatched_users(activity.user_counts(decoded_log(spark, data_dir)), members(spark, data_dir))
+    return unmatched_users(activity.user_counts(decoded_log(spark, data_dir, fields=("user_id",))), members(spark, data_dir))
 
 
 def run_inactive_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,11 +85,11 @@ def user_word_totals(messages: DataFrame, stop: DataFrame) -> DataFrame:
 # -- runs over a data folder -------------------------------------------------
 
 def run_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return token_rows(decoded_log(spark, data_dir), ["log_offset"])
+    return token_rows(decoded_log(spark, data_dir, fields=("message",)), ["log_offset"])
 
 
 def run_stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kept_token_rows(decoded_log(spark, data_dir), stop_words(spark, data_dir), ["log_offset"])
+    return kept_token_rows(decoded_log(spark, data_dir, fields=("message",)), stop_words(spark, data_dir), ["log_offset"])
 
 
 def run_stopwords_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +101,12 @@ def run_unmatchable_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stopword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    all_tokens = token_rows(decoded_log(spark, data_dir), [])
+    all_tokens = token_rows(decoded_log(spark, data_dir, fields=("message",)), [])
     return stopword_hits(all_tokens, stop_words(spark, data_dir))
 
 
 def kept_words(spark: SparkSession, data_dir: str, unicode: bool = False) -> DataFrame:
-    return kept_token_rows(decoded_log(spark, data_dir), stop_words(spark, data_dir), [], unicode)
+    return kept_token_rows(decoded_log(spark, data_dir, fields=("message",)), stop_words(spark, data_dir), [], unicode)
 
 
 def run_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,15 +144,15 @@ def run_top_words_per_user(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 
 def run_monthly_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_word_counts(decoded_log(spark, data_dir), stop_words(spark, data_dir))
+    return monthly_word_counts(decoded_log(spark, data_dir, fields=("event_time", "message")), stop_words(spark, data_dir))
 
 
 def run_word_first_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_first_month(decoded_log(spark, data_dir), stop_words(spark, data_dir))
+    return word_first_month(decoded_log(spark, data_dir, fields=("event_time", "message")), stop_words(spark, data_dir))
 
 
 def run_user_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_word_totals(decoded_log(spark, data_dir), stop_words(spark, data_dir))
+    return user_word_totals(decoded_log(spark, data_dir, fields=("user_id", "message")), stop_words(spark, data_dir))
 
 
 # -- Equivalent SQL (DuckDB), compared with the jobs above in the tests ------

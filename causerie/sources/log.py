@@ -33,30 +33,32 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_log(log: DataFrame, keep: tuple[str, ...] = ("log_offset",),
-               with_outcome: bool = False) -> DataFrame:
+               with_outcome: bool = False, fields: tuple[str, ...] = tuple(MESSAGE_COLUMNS)) -> DataFrame:
     """One typed message per log record; undecodable records give NULL fields.
 
-    Columns: ``keep`` + ``event_time, channel, server_id, server_name,
-    user_id, message, attachments`` (+ ``outcome`` and ``payload`` when
-    ``with_outcome``).  Catalyst prunes JSON fields that a query does not use,
-    so a count by user parses only ``UserID``.
+    Columns: ``keep`` + ``fields``, by default ``event_time, channel,
+    server_id, server_name, user_id, message, attachments`` (+ ``outcome`` and
+    ``payload`` when ``with_outcome``).  Each payload is parsed once, for the
+    fields asked for.
     """
     text = codec.payload_text(F.col("value"))
-    msg = codec.decode_struct(text, keep_corrupt=with_outcome)
-    fields = [msg.getField(k) for k in codec.WIRE_KEYS]
-    cols = [F.col(c) for c in keep]
-    cols.append(parse_event_time(fields[0]).alias("event_time"))
-    cols += [f.alias(n) for f, n in zip(fields[1:], codec.FIELD_NAMES[1:])]
+    wire = dict(zip(MESSAGE_COLUMNS, codec.WIRE_KEYS, strict=True))
+    used = [name for name in MESSAGE_COLUMNS if name in fields or (with_outcome and name == "event_time")]
+    parsed = (log.select(*keep, "value", codec.parse_payload(text, [wire[name] for name in used]).alias("_parsed"))
+              .select(*keep, "value", codec.one_object(F.col("_parsed")).alias("_message")))
+    values = {name: F.col("_message").getField(wire[name]) for name in used}
+    if "event_time" in values:
+        values["event_time"] = parse_event_time(values["event_time"])
+    cols = [F.col(c) for c in keep] + [values[name].alias(name) for name in fields]
     if with_outcome:
-        cols.append(_outcome(F.col("value"), text, msg, parse_event_time(fields[0])).alias("outcome"))
-        cols.append(text.alias("payload"))
-    return log.select(*cols)
+        cols += [_outcome(text, values["event_time"]).alias("outcome"), text.alias("payload")]
+    return parsed.select(*cols)
 
 
-def _outcome(value: Column, text: Column, msg: Column, event_time: Column) -> Column:
+def _outcome(text: Column, event_time: Column) -> Column:
     return (
-        F.when(value.isNull(), F.lit(NULL_PAYLOAD))
-        .when(msg.isNull() | msg.getField(codec.CORRUPT).isNotNull(), F.lit(BAD_JSON))
+        F.when(text.isNull(), F.lit(NULL_PAYLOAD))
+        .when(F.col("_message").isNull(), F.lit(BAD_JSON))
         .when(~F.coalesce(codec.has_known_key(text), F.lit(False)), F.lit(NO_KNOWN_KEY))
         .when(event_time.isNull(), F.lit(BAD_DATE))
         .otherwise(F.lit(OK))
@@ -74,7 +76,7 @@ def write_messages(log: DataFrame, path: str) -> None:
     from causerie.functions.dates import month_key
     decoded = decode_log(log, keep=("log_offset", "log_partition"))
     (decoded.withColumn("month", month_key(F.col("event_time")))
-     .repartition("month").write.mode("overwrite").partitionBy("month").parquet(path))
+     .hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path))
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:

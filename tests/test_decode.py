@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from causerie.functions.dates import month_key, parse_event_time
-from causerie.sources.log import decode_log
+from causerie.sources.log import MESSAGE_COLUMNS, decode_log
 
 UTC = datetime.timezone.utc
 
@@ -66,6 +66,23 @@ def test_payload_cases(spark):
     assert rows[4]["payload"] is None and rows[3]["payload"] == "{bad"
 
 
+def test_only_one_complete_object_is_a_message(spark):
+    # Made-up payloads that lenient parsers read as an object.
+    rows = _decode(spark, [
+        "{'UserID':'1'}", '{"UserID":"2"} trailing', '{"UserID":"3"}{"UserID":"4"}', '{"UserID":NaN}',
+        '{"UserID":"5"},{"UserID":"6"}', '{"UserID":"7"},{}]', '{"UserID":"8"},{}] [{}', '[{"UserID":"9"}]', "null", "", '"x"'])
+    assert {r["outcome"] for r in rows} == {"bad_json"}
+    assert all(r[name] is None for r in rows for name in MESSAGE_COLUMNS)
+
+
+def test_named_fields_are_parsed_once(spark):
+    log = spark.createDataFrame([(0, b'{"UserID":"1","Message":"m"}')], "log_offset BIGINT, value BINARY")
+    messages = decode_log(log, fields=("message", "user_id"))
+    assert [tuple(r) for r in messages.collect()] == [(0, "m", "1")]
+    plan = messages._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json") == 1 and "ServerID" not in plan
+
+
 def test_hour_and_weekday_in_utc(spark):
     from causerie.functions.dates import utc_hour, utc_weekday
     df = spark.createDataFrame([("2024-01-07 23:30:00",), ("2024-01-08T00:30:00+02:00",), ("1969-12-31 23:00:00",)],
