@@ -23,6 +23,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 
 from causerie.session import build_session
@@ -30,8 +31,9 @@ from causerie.session import build_session
 
 def _stop_words(spark: SparkSession, path: str | None):
     from causerie.sources.stopwords import read_stop_words_text
-    if path is None:
-        return spark.createDataFrame([], "word STRING")
+    if path is None:  # Spark's own French list
+        words = StopWordsRemover.loadDefaultStopWords("french")
+        return spark.createDataFrame([(w,) for w in words], "word STRING")
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     return read_stop_words_text(spark, path)
@@ -42,20 +44,21 @@ def _members(spark: SparkSession, path: str):
     return spark.read.parquet(path) if path.endswith(".parquet") else read_members_csv(spark, path)
 
 
+def _parsed_archive(spark: SparkSession, args, beside: str):
+    """The parsed archive; its rejected records go to ``--rejects``, or next to the job's output."""
+    from causerie.sources.archive import archive_rejects, parse_archive_records, read_archive_records
+    parsed = parse_archive_records(read_archive_records(spark, args.archive))
+    archive_rejects(parsed).write.mode("overwrite").parquet(args.rejects or f"{beside.rstrip('/')}-rejects")
+    return parsed
+
+
 def cmd_publish(spark: SparkSession, args) -> None:
-    from causerie.sources.archive import (archive_messages, archive_rejects, parse_archive_records,
-                                          read_archive_records)
+    from causerie.sources.archive import archive_messages
     from causerie.streaming.publish import assign_send_batches, encode_archive_messages, publish
-    parsed = parse_archive_records(read_archive_records(spark, args.archive)).persist()
-    try:
-        if args.rejects:
-            archive_rejects(parsed).write.mode("overwrite").parquet(args.rejects)
-        messages = archive_messages(parsed, keep=("file_name", "record_no"))
-        options = {"kafka.bootstrap.servers": args.bootstrap_servers} if args.format == "kafka" else {}
-        publish(encode_archive_messages(assign_send_batches(messages, args.batch_size)),
-                args.destination, fmt=args.format, options=options)
-    finally:
-        parsed.unpersist()
+    messages = archive_messages(_parsed_archive(spark, args, args.destination), keep=("file_name", "record_no"))
+    options = {"kafka.bootstrap.servers": args.bootstrap_servers} if args.format == "kafka" else {}
+    publish(encode_archive_messages(assign_send_batches(messages, args.batch_size)),
+            args.destination, fmt=args.format, options=options)
 
 
 def cmd_consume(spark: SparkSession, args) -> None:
@@ -73,36 +76,27 @@ def cmd_consume(spark: SparkSession, args) -> None:
 
 
 def cmd_backfill(spark: SparkSession, args) -> None:
-    from causerie.sources.archive import (archive_messages, archive_rejects, parse_archive_records,
-                                          read_archive_records)
+    from causerie.sources.archive import archive_messages
     from causerie.streaming.backfill import backfill_counts
-    parsed = parse_archive_records(read_archive_records(spark, args.archive)).persist()
-    try:
-        if args.rejects:
-            archive_rejects(parsed).write.mode("overwrite").parquet(args.rejects)
-        messages = archive_messages(parsed, keep=("file_name", "record_no"))
-        backfill_counts(spark, messages, _stop_words(spark, args.stop_words), args.tables,
-                        args.batch_size).write.format("noop").mode("overwrite").save()
-    finally:
-        parsed.unpersist()
+    messages = archive_messages(_parsed_archive(spark, args, args.tables), keep=("file_name", "record_no"))
+    backfill_counts(spark, messages, _stop_words(spark, args.stop_words), args.tables, args.batch_size)
 
 
 def cmd_decode(spark: SparkSession, args) -> None:
-    from causerie.operators.partitioning import ensure_parallelism
     from causerie.sources.log import read_log, write_messages
-    write_messages(ensure_parallelism(read_log(spark, args.log)), args.out)
+    write_messages(read_log(spark, args.log), args.out)
 
 
 def cmd_report(spark: SparkSession, args) -> None:
     import time
 
     from causerie.streaming.counters import CounterLayout
-    from causerie.streaming.live_report import snapshot_from_tables
+    from causerie.streaming.live_report import fetch_report, snapshot_from_tables
     layout = CounterLayout(args.tables, args.tables)
     members = _members(spark, args.members)
     while True:
         snapshot = snapshot_from_tables(spark, layout, members, args.year, args.k_words, args.k_users)
-        snapshot.show(50, truncate=False)
+        print(fetch_report(snapshot).to_string(index=False))
         if not args.every:
             return
         time.sleep(args.every)
@@ -115,7 +109,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("publish", help="publish a CSV archive to the log")
     p.add_argument("--archive", required=True)
     p.add_argument("--destination", required=True, help="folder, or topic with --format kafka")
-    p.add_argument("--rejects", help="folder for the quarantine table of rejected records")
+    p.add_argument("--rejects", help="folder for rejected records (default: next to the output)")
     p.add_argument("--format", default="parquet")
     p.add_argument("--bootstrap-servers")
     p.add_argument("--batch-size", type=int, default=100)
@@ -136,8 +130,9 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--archive", required=True)
     b.add_argument("--tables", required=True)
     b.add_argument("--stop-words")
-    b.add_argument("--rejects", help="folder for the quarantine table of rejected records")
-    b.add_argument("--batch-size", type=int, default=100)
+    b.add_argument("--rejects", help="folder for rejected records (default: next to the output)")
+    b.add_argument("--batch-size", type=int, default=100_000,
+                   help="records of each file per commit")
 
     d = sub.add_parser("decode", help="decode a table of log records into typed messages by month")
     d.add_argument("--log", required=True)

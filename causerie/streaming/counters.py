@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from causerie.functions.dates import month_key
 from causerie.functions.text import tokens
 from causerie.operators.keyed_table import ADD, REPLACE, KeyedCountTable
+from causerie.session import scratch_dir
 from causerie.sources.log import decode_log
 from causerie.sources.stopwords import remove_stop_words
 
@@ -57,13 +58,13 @@ class CounterLayout:
         return KeyedCountTable(spark, self.table_path(metric), key="group_key", mode=MODES[metric])
 
 
-def _decoded(log_stream: DataFrame) -> DataFrame:
-    return decode_log(log_stream, keep=()).withWatermark("event_time", WATERMARK_DELAY)
+def _decoded(log_stream: DataFrame, *fields: str) -> DataFrame:
+    return decode_log(log_stream, keep=(), fields=("event_time", *fields)).withWatermark("event_time", WATERMARK_DELAY)
 
 
 def word_totals(log_stream: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Streaming running totals per kept word (``group_key, count``)."""
-    t = _decoded(log_stream).select(F.explode(tokens(F.col("message"))).alias("word"))
+    t = _decoded(log_stream, "message").select(F.explode(tokens(F.col("message"))).alias("word"))
     kept = remove_stop_words(t, stop_words)
     return kept.groupBy(F.col("word").alias("group_key")).agg(F.count(F.lit(1)).alias("count"))
 
@@ -76,7 +77,7 @@ def month_totals(log_stream: DataFrame) -> DataFrame:
 
 def user_rows(log_stream: DataFrame) -> DataFrame:
     """One row per record with its ``group_key`` = user id (no aggregation)."""
-    return _decoded(log_stream).select(F.col("user_id").alias("group_key"))
+    return _decoded(log_stream, "user_id").select(F.col("user_id").alias("group_key"))
 
 
 COMPACT_EVERY = 50
@@ -172,16 +173,15 @@ def store_batch_counts(spark: SparkSession, messages: DataFrame, stop_words: Dat
     from causerie.plans.words import word_counts
     words = word_counts(kept_token_rows(messages, stop_words, [])).withColumnRenamed("word", "group_key")
     layout.table(spark, "word").apply_batch(words, batch_id)
-    # Months and users both roll up one small (user, month) aggregate,
-    # persisted so that the log is decoded once for the two tables.
-    pairs = user_monthly_counts(messages).persist()
-    try:
-        layout.table(spark, "month").apply_batch(
-            rollup_counts(pairs, "month").withColumnRenamed("month", "group_key"), batch_id)
-        layout.table(spark, "user").apply_batch(
-            rollup_counts(pairs, "user_id").withColumnRenamed("user_id", "group_key"), batch_id)
-    finally:
-        pairs.unpersist()
+    # Months and users both roll up one small (user, month) aggregate, stored
+    # so that the log is decoded once for the two tables.
+    path = f"{scratch_dir(spark, 'user-months')}/counts"
+    user_monthly_counts(messages).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    layout.table(spark, "month").apply_batch(
+        rollup_counts(pairs, "month").withColumnRenamed("month", "group_key"), batch_id)
+    layout.table(spark, "user").apply_batch(
+        rollup_counts(pairs, "user_id").withColumnRenamed("user_id", "group_key"), batch_id)
 
 
 def stored_counts(spark: SparkSession, layout: CounterLayout, metric: str) -> DataFrame:

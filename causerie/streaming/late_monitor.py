@@ -1,77 +1,49 @@
 """Streaming detection of late records.
 
 A record is late when its event time is more than the watermark delay behind
-the greatest event time of earlier records of the same log partition.  The
-monitor keeps that greatest event time as state per log partition
-(``applyInPandasWithState``): each micro-batch's records of a partition are
-taken in offset order, compared with the running maximum (state included),
-and the late ones are emitted; the state then moves to the new maximum.
-
-The state is one number per log partition, and a micro-batch is bounded by
-the source's per-trigger limit, so nothing grows with the log.  Records must
-arrive in offset order within a partition, as a topic delivers them.  Late
-records are written with the file sink in append mode, which commits each
-micro-batch exactly once.
+the greatest event time of earlier records of the same log partition.  Each
+micro-batch compares its records with the running maximum inside the batch,
+computed in chunks of offsets, and with the greatest event time that earlier
+batches saw in the log partition, of which one row per partition is stored.
+
+Both outputs are keyed by batch id, so a micro-batch that runs again after a
+restart replaces what it wrote.  Records must arrive in offset order from one
+micro-batch to the next, as a topic delivers them.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from causerie.operators.ordered import max_before
+from causerie.plans.quality import WATERMARK_DELAY_SECONDS, late_rows
 from causerie.sources.log import decode_log
 
-OUTPUT_SCHEMA = ("log_offset BIGINT, log_partition INT, event_micros BIGINT, "
-                 "max_before_micros BIGINT")
-STATE_SCHEMA = "max_micros BIGINT"
-
-
-def _detector(delay_micros: int):
-    def detect(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("log_offset", kind="stable")
-        ev = pdf["event_micros"].to_numpy(dtype="int64")
-        prior = state.get[0] if state.exists else None
-        running = np.maximum.accumulate(ev)
-        before = np.empty_like(running)
-        before[1:] = running[:-1]
-        if prior is None:
-            before[0] = np.iinfo("int64").min
-        else:
-            before[0] = prior
-            before = np.maximum(before, prior)
-        late = (before != np.iinfo("int64").min) & (before - ev > delay_micros)
-        newest = int(running[-1]) if prior is None else max(int(running[-1]), int(prior))
-        state.update((newest,))
-        out = pdf.loc[late, ["log_offset", "log_partition"]].copy()
-        out["event_micros"] = ev[late]
-        out["max_before_micros"] = before[late]
-        yield out
-    return detect
 
-
-def late_records_stream(log_stream: DataFrame, delay_seconds: int = 600) -> DataFrame:
-    """Streaming late records: ``log_offset, event_time, max_before, lateness_seconds``."""
-    dated = (decode_log(log_stream, keep=("log_offset", "log_partition"))
-             .where(F.col("event_time").isNotNull())
-             .select("log_offset", "log_partition", F.unix_micros("event_time").alias("event_micros")))
-    late = dated.groupBy("log_partition").applyInPandasWithState(
-        _detector(delay_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    gap = F.col("max_before_micros") - F.col("event_micros")
-    return late.select("log_offset", F.timestamp_micros("event_micros").alias("event_time"),
-                       F.timestamp_micros("max_before_micros").alias("max_before"),
-                       F.floor(gap / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"))
+def _sink(out_path: str, maxima_path: str, delay_seconds: int):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        dated = (decode_log(batch, keep=("log_offset", "log_partition"), fields=("event_time",))
+                 .where(F.col("event_time").isNotNull()))
+        newest = dated.groupBy("log_partition").agg(F.max("event_time").alias("newest"))
+        rows = max_before(dated, "log_partition", "log_offset", "event_time")
+        if batch_id > 0:
+            earlier = spark.read.parquet(f"{maxima_path}/{batch_id - 1}")
+            rows = (rows.join(earlier, "log_partition", "left")
+                    .withColumn("max_before", F.greatest("max_before", "newest")).drop("newest"))
+            newest = newest.unionByName(earlier).groupBy("log_partition").agg(F.max("newest").alias("newest"))
+        late_rows(rows, delay_seconds).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        newest.write.mode("overwrite").parquet(f"{maxima_path}/{batch_id}")
+    return sink
 
 
 def start_late_monitor(log_stream: DataFrame, out_path: str, checkpoint: str,
-                       delay_seconds: int = 600, available_now: bool = True) -> StreamingQuery:
-    """Write late records to ``out_path`` (Parquet, append, exactly once)."""
-    writer = (late_records_stream(log_stream, delay_seconds).writeStream.format("parquet")
-              .outputMode("append").option("path", out_path).option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+                       delay_seconds: int = WATERMARK_DELAY_SECONDS) -> StreamingQuery:
+    """Write the late records of everything available now to ``out_path`` (Parquet, a folder per batch).
+
+    Columns: ``log_offset, event_time, max_before, lateness_seconds``.
+    """
+    return (log_stream.writeStream.foreachBatch(_sink(out_path, f"{checkpoint.rstrip('/')}-maxima", delay_seconds))
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -19,6 +19,8 @@ from causerie.plans.reports import dashboard_snapshot
 from causerie.sources.members import members_latest
 from causerie.streaming.counters import CounterLayout, stored_counts
 
+MISSED_IN_A_ROW = 5
+
 
 def snapshot_from_tables(spark: SparkSession, layout: CounterLayout, members: DataFrame,
                          year: str | None = None, k_words: int = 10, k_users: int = 3) -> DataFrame:
@@ -38,18 +40,19 @@ def refresh_report(spark: SparkSession, layout: CounterLayout, members: DataFram
     Refreshes are numbered from ``first_refresh``; returns the number after
     the last one written.  At least one refresh is made.
     """
-    n = first_refresh
+    n, missed = first_refresh, 0
     while True:
         started = time.monotonic()
         try:
             snap = snapshot_from_tables(spark, layout, members, year)
             (snap.select(F.lit(n).alias("refresh"), F.current_timestamp().alias("refreshed_at"), "*")
              .coalesce(1).write.mode("append").parquet(out_path))
-            n += 1
+            n, missed = n + 1, 0
         except Exception as err:
             # A counter replaced a commit while this refresh was reading it;
-            # the next refresh reads the new files.
-            if not _raced_with_a_commit(err):
+            # the next refresh reads the new files.  A file that stays away is lost.
+            missed += 1
+            if missed == MISSED_IN_A_ROW or not _raced_with_a_commit(err):
                 raise
         if max_refreshes is not None and n - first_refresh >= max_refreshes:
             return n
@@ -80,12 +83,6 @@ def register_report_views(spark: SparkSession, layout: CounterLayout, members: D
     return list(views)
 
 
-def fetch_report(report: DataFrame, max_rows: int = 10_000):
-    """Hand a finished, bounded report to a client as pandas.
-
-    Refuses reports larger than ``max_rows``: only final reports (top-k
-    lists, a year's series) are meant to leave the cluster.
-    """
-    if report.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"report has more than {max_rows} rows; write it to a table instead")
+def fetch_report(report: DataFrame):
+    """Hand a finished report to a client as pandas: top-k lists or a year's series, whose size k or the year bounds."""
     return report.toPandas()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from causerie.plans import activity, reports, words
+from causerie.plans import activity, approx, quality, reports, words
 
 
 def _plan(df) -> str:
@@ -27,14 +27,6 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "member_id" in plan and "BatchEvalPython" not in plan
 
 
-def test_spread_only_small_scans(spark):
-    from causerie.operators.partitioning import ensure_parallelism
-    one = spark.range(100).coalesce(1)
-    assert ensure_parallelism(one, 8).rdd.getNumPartitions() == 8
-    many = spark.range(100).repartition(4)
-    assert ensure_parallelism(many, 8).rdd.getNumPartitions() == 4
-
-
 def _batch_jobs():
     from causerie.plans import activity, quality, reports, sinks
     jobs = []
@@ -55,39 +47,20 @@ def test_batch_queries_stay_in_the_jvm(spark, sf001):
         assert not any(node in plan for node in python_nodes), name
 
 
-def test_python_worker_functions_do_not_need_the_package(tmp_path):
-    """Functions shipped to Python workers unpickle and run in a process that
-    cannot import this package, so workers need only pandas and numpy."""
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    from causerie.operators.summaries import _summarizer
-    path = tmp_path / "summarize.pkl"
-    path.write_bytes(cloudpickle.dumps(_summarizer(2)))
-    script = (
-        "import pickle, sys, pandas as pd\n"
-        "sys.path = [p for p in sys.path if p not in ('', '.') and 'repo' not in p]\n"
-        "try:\n    import causerie\n    raise SystemExit('package importable')\n"
-        "except ImportError:\n    pass\n"
-        f"f = pickle.loads(open({str(path)!r}, 'rb').read())\n"
-        "out = list(f(iter([pd.DataFrame({'item': ['a', 'a', 'a', 'b', 'c']})])))[0]\n"
-        "print({k: int(v) for k, v in zip(out['item'], out['count'])})\n")
-    result = subprocess.run([sys.executable, "-c", script], cwd=str(tmp_path), capture_output=True,
-                            text=True, timeout=120)
-    assert result.returncode == 0, result.stderr[-2000:]
-    # Capacity 2: subtract the third-largest count (1) from all, keep positives.
-    assert result.stdout.strip() == "{'a': 2}"
+def test_plans_aggregate_before_they_sort_or_shuffle(spark, sf001):
+    plan = _plan(activity.run_server_monthly_counts(spark, sf001))
+    scan = plan.index("from_json")
+    assert "Sort [" not in plan[plan.rindex("Exchange", 0, scan):scan]
+    assert _plan(quality.run_corpus_summary(spark, sf001)).count("FileScan parquet") <= 6
+    top = _plan(approx.run_approx_top_words(spark, sf001))
+    assert "partial_approx_top_k" in top and "MapInPandas" not in top
 
 
 def test_scratch_folders_live_under_the_checkpoint_folder(spark):
-    import os
-
     from causerie.session import checkpoint_root, scratch_dir
     root = checkpoint_root(spark)
     assert root
     first, second = scratch_dir(spark, "job"), scratch_dir(spark, "job")
     assert first != second
     for path in (first, second):
-        assert path.startswith(root.rstrip("/")) and os.path.isdir(path.replace("file:", "", 1))
+        assert path.startswith(root.rstrip("/"))

@@ -125,8 +125,6 @@ def test_report_views_and_fetch(spark, tmp_folder):
     top = spark.sql("SELECT word, count FROM word_counts ORDER BY count DESC LIMIT 10")
     assert fetch_report(top)["word"].tolist() == ["spark", "kafka"]
     assert spark.sql("SELECT count(*) FROM members").first()[0] == 3
-    with pytest.raises(ValueError):
-        fetch_report(spark.range(20), max_rows=10)
 
 
 def test_any_split_and_order_gives_the_batch_counts(spark, tmp_folder):
@@ -195,7 +193,7 @@ def test_late_monitor_stream_equals_batch(spark, tmp_folder):
                            f"{tmp_folder}/cp")
     q.awaitTermination(300)
     assert q.exception() is None
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_folder}/late").collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_folder}/late").drop("batch").collect())
     log = spark.createDataFrame(rows, "log_offset BIGINT, log_partition INT, topic STRING, "
                                       "log_time TIMESTAMP, value BINARY")
     expected = sorted(tuple(r) for r in late_records(
