@@ -102,7 +102,7 @@ def fit_severity(docs: DataFrame, grades: DataFrame, max_rows: int = MAX_ROWS, m
     """
     sample = (grades.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna().distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rows))
-    texts = docs.select("doc_id", "text").join(sample, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")  # at most max_rows small rows
     totals = texts.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
     lift = (F.col("toxic") / (totals[0] or 1)) / ((F.col("clean") + 0.5) / (totals[1] + 1))
     chosen = (_word_counts(texts).where((F.col("toxic") >= MIN_TEXTS) & (lift >= MIN_LIFT))
@@ -113,10 +113,11 @@ def fit_severity(docs: DataFrame, grades: DataFrame, max_rows: int = MAX_ROWS, m
 
     def held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(index[w] for w in words_of(text) & index.keys()) for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)], ["held", "grade"])
+            found = [sorted(index[w] for w in words_of(text) & index.keys()) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32())), batch.column(2)],
+                                             ["doc_id", "held", "grade"])
 
-    graded = texts.select("text", "grade").mapInArrow(held, "held array<int>, grade int").orderBy("grade", "held").toPandas()
+    graded = texts.mapInArrow(held, "doc_id long, held array<int>, grade int").orderBy("doc_id", "grade").toPandas()
     level, sizes = graded["grade"].to_numpy(np.int64), graded["held"].map(len).to_numpy()
     if level.max() == 1:
         level = level + (level > 0) * (sizes > np.median(sizes[level > 0]))
