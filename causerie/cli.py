@@ -23,17 +23,15 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 
 from causerie.session import build_session
 
 
 def _stop_words(spark: SparkSession, path: str | None):
-    from causerie.sources.stopwords import read_stop_words_text
-    if path is None:  # Spark's own French list
-        words = StopWordsRemover.loadDefaultStopWords("french")
-        return spark.createDataFrame([(w,) for w in words], "word STRING")
+    from causerie.sources.stopwords import french_stop_words, read_stop_words_text
+    if path is None:
+        return french_stop_words(spark)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     return read_stop_words_text(spark, path)

@@ -17,6 +17,9 @@ from causerie.functions.dates import parse_event_time
 MESSAGE_COLUMNS = ["event_time", "channel", "server_id", "server_name", "user_id",
                    "message", "attachments"]
 
+# The wire key that each column comes from; ``date`` is the event time as written.
+WIRE_KEY = dict(zip(MESSAGE_COLUMNS, codec.WIRE_KEYS, strict=True)) | {"date": "Date"}
+
 # Decode outcomes, in order of precedence.
 NULL_PAYLOAD = "null_payload"
 BAD_JSON = "bad_json"
@@ -38,15 +41,15 @@ def decode_log(log: DataFrame, keep: tuple[str, ...] = ("log_offset",),
 
     Columns: ``keep`` + ``fields``, by default ``event_time, channel,
     server_id, server_name, user_id, message, attachments`` (+ ``outcome`` and
-    ``payload`` when ``with_outcome``).  Each payload is parsed once, for the
-    fields asked for.
+    ``payload`` when ``with_outcome``).  ``date``, the date as written, comes
+    only when asked for.  Each payload is parsed once, for the fields asked for.
     """
     text = codec.payload_text(F.col("value"))
-    wire = dict(zip(MESSAGE_COLUMNS, codec.WIRE_KEYS, strict=True))
-    used = [name for name in MESSAGE_COLUMNS if name in fields or (with_outcome and name == "event_time")]
-    parsed = (log.select(*keep, "value", codec.parse_payload(text, [wire[name] for name in used]).alias("_parsed"))
+    used = [name for name in WIRE_KEY if name in fields or (with_outcome and name == "event_time")]
+    keys = list(dict.fromkeys(WIRE_KEY[name] for name in used))
+    parsed = (log.select(*keep, "value", codec.parse_payload(text, keys).alias("_parsed"))
               .select(*keep, "value", codec.one_object(F.col("_parsed")).alias("_message")))
-    values = {name: F.col("_message").getField(wire[name]) for name in used}
+    values = {name: F.col("_message").getField(WIRE_KEY[name]) for name in used}
     if "event_time" in values:
         values["event_time"] = parse_event_time(values["event_time"])
     cols = [F.col(c) for c in keep] + [values[name].alias(name) for name in fields]

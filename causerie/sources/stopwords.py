@@ -7,6 +7,7 @@ entries are ignored.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,12 @@ def read_stop_words_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("word"))
 
 
+def french_stop_words(spark: SparkSession) -> DataFrame:
+    """Spark's own French list, used when no list is given."""
+    words = StopWordsRemover.loadDefaultStopWords("french")
+    return spark.createDataFrame([(w,) for w in words], "word STRING")
+
+
 def stop_word_set(stop_words: DataFrame, column: str = "word") -> DataFrame:
     """Distinct non-NULL entries, exactly as written (``word``)."""
     return (stop_words.select(F.col(column).alias("word"))
