@@ -1,11 +1,13 @@
 """Repeated runs of lines, found by winnowing and deleted where they come later.
 
-Of every ``run`` consecutive lines the one with the smallest hash is selected.  Two places that
-share ``run`` lines select the same line there, so a selected line that the corpus holds once
-rules out every repeat around it.  Where selected lines do recur, their positions are joined and
-the match is extended both ways: each window of ``run`` lines around such a line is compared with
-the windows of all other places, and every window but the earliest is deleted.  Overlapping
-windows add up to the whole repeated passage.
+Long lines are cut at sentence ends, so that a passage pasted into running text is found as well;
+"line" means such a piece below.  A window starts at every line and takes 1, 2, 4, 8 or 16 lines,
+the fewest that hold ``min_chars`` characters.  Of its lines the one with the smallest hash is
+selected.  Two places that share a window select the same line there, so a selected line that
+the corpus holds once rules out every repeat around it.  Where selected lines do recur, their
+positions are joined and the match is extended both ways: each window around such a line is
+compared with the windows of all other places, and every window but the earliest is deleted.
+Overlapping windows add up to the whole repeated passage.
 
 Windows are compared through their earliest place, never place by place, so a passage that
 thousands of documents share costs one row for each of them.  All steps are DataFrame functions.
@@ -18,62 +20,75 @@ from pyspark.sql import functions as F
 
 from causerie.tables import read_table
 
-RUN = 3
+MIN_CHARS = 100
+WINDOW_LINES = (1, 2, 4, 8, 16)
+# Both cut at the same places; the second leaves each line its line break or space.
+BREAK, AFTER_BREAK = r"\n|(?<=[.!?]) ", r"(?<=\n)|(?<=[.!?] )"
 
 
-def _windows(docs: DataFrame, run: int) -> DataFrame:
-    """``(doc_id, start, selected, place, key, check)`` of every window of ``run`` lines.
+def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``(doc_id, start, size, selected, place, key, check)`` of every window.
 
-    ``selected`` is the smallest line hash of the window and ``place`` says where it is; ``key``
-    and ``check`` together identify the window's lines.
+    ``selected`` is the smallest line hash of the window's ``size`` lines and ``place`` says where it
+    is; ``key`` and ``check`` together identify the window's text.
     """
-    lines = docs.select("doc_id", F.split("text", "\n").alias("lines")).where(F.size("lines") >= run)
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda line, i: F.struct(F.xxhash64(line).alias("hash"), (-i).alias("back"))))
+    lines = docs.where(F.length("text") >= min_chars).select("doc_id", F.split("text", BREAK).alias("lines"))
+    hashed = lines.select("doc_id", F.transform("lines", lambda line, i: F.struct(
+        F.xxhash64(line).alias("hash"), (-i).alias("back"), F.xxhash64(F.lit(1), line).alias("check"), F.length(line).alias("chars"))).alias("lines"))
 
-    def window(start: Column) -> Column:
-        least = F.array_min(F.slice("hashes", start + 1, run))
-        text = F.slice("lines", start + 1, run)
-        return F.struct(start.alias("start"), least["hash"].alias("selected"), (-least["back"]).alias("at"),
-                        F.xxhash64(text).alias("key"), F.xxhash64(F.lit(run), text).alias("check"))
+    def held(start: Column, size: int) -> Column:
+        return F.aggregate(F.slice("lines", start + 1, size), F.lit(0), lambda chars, line: chars + line["chars"]) >= min_chars
 
-    found = hashed.select("doc_id", F.inline(F.transform(F.sequence(F.lit(0), F.size("lines") - run), window)))
-    return found.select("doc_id", "start", "selected", F.xxhash64("doc_id", "at").alias("place"), "key", "check")
+    def sized(start: Column) -> Column:
+        return F.struct(start.alias("start"), F.coalesce(*(F.when(held(start, n), n) for n in WINDOW_LINES)).alias("size"))
 
+    def window(place: Column) -> Column:
+        part = F.slice("lines", place["start"] + 1, place["size"])
+        least = F.array_min(part)
+        return F.struct(place["start"].alias("start"), F.size(part).alias("size"), least["hash"].alias("selected"), (-least["back"]).alias("at"),
+                        F.xxhash64(F.transform(part, lambda line: line["hash"])).alias("key"),
+                        F.xxhash64(F.transform(part, lambda line: line["check"])).alias("check"))
 
-def repeated_lines(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    starts = F.transform(F.sequence(F.lit(0), F.size("lines") - 1), sized)
+    placed = hashed.select("doc_id", "lines", F.filter(starts, lambda place: place["size"].isNotNull()).alias("places"))
+    found = placed.select("doc_id", F.inline(F.transform("places", window)))
+    return found.select("doc_id", "start", "size", "selected", F.xxhash64("doc_id", "at").alias("place"), "key", "check")
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, removed)``: for each document with later repeats, the sorted numbers (from 0) of their lines.
 
-    A run repeats if its ``run`` lines or more also stand earlier: in a document with a smaller id,
+    A run of lines repeats if a window of it also stands earlier: in a document with a smaller id,
     or further up in the same one.  A null text has no lines; null ids come first and count as one
     document, as do rows that share an id.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    windows = _windows(texts, run)
+    windows = _windows(texts, min_chars)
     recurring = (windows.groupBy("selected").agg(F.min("place").alias("a"), F.max("place").alias("b"))
                  .where("a != b").select("selected"))
-    matched = windows.join(recurring, "selected", "left_semi").select("key", "check", F.struct("doc_id", "start").alias("at"))
+    matched = windows.join(recurring, "selected", "left_semi").select("key", "check", "size", F.struct("doc_id", "start").alias("at"))
     first = matched.groupBy("key", "check").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
     same_doc = F.col("at.doc_id").eqNullSafe(F.col("first.doc_id"))
-    start = F.when(same_doc, F.greatest(F.col("at.start"), F.col("first.start") + run)).otherwise(F.col("at.start"))
+    start = F.when(same_doc, F.greatest(F.col("at.start"), F.col("first.start") + F.col("size"))).otherwise(F.col("at.start"))
     later = matched.join(first, ["key", "check"]).where("at > first").select(
-        F.col("at.doc_id").alias("doc_id"), F.explode(F.sequence(start, F.col("at.start") + (run - 1))).alias("line"))
+        F.col("at.doc_id").alias("doc_id"), F.explode(F.sequence(start, F.col("at.start") + F.col("size") - 1)).alias("line"))
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
 def without_lines(text: Column, removed: Column) -> Column:
-    """``text`` without the lines numbered in the sorted array ``removed``."""
-    lines = F.split(text, "\n")
+    """``text`` without the lines numbered in the sorted array ``removed``; what stays is unchanged."""
+    lines = F.split(text, AFTER_BREAK)
     ends = F.concat(removed, F.array(F.size(lines)))
 
     def kept(end: Column, i: Column) -> Column:
         start = F.when(i == 0, 0).otherwise(F.get(removed, i - 1) + 1)
         return F.slice(lines, start + 1, end - start)
 
-    return F.array_join(F.flatten(F.transform(ends, kept)), "\n")
+    return F.array_join(F.flatten(F.transform(ends, kept)), "")
 
 
-def dedup_lines(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` without later repeats of ``run`` lines or more; every row stays, also one left without text.
+def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` without later repeats of ``min_chars`` characters or more; every row stays, also one left without text.
 
     The other columns keep their values.  Texts without such repeats, null ones included, do not
     change.  ``removed_lines`` is added, an array of line numbers, empty where nothing was removed;
@@ -81,7 +96,7 @@ def dedup_lines(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", text
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
     removed = F.col("r.removed")
-    joined = docs.alias("d").join(repeated_lines(docs, run, id_column, text_column).alias("r"),
+    joined = docs.alias("d").join(repeated_lines(docs, min_chars, id_column, text_column).alias("r"),
                                   F.col(f"d.{id_column}").eqNullSafe(F.col("r.doc_id")), "left")
     text = F.when(removed.isNull(), F.col(f"d.{text_column}")).otherwise(without_lines(F.col(f"d.{text_column}"), removed))
     return joined.select(*(text.alias(c) if c == text_column else F.col(f"d.`{c}`") for c in columns),
@@ -89,5 +104,5 @@ def dedup_lines(docs: DataFrame, run: int = RUN, id_column: str = "doc_id", text
 
 
 def run_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without later repeats of three lines or more."""
+    """All documents without later repeats of 100 characters or more."""
     return dedup_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
