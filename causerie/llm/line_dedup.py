@@ -10,7 +10,8 @@ compared with the windows of all other places, and every window but the earliest
 Overlapping windows add up to the whole repeated passage.
 
 Windows are compared through their earliest place, never place by place, so a passage that
-thousands of documents share costs one row for each of them.  All steps are DataFrame functions.
+thousands of documents share costs one row for each of them.  The windows are stored in the
+session's shared checkpoint folder, since three steps read them.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from causerie.session import scratch_dir
 from causerie.tables import read_table
 
 MIN_CHARS = 100
@@ -27,14 +29,14 @@ BREAK, AFTER_BREAK = r"\n|(?<=[.!?]) ", r"(?<=\n)|(?<=[.!?] )"
 
 
 def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(doc_id, start, size, selected, place, key, check)`` of every window.
+    """``(doc_id, start, size, selected, at, key)`` of every window.
 
-    ``selected`` is the smallest line hash of the window's ``size`` lines and ``place`` says where it
-    is; ``key`` and ``check`` together identify the window's text.
+    ``selected`` is the smallest line hash of the window's ``size`` lines and ``at`` its line number.
+    ``key`` comes from other hashes of the lines, so that both together identify the window's text.
     """
     lines = docs.where(F.length("text") >= min_chars).select("doc_id", F.split("text", BREAK).alias("lines"))
     hashed = lines.select("doc_id", F.transform("lines", lambda line, i: F.struct(
-        F.xxhash64(line).alias("hash"), (-i).alias("back"), F.xxhash64(F.lit(1), line).alias("check"), F.length(line).alias("chars"))).alias("lines"))
+        F.xxhash64(line).alias("hash"), (-i).alias("back"), F.xxhash64(F.lit(1), line).alias("other"), F.length(line).alias("chars"))).alias("lines"))
 
     def held(start: Column, size: int) -> Column:
         return F.aggregate(F.slice("lines", start + 1, size), F.lit(0), lambda chars, line: chars + line["chars"]) >= min_chars
@@ -46,13 +48,11 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
         part = F.slice("lines", place["start"] + 1, place["size"])
         least = F.array_min(part)
         return F.struct(place["start"].alias("start"), F.size(part).alias("size"), least["hash"].alias("selected"), (-least["back"]).alias("at"),
-                        F.xxhash64(F.transform(part, lambda line: line["hash"])).alias("key"),
-                        F.xxhash64(F.transform(part, lambda line: line["check"])).alias("check"))
+                        F.xxhash64(F.transform(part, lambda line: line["other"])).alias("key"))
 
     starts = F.transform(F.sequence(F.lit(0), F.size("lines") - 1), sized)
     placed = hashed.select("doc_id", "lines", F.filter(starts, lambda place: place["size"].isNotNull()).alias("places"))
-    found = placed.select("doc_id", F.inline(F.transform("places", window)))
-    return found.select("doc_id", "start", "size", "selected", F.xxhash64("doc_id", "at").alias("place"), "key", "check")
+    return placed.select("doc_id", F.inline(F.transform("places", window)))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -63,21 +63,22 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str =
     document, as do rows that share an id.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    windows = _windows(texts, min_chars)
-    recurring = (windows.groupBy("selected").agg(F.min("place").alias("a"), F.max("place").alias("b"))
-                 .where("a != b").select("selected"))
-    matched = windows.join(recurring, "selected", "left_semi").select("key", "check", "size", F.struct("doc_id", "start").alias("at"))
-    first = matched.groupBy("key", "check").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
+    path = f"{scratch_dir(docs.sparkSession, 'line-windows')}/windows"
+    _windows(texts, min_chars).write.parquet(path)
+    windows = docs.sparkSession.read.parquet(path)
+    two_places = (F.min("doc_id") != F.max("doc_id")) | (F.min("at") != F.max("at")) | F.count("doc_id").between(1, F.count("*") - 1)
+    recurring = windows.groupBy("selected").agg(two_places.alias("recurs")).where("recurs").select("selected")
+    matched = windows.join(recurring, "selected", "left_semi").select("selected", "key", "size", F.struct("doc_id", "start").alias("at"))
+    first = matched.groupBy("selected", "key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
     same_doc = F.col("at.doc_id").eqNullSafe(F.col("first.doc_id"))
     start = F.when(same_doc, F.greatest(F.col("at.start"), F.col("first.start") + F.col("size"))).otherwise(F.col("at.start"))
-    later = matched.join(first, ["key", "check"]).where("at > first").select(
+    later = matched.join(first, ["selected", "key"]).where("at > first").select(
         F.col("at.doc_id").alias("doc_id"), F.explode(F.sequence(start, F.col("at.start") + F.col("size") - 1)).alias("line"))
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
 
 
-def without_lines(text: Column, removed: Column) -> Column:
-    """``text`` without the lines numbered in the sorted array ``removed``; what stays is unchanged."""
-    lines = F.split(text, AFTER_BREAK)
+def without_lines(lines: Column, removed: Column) -> Column:
+    """The text of ``lines`` without those numbered in the sorted array ``removed``; what stays is unchanged."""
     ends = F.concat(removed, F.array(F.size(lines)))
 
     def kept(end: Column, i: Column) -> Column:
@@ -98,9 +99,12 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str = "d
     removed = F.col("r.removed")
     joined = docs.alias("d").join(repeated_lines(docs, min_chars, id_column, text_column).alias("r"),
                                   F.col(f"d.{id_column}").eqNullSafe(F.col("r.doc_id")), "left")
-    text = F.when(removed.isNull(), F.col(f"d.{text_column}")).otherwise(without_lines(F.col(f"d.{text_column}"), removed))
-    return joined.select(*(text.alias(c) if c == text_column else F.col(f"d.`{c}`") for c in columns),
-                         F.coalesce(removed, F.array().cast("array<int>")).alias("removed_lines"))
+    # Cut once per text, as a column of its own: within the expression below it would be cut for every removed line.
+    cut = F.when(removed.isNotNull(), F.split(F.col(f"d.{text_column}"), AFTER_BREAK))
+    parts = joined.select(F.struct(*(F.col(f"d.`{c}`") for c in columns)).alias("row"), removed.alias("removed"), cut.alias("lines"))
+    text = F.when(F.col("removed").isNull(), F.col("row")[text_column]).otherwise(without_lines(F.col("lines"), F.col("removed")))
+    return parts.select(*(text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in columns),
+                        F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"))
 
 
 def run_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
