@@ -24,3 +24,19 @@ def test_long_text(documents):
     filler = " ".join(f"w{i}" for i in range(50_000))
     spans = repeated_passages(documents((1, LONG), (2, f"{filler}. {LONG}")))
     assert [(r.doc_id, r.end - r.start) for r in spans.collect()] == [(2, len(LONG))]
+
+
+def test_passages_of_short_sentences_go_and_single_ones_stay(documents):
+    passage = "It rained. Nobody came.\nWe waited. Then we left. It was late. So it goes."
+    docs = documents((1, f"One. {passage} Yes."), (2, f"Two. {passage} No."), (3, "It rained. Who knows? It was late."),
+                     (4, f"{LONG} Of course."), (5, f"Well. {LONG} Of course. Not now."))
+    spans = repeated_passages(docs)
+    assert {r.first_id for r in spans.collect()} == {1, 4}
+    texts = {r.doc_id: r.text for r in remove_passages(docs, spans).collect()}
+    assert texts == {1: f"One. {passage} Yes.", 2: "Two.  No.", 3: "It rained. Who knows? It was late.", 4: f"{LONG} Of course.",
+                     5: "Well.  Not now."}
+
+
+def test_one_short_sentence_over_and_over_keeps_its_first_run(documents):
+    docs = documents((1, "Go on. " * 40), (2, "Go on. " * 3))
+    assert {r.doc_id: r.text for r in remove_passages(docs, repeated_passages(docs)).collect()} == {1: "Go on. " * 4 + " ", 2: "Go on. " * 3}
