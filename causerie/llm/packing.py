@@ -7,7 +7,8 @@ in one bitmap the sources it cannot take more of, and in another the clusters of
 holds, so that a conflict is one bit to test.
 
 Documents longer than a sequence are cut into full sequences and a rest, which is packed like any
-other.  Packing needs no shuffle, and neighbouring rows stay close, so a training order survives.
+other.  Packing needs no shuffle, and a sequence is numbered by the place of its first piece among
+all rows, so a training order survives.
 """
 
 from __future__ import annotations
@@ -101,21 +102,20 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
     A sequence holds at most ``per_source`` pieces of a source and one of each cluster of copies.
     Clusters come from ``cluster_column``, or else are texts that are identical; two clusters may
     share a bit, which only sends a piece on to another sequence.  ``pieces`` has each piece's
-    ``doc_id``, ``start`` in the document, number of ``words`` and ``text``.  Together they hold the
+    ``doc_id``, ``start`` in the document, number of ``words`` and ``text``.  Ids rise with the place
+    that the first piece has in ``docs``.  Together the pieces hold the
     whole of every text; null texts and texts without a word have no piece.  Null sources count
     as one source.  Repeated rows are packed as often as they come, apart from each other.  Other
     columns are not read.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, made = TaskContext.get().partitionId() << 33, 0
+        place = TaskContext.get().partitionId() << 33
         packer, sources = Packer(capacity, per_source, max_open), {}
 
         def rows(done: list[Sequence]) -> pa.RecordBatch:
-            nonlocal made
-            made += len(done)
             return pa.RecordBatch.from_arrays(
-                [pa.array(range(first + made - len(done), first + made), pa.int64()), pa.array([capacity - s.room for s in done], pa.int64()),
+                [pa.array([s.pieces[0]["place"] for s in done], pa.int64()), pa.array([capacity - s.room for s in done], pa.int64()),
                  pa.array([[p["doc_id"] for p in s.pieces] for s in done], pa.list_(pa.int64())),
                  pa.array([s.pieces for s in done], pa.list_(PIECE))], ["sequence_id", "words", "doc_ids", "pieces"])
 
@@ -123,7 +123,9 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
             pieces = []
             for doc_id, source, cluster, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 bits = 1 << sources.setdefault(source, len(sources)), 1 << cluster % CLUSTER_BITS
-                pieces += [(piece, *bits) for piece in cut(doc_id, text or "", capacity)]
+                for piece in cut(doc_id, text or "", capacity):
+                    pieces.append((piece | {"place": place}, *bits))
+                    place += 1
             pieces.sort(key=lambda piece: -piece[0]["words"])
             yield rows([done for piece in pieces for done in packer.put(*piece)])
         yield rows(list(packer.rest()))

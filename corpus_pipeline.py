@@ -7,6 +7,7 @@ folder and stores what each returns, so that a later step never repeats an earli
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,18 @@ def _sized(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _as_written(docs: DataFrame) -> DataFrame:
+    """Stored rows in the order they were written in, which reading loses: it deals out files by size.
+
+    Rows that do not come straight from files stay as they are.
+    """
+    name = F.col("_metadata.file_name")
+    try:
+        return docs.orderBy(F.length(name), name, "_metadata.row_index").select(docs.columns)
+    except AnalysisException:
+        return docs
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents that the severity model finds toxic."""
     return without_toxic(docs, labelled_severity(docs, read_table(spark, data_dir, "labels")))
@@ -45,8 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Fill training sequences."""
-    return pack_documents(docs)
+    """Fill training sequences, numbered along the training order."""
+    return pack_documents(_as_written(docs))
 
 
 STAGES = [
