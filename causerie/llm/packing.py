@@ -1,10 +1,14 @@
 """Documents packed into sequences of a fixed number of words, best fit first.
 
-Every partition keeps its open sequences sorted by the room they have left.  A document goes to
-the fullest sequence that it fits and that has no conflict with it; the search walks on from the
+Every partition keeps its open sequences by the room they have left.  A document goes to the
+fullest sequence that it fits and that has no conflict with it; the search walks on from the
 tightest fit until it finds one, and opens a new sequence where there is none.  A sequence marks
-in one bitmap the sources it cannot take more of, and in another the clusters of copies it
-holds, so that a conflict is one bit to test.
+in one bitmap the sources it cannot take more of and the clusters of copies it holds.  A tree over
+the rooms has the bits that all sequences below a node share, so that the search passes over
+thousands of sequences with the same conflict in one step.
+
+A sequence stays open until it is full or the partition ends.  When many are open, their texts wait
+in a temporary file.
 
 Documents longer than a sequence are cut into full sequences and a rest, which is packed like any
 other.  Packing needs no shuffle, and a sequence is numbered by the place of its first piece among
@@ -13,10 +17,15 @@ all rows, so a training order survives.
 
 from __future__ import annotations
 
+import pickle
 import re
-from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from heapq import heappop, heappush
+from itertools import islice
+from operator import and_
+from tempfile import TemporaryFile
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -26,12 +35,12 @@ from pyspark.sql import functions as F
 from causerie.tables import read_table
 
 CAPACITY, PER_SOURCE, MAX_OPEN = 2048, 2, 2048
-CLUSTER_BITS = 256
+CLUSTER_BITS, ROWS = 256, 256
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("words", pa.int64()), ("text", pa.string())])
 
 
-@dataclass
+@dataclass(slots=True)
 class Sequence:
     """An open sequence; ``sources[n]`` marks the sources of which it holds more than ``n`` pieces."""
 
@@ -39,9 +48,10 @@ class Sequence:
     sources: list[int]
     clusters: int = 0
     pieces: list[dict] = field(default_factory=list)
+    stored: list[int] = field(default_factory=list)
 
-    def takes(self, source: int, cluster: int) -> bool:
-        return not (self.sources[-1] & source or self.clusters & cluster)
+    def conflicts(self) -> int:
+        return self.sources[-1] << CLUSTER_BITS | self.clusters
 
     def add(self, piece: dict, source: int, cluster: int) -> None:
         self.room -= piece["words"]
@@ -54,35 +64,93 @@ class Sequence:
 
 
 class Packer:
-    """Open sequences ordered by room; at most ``max_open``, beyond which the fullest is finished."""
+    """Open sequences by room and conflicts; pieces of at most ``max_open`` are in memory, the others in a file."""
 
     def __init__(self, capacity: int, per_source: int, max_open: int) -> None:
         self.capacity, self.per_source, self.max_open = capacity, per_source, max_open
-        self.open: list[tuple[int, int]] = []
         self.sequences: dict[int, Sequence] = {}
         self.made = 0
+        self.in_memory: set[int] = set()
+        self.file = TemporaryFile()
+        # For each room, heaps of sequence numbers by conflicts; for each node of the tree, the conflicts that all below it share.
+        self.leaves = 1 << capacity.bit_length()
+        self.by_room: list[dict[int, list[int]]] = [{} for _ in range(self.leaves)]
+        self.shared = [-1] * (2 * self.leaves)
+
+    @property
+    def open(self) -> list[tuple[int, int]]:
+        """``(room, number)`` of every open sequence, the fullest first."""
+        return sorted((sequence.room, number) for number, sequence in self.sequences.items())
+
+    def _update(self, room: int) -> None:
+        node, shared = self.leaves + room, reduce(and_, self.by_room[room], -1)
+        while node and self.shared[node] != shared:
+            self.shared[node] = shared
+            shared &= self.shared[node ^ 1]
+            node >>= 1
+
+    def _take(self, words: int, wanted: int) -> int | None:
+        """The number of the fullest sequence with room for ``words`` and none of the ``wanted`` bits, no longer listed."""
+        node = self.leaves + words
+        while node:
+            if not self.shared[node] & wanted:
+                if node < self.leaves:
+                    node *= 2
+                    continue
+                heaps = self.by_room[node - self.leaves]
+                if free := [(heap[0], conflicts) for conflicts, heap in heaps.items() if not conflicts & wanted]:
+                    number, conflicts = min(free)
+                    heappop(heaps[conflicts])
+                    if not heaps[conflicts]:
+                        del heaps[conflicts]
+                        self._update(node - self.leaves)
+                    return number
+            while node & 1:
+                node >>= 1
+            node += node > 0
+        return None
 
     def put(self, piece: dict, source: int, cluster: int) -> Iterator[Sequence]:
-        """Place a piece; yields the sequences that this finishes."""
-        place = bisect_left(self.open, (piece["words"], -1))
-        while place < len(self.open) and not self.sequences[self.open[place][1]].takes(source, cluster):
-            place += 1
-        if place < len(self.open):
-            _, number = self.open.pop(place)
-        else:
+        """Place a piece; yields the sequence that this fills."""
+        number = self._take(piece["words"], source << CLUSTER_BITS | cluster)
+        if number is None:
             number, self.made = self.made, self.made + 1
             self.sequences[number] = Sequence(self.capacity, [0] * self.per_source)
         sequence = self.sequences[number]
         sequence.add(piece, source, cluster)
-        if sequence.room:
-            insort(self.open, (sequence.room, number))
+        self.in_memory.add(number)
+        if not sequence.room:
+            yield self._finish(number)
+            return
+        heaps, conflicts = self.by_room[sequence.room], sequence.conflicts()
+        if conflicts in heaps:
+            heappush(heaps[conflicts], number)
         else:
-            yield self.sequences.pop(number)
-        if len(self.open) > self.max_open:
-            yield self.sequences.pop(self.open.pop(0)[1])
+            heaps[conflicts] = [number]
+            self._update(sequence.room)
+        if len(self.in_memory) > self.max_open:
+            self._store()
+
+    def _store(self) -> None:
+        for number in self.in_memory:
+            sequence = self.sequences[number]
+            sequence.stored.append(self.file.seek(0, 2))
+            pickle.dump(sequence.pieces, self.file)
+            sequence.pieces = []
+        self.in_memory.clear()
+
+    def _finish(self, number: int) -> Sequence:
+        sequence, earlier = self.sequences.pop(number), []
+        self.in_memory.discard(number)
+        for offset in sequence.stored:
+            self.file.seek(offset)
+            earlier += pickle.load(self.file)
+        sequence.pieces = earlier + sequence.pieces
+        return sequence
 
     def rest(self) -> Iterator[Sequence]:
-        yield from self.sequences.values()
+        for number in list(self.sequences):
+            yield self._finish(number)
 
 
 def cut(doc_id: int | None, text: str, capacity: int) -> list[dict]:
@@ -105,7 +173,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
     ``doc_id``, ``start`` in the document, number of ``words`` and ``text``.  Ids rise with the place
     that the first piece has in ``docs``.  Together the pieces hold the
     whole of every text; null texts and texts without a word have no piece.  Null sources count
-    as one source.  Repeated rows are packed as often as they come, apart from each other.  Other
+    as one source.  ``max_open`` limits the open sequences whose texts are in memory.  Repeated rows are packed as often as they come, apart from each other.  Other
     columns are not read.
     """
 
@@ -128,7 +196,9 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, per_source: int =
                     place += 1
             pieces.sort(key=lambda piece: -piece[0]["words"])
             yield rows([done for piece in pieces for done in packer.put(*piece)])
-        yield rows(list(packer.rest()))
+        rest = packer.rest()
+        while done := list(islice(rest, ROWS)):
+            yield rows(done)
 
     cluster = F.xxhash64(cluster_column or "text")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", cluster.alias("cluster"), "text")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 from causerie.llm.packing import Packer, pack_documents
@@ -40,3 +41,26 @@ def test_few_open_sequences_lose_nothing_and_empty_tables_give_none(documents):
     docs = documents(*((i, text(i, 60)) for i in range(20)))
     assert sum(len(r.pieces) for r in pack_documents(docs, capacity=100, max_open=1).collect()) == 20
     assert pack_documents(documents()).collect() == []
+
+
+def test_no_sequence_is_finished_while_documents_may_still_fit():
+    packer = Packer(capacity=10, per_source=2, max_open=3)
+    full = [s for i in range(3000) for s in packer.put({"words": 6, "id": i}, 1, 1)]  # copies of one text
+    assert not full and len(packer.open) == 3000
+    full = [s for i in range(3000) for s in packer.put({"words": 4, "id": -i}, 2, 2 << i % 99)]
+    assert len(full) == 3000 and packer.open == []
+    assert sorted(p["id"] for s in full for p in s.pieces) == sorted([*range(3000), *(-i for i in range(3000))])
+
+
+def test_equals_a_search_through_all_open_sequences():
+    dice, packer, plain = random.Random(4), Packer(capacity=50, per_source=2, max_open=5), []
+    for i in range(2000):
+        words, source, cluster = dice.randint(1, 50), dice.choice("aaabc"), dice.choice([0, 0, *range(40)])
+        fits = [(50 - sum(p[0] for p in s), n) for n, s in enumerate(plain) if sum(p[0] for p in s) + words <= 50
+                and sum(p[1] == source for p in s) < 2 and all(p[2] != cluster for p in s)]
+        if not fits:
+            plain.append([])
+        plain[min(fits)[1] if fits else -1].append((words, source, cluster))
+        list(packer.put({"words": words}, 1 << "abc".index(source), 1 << cluster))
+    rooms = [(50 - sum(p[0] for p in s), n) for n, s in enumerate(plain)]
+    assert packer.open == sorted(r for r in rooms if r[0])
