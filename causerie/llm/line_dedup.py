@@ -1,8 +1,9 @@
 """Repeated runs of lines, found by winnowing and deleted where they come later.
 
 Long lines are cut at sentence ends, so that a passage pasted into running text is found as well;
-"line" means such a piece below.  A window starts at every line and takes 1, 2, 4, 8 or 16 lines,
-the fewest that hold ``min_chars`` characters.  Of its lines the one with the smallest hash is
+"line" means such a piece below.  A window starts at every line and takes 1, 2, 4, 8 or more lines,
+the fewest that hold ``min_chars`` characters.  Doubling ends where lines of one character would
+do even if every other line were blank.  Of its lines the one with the smallest hash is
 selected.  Two places that share a window select the same line there, so a selected line that
 the corpus holds once rules out every repeat around it.  Where selected lines do recur, their
 positions are joined and the match is extended both ways: each window around such a line is
@@ -23,7 +24,6 @@ from causerie.session import scratch_dir
 from causerie.tables import read_table
 
 MIN_CHARS = 100
-WINDOW_LINES = (1, 2, 4, 8, 16)
 # Both cut at the same places; the second leaves each line its line break or space.
 BREAK, AFTER_BREAK = r"\n|(?<=[.!?]) ", r"(?<=\n)|(?<=[.!?] )"
 
@@ -38,11 +38,13 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     hashed = lines.select("doc_id", F.transform("lines", lambda line, i: F.struct(
         F.xxhash64(line).alias("hash"), (-i).alias("back"), F.xxhash64(F.lit(1), line).alias("other"), F.length(line).alias("chars"))).alias("lines"))
 
+    sizes = [1 << n for n in range(max(4, (2 * min_chars - 1).bit_length()) + 1)]
+
     def held(start: Column, size: int) -> Column:
         return F.aggregate(F.slice("lines", start + 1, size), F.lit(0), lambda chars, line: chars + line["chars"]) >= min_chars
 
     def sized(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.coalesce(*(F.when(held(start, n), n) for n in WINDOW_LINES)).alias("size"))
+        return F.struct(start.alias("start"), F.coalesce(*(F.when(held(start, n), n) for n in sizes)).alias("size"))
 
     def window(place: Column) -> Column:
         part = F.slice("lines", place["start"] + 1, place["size"])

@@ -52,3 +52,10 @@ def test_odd_rows(documents):
     assert texts == [(1, block), (1, block), (2, None), (3, ""), (4, "d"), (5, "x" * 10 + "\n\n" * 3000), (6, ("y" * 25 + "\n") * 4)]
     assert dedup_lines(documents()).collect() == []
     assert dedup_lines(documents((None, block), (7, block))).where("text = ''").count() == 1
+
+
+def test_a_long_list_of_short_lines_is_found(documents):
+    for gap in ("\n", "\n\n"):
+        numbers = gap.join(str(i * 7 % 10) for i in range(130)) + "\n"
+        docs = documents((1, f"First list\n{numbers}That was all."), (2, f"Second list\n{numbers}No more."))
+        assert [r.text for r in dedup_lines(docs).orderBy("doc_id").collect()][1] == "Second list\nNo more."
