@@ -1,4 +1,4 @@
-"""Cutting lineage in the shared checkpoint folder."""
+"""Intermediate results kept in the shared checkpoint folder."""
 
 from __future__ import annotations
 
@@ -16,3 +16,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_dir(df.sparkSession, "lineage"))
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the same folder as Parquet, for steps that read some of its columns each."""
+    path = f"{scratch_dir(df.sparkSession, name)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
