@@ -13,6 +13,9 @@ parameters, and the ``run_*(spark, data_dir)`` job that applies it to a whole ta
 * ``chat``            -- chats formatted as prefix-target examples
 * ``packing``         -- documents packed into fixed-length sequences
 * ``line_dedup``      -- repeated runs of lines found by winnowing
+* ``manifest``        -- Merkle tree over documents, with a proof for each
+* ``phrases``         -- words that belong together, by language
+* ``minhash_dedup``   -- near copies by the overlap of their word shingles
 
 Nothing outside this package imports it.
 """
