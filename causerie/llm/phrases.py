@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from causerie.llm.storage import checkpointed, stored
+from causerie.llm.storage import bucketed, checkpointed, stored
 from causerie.tables import read_table
 
 BLOCK_CHARS = 1 << 24
@@ -97,9 +97,8 @@ def _pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
             names = ids.values.to_numpy()
             _, pairs, uses = neighbours(codes.values.to_numpy(), len(names))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(pairs), block.as_py())), pa.array(np.arange(len(pairs), dtype=np.int32)),
-                 pa.array(names[pairs // max(1, len(names))]), pa.array(names[pairs % max(1, len(names))]), pa.array(uses)],
-                ["block", "number", "left", "right", "uses"])
+                [pa.array((block.as_py() << NUMBER_BITS) + np.arange(len(pairs))), pa.array(names[pairs // max(1, len(names))]),
+                 pa.array(names[pairs % max(1, len(names))]), pa.array(uses)], ["at", "left", "right", "uses"])
 
 
 def _kept(joined: bool) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
@@ -123,14 +122,14 @@ def _kept(joined: bool) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
 
 
 def _frequent(counts: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """The rows of ``counts(block, number, uses)`` whose ``keys`` have ``least`` uses, with their sum ``a`` and an ``id``.
+    """The rows ``(at, id)`` of ``counts(at, uses)`` whose ``keys`` have ``least`` uses.
 
-    A phrase is known by the block it comes first in and its number there.
+    ``at`` is a block and the phrase's number in it, and ``id`` the first of them, by which the phrase
+    is known.  Only that row holds the keys and the sum ``a`` of all uses.
     """
     same = Window.partitionBy(*keys)
-    at = F.shiftleft("block", NUMBER_BITS).bitwiseOR(F.col("number"))
-    summed = counts.withColumn("at", at).withColumns({"a": F.sum("uses").over(same), "id": F.min("at").over(same)})
-    return stored(summed.where(F.col("a") >= least).drop("uses"), "frequent-phrases")
+    summed = counts.withColumns({"a": F.sum("uses").over(same), "id": F.min("at").over(same)}).where(F.col("a") >= least)
+    return stored(summed.select("at", "id", *(F.when(F.col("at") == F.col("id"), F.col(c)).alias(c) for c in [*keys, "a"])), "frequent_phrases")
 
 
 def phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
@@ -140,19 +139,20 @@ def phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[DataFra
     text at least ``least`` times, ``a`` times in all.
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit("")))
-    occurrences = stored(rows.mapInArrow(_word_blocks, "block long, lang string, codes array<int>, words array<string>, uses array<long>"), "words")
+    occurrences = bucketed(rows.mapInArrow(_word_blocks, "block long, lang string, codes array<int>, words array<string>, uses array<long>"), "words", "block")
     totals = occurrences.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda n, uses: n + uses)).alias("n"))
     counts = (occurrences.select("block", "lang", F.posexplode(F.arrays_zip("words", "uses")).alias("number", "word"))
-              .select("block", "number", "lang", "word.words", "word.uses"))
+              .select(F.shiftleft("block", NUMBER_BITS).bitwiseOR(F.col("number")).alias("at"), "lang", "word.words", "word.uses"))
     frequent = _frequent(counts, ["lang", "words"], least)
     last = checkpointed(frequent.where("id = at").select("id", "lang", F.array("words").alias("words"), "a"))
     found = last
     for length in range(2, longest + 1):
-        known = frequent.groupBy("block").agg(F.collect_list(F.struct("number", "id")).alias("frequent"))
+        number = F.col("at").bitwiseAND((1 << NUMBER_BITS) - 1).cast("int").alias("number")
+        known = frequent.groupBy(F.shiftright("at", NUMBER_BITS).alias("block")).agg(F.collect_list(F.struct(number, "id")).alias("frequent"))
         width = F.size("ids") if length > 2 else F.lit(0)
-        occurrences = stored(occurrences.join(known, "block").select("block", "codes", width.alias("width"), "frequent")
-                             .mapInArrow(_kept(length > 2), "block long, codes array<int>, ids array<long>"), "occurrences")
-        counts = occurrences.mapInArrow(_pairs, "block long, number int, left long, right long, uses long")
+        occurrences = bucketed(occurrences.join(known, "block").select("block", "codes", width.alias("width"), "frequent")
+                             .mapInArrow(_kept(length > 2), "block long, codes array<int>, ids array<long>"), "occurrences", "block")
+        counts = occurrences.mapInArrow(_pairs, "at long, left long, right long, uses long")
         frequent = _frequent(counts, ["left", "right"], least)
         right = last.select(F.col("id").alias("right"), F.element_at("words", -1).alias("word"))
         last = checkpointed(frequent.where("id = at").select("id", "left", "right", "a")
