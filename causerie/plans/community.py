@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from causerie.functions.dates import local_day
@@ -36,6 +36,35 @@ def user_retention(messages: DataFrame) -> DataFrame:
     return counts.select(label.alias("cohort_month"), "months_since", everyone.alias("cohort_users"), "active_users")
 
 
+def conversation_slots(messages: DataFrame, gap: int) -> DataFrame:
+    """Messages of each user in each slot of ``gap`` microseconds of a channel: their number, ``first`` and ``last`` time."""
+    micros = F.unix_micros("event_time")
+    return (messages.where(F.col("event_time").isNotNull())
+            .groupBy("server_id", "channel", F.floor(micros / F.lit(gap)).alias("slot"), "user_id")
+            .agg(F.min(micros).alias("first"), F.max(micros).alias("last"), F.count(F.lit(1)).alias("messages")))
+
+
+def with_start(in_slots: DataFrame, gap: int) -> DataFrame:
+    """``in_slots`` with the ``started`` and ``ended`` time of the conversation that each slot belongs to."""
+    channel = ["server_id", "channel"]
+    slots = in_slots.groupBy(*channel, "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_time = Window.partitionBy(*channel).orderBy("slot")
+    before = F.lag("last").over(by_time)
+    opening = slots.withColumn("_opens", F.when(before.isNull() | (F.col("first") - before > gap), F.col("first")))
+    placed = opening.withColumn("started", F.last("_opens", ignorenulls=True).over(by_time))
+    talk = placed.withColumn("ended", F.max("last").over(Window.partitionBy(*channel, "started")))
+    where = talk.select(F.col("server_id").alias("_server"), F.col("channel").alias("_channel"), F.col("slot").alias("_slot"), "started", "ended")
+    return in_slots.join(where, F.col("server_id").eqNullSafe(F.col("_server")) & F.col("channel").eqNullSafe(F.col("_channel"))
+                         & (F.col("slot") == F.col("_slot"))).drop("_server", "_channel", "_slot")
+
+
+def conversations(marked: DataFrame) -> DataFrame:
+    """``server_id, channel, started, ended, messages, users`` of slots that :func:`with_start` has marked."""
+    talk = ["server_id", "channel", "started", "ended"]
+    by_user = marked.groupBy(*talk, "user_id").agg(F.sum("messages").alias("messages"))
+    return by_user.groupBy(*talk).agg(F.sum("messages").alias("messages"), F.count("user_id").alias("users"))
+
+
 def channel_conversations(messages: DataFrame, gap_seconds: int = SILENCE_SECONDS) -> DataFrame:
     """``server_id, channel, started_at, ended_at, messages, users``.
 
@@ -45,43 +74,21 @@ def channel_conversations(messages: DataFrame, gap_seconds: int = SILENCE_SECOND
     them); only slots, whose number the calendar bounds, are put in order.
     """
     gap = gap_seconds * 1_000_000
-    channel = ["server_id", "channel"]
-    micros = F.unix_micros("event_time")
-    in_slots = (messages.where(F.col("event_time").isNotNull())
-                .groupBy(*channel, F.floor(micros / F.lit(gap)).alias("slot"), "user_id")
-                .agg(F.min(micros).alias("first"), F.max(micros).alias("last"), F.count(F.lit(1)).alias("messages")))
     path = f"{scratch_dir(messages.sparkSession, 'conversation-slots')}/slots"
-    in_slots.write.parquet(path)
-    in_slots = messages.sparkSession.read.parquet(path)
-
-    slots = in_slots.groupBy(*channel, "slot").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("messages").alias("messages"))
-    by_time = Window.partitionBy(*channel).orderBy("slot")
-    before = F.lag("last").over(by_time)
-    opening = slots.withColumn("_opens", F.when(before.isNull() | (F.col("first") - before > gap), F.col("first")))
-    placed = opening.withColumn("started", F.last("_opens", ignorenulls=True).over(by_time))
-    talks = placed.groupBy(*channel, "started").agg(F.max("last").alias("ended"), F.sum("messages").alias("messages"))
-
-    where = placed.select(F.col("server_id").alias("_server"), F.col("channel").alias("_channel"),
-                          F.col("slot").alias("_slot"), "started")
-    named = in_slots.where(F.col("user_id").isNotNull())
-    present = named.join(where, F.col("server_id").eqNullSafe(F.col("_server")) & F.col("channel").eqNullSafe(F.col("_channel"))
-                         & (F.col("slot") == F.col("_slot"))).select(*channel, "started", "user_id").distinct()
-    # Talks and their users are added up in one grouping, so that a talk without users keeps its row.
-    none = F.lit(0).cast("bigint")
-    parts = talks.withColumn("users", none).unionByName(
-        count_by(present, *channel, "started", name="users").select(
-            *channel, "started", F.lit(None).cast("bigint").alias("ended"), none.alias("messages"), "users"))
-    return parts.groupBy(*channel, "started").agg(
-        F.max("ended").alias("ended"), F.sum("messages").alias("messages"), F.sum("users").alias("users")).select(
-        *channel, F.timestamp_micros("started").alias("started_at"), F.timestamp_micros("ended").alias("ended_at"),
+    conversation_slots(messages, gap).write.parquet(path)
+    return conversations(with_start(messages.sparkSession.read.parquet(path), gap)).select(
+        "server_id", "channel", F.timestamp_micros("started").alias("started_at"), F.timestamp_micros("ended").alias("ended_at"),
         "messages", "users")
 
 
+def mentioned_ids() -> Column:
+    """The ids in a message's mentions, ``<@digits>``."""
+    return F.regexp_extract_all("message", F.lit("<@([0-9]+)>"), F.lit(1))
+
+
 def mention_links(messages: DataFrame) -> DataFrame:
     """``author, mentioned, mentions``: how often each user mentions another, as ``<@digits>``."""
-    ids = F.regexp_extract_all("message", F.lit("<@([0-9]+)>"), F.lit(1))
-    named = messages.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("author"), F.explode(ids).alias("mentioned"))
+    named = messages.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("author"), F.explode(mentioned_ids()).alias("mentioned"))
     return count_by(named.where(F.col("author") != F.col("mentioned")), "author", "mentioned", name="mentions")
 
 

@@ -38,15 +38,18 @@ def members_latest(members: DataFrame) -> DataFrame:
     """
     m = members.select(*MEMBER_COLUMNS)
     latest = m.groupBy("member_id").agg(F.max("joined_at").alias("_latest"))
-    candidates = m.join(latest, "member_id").where(F.col("joined_at") == F.col("_latest"))
-    best = candidates.groupBy("member_id").agg(
+    return members_by_join(m.join(latest, "member_id").where(F.col("joined_at") == F.col("_latest")))
+
+
+def members_by_join(members: DataFrame) -> DataFrame:
+    """One row per member id and ``joined_at``, chosen as in :func:`members_latest`."""
+    best = members.groupBy("member_id", "joined_at").agg(
         F.min(F.struct(
             F.col("member_name"),
             F.col("nickname").isNull().alias("_nick_null"), F.col("nickname"),
             F.col("roles").isNull().alias("_roles_null"), F.col("roles"),
-            F.col("joined_at"),
         )).alias("_row"))
-    return best.select("member_id", *[F.col(f"_row.{c}").alias(c) for c in MEMBER_COLUMNS[1:]])
+    return best.select("member_id", "_row.member_name", "_row.nickname", "joined_at", "_row.roles")
 
 
 def duplicate_members(members: DataFrame) -> DataFrame:
