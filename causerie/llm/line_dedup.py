@@ -1,50 +1,63 @@
 """Repeated runs of lines, found by winnowing and deleted where they come later.
 
 Long lines are cut at sentence ends, so that a passage pasted into running text is found as well;
-"line" means such a piece below.  A window starts at every line and takes 1, 2, 4, 8 or more lines,
-the fewest that hold ``min_chars`` characters.  Doubling ends where lines of one character would
-do even if every other line were blank.  Of its lines the one with the smallest hash is
-selected.  Two places that share a window select the same line there, so a selected line that
-the corpus holds once rules out every repeat around it.  Where selected lines do recur, their
-positions are joined and the match is extended both ways: each window around such a line is
-compared with the windows of all other places, and every window but the earliest is deleted.
-Overlapping windows add up to the whole repeated passage.
+"line" means such a piece below.  A window starts at every line and takes the fewest lines that hold
+``min_chars`` characters; a second one goes on to 1, 2, 4, 8 or more lines, so that the short end of a
+repeated passage is covered too.  Search ends where lines of one character would do even if every other line
+were blank.  Of a window's lines the one with the smallest hash is selected.  Two places that share a
+window select the same line there, so a selected line that the corpus holds once rules out every
+repeat around it.  Where selected lines do recur, their positions are joined and the match is
+extended both ways: each window around such a line is compared with the windows of all other
+places, and every window but the earliest is deleted.  Overlapping windows add up to the whole
+repeated passage.
 
 Windows are compared through their earliest place, never place by place, so a passage that
-thousands of documents share costs one row for each of them.  The windows are stored in the
-session's shared checkpoint folder, since three steps read them.  All steps are DataFrame functions.
+thousands of documents share costs one row for each of them.  Windows around a common line are dealt
+out by their whole text.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causerie.session import scratch_dir
 from causerie.tables import read_table
 
 MIN_CHARS = 100
+USUAL_LINES = 4
 # Both cut at the same places; the second leaves each line its line break or space.
 BREAK, AFTER_BREAK = r"\n|(?<=[.!?]) ", r"(?<=\n)|(?<=[.!?] )"
+DOC = ["doc_id", "digest"]
 
 
 def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(doc_id, start, size, selected, at, key)`` of every window.
+    """``(doc_id, digest, start, size, selected, at, key)`` of every window.
 
     ``selected`` is the smallest line hash of the window's ``size`` lines and ``at`` its line number.
     ``key`` comes from other hashes of the lines, so that both together identify the window's text.
     """
-    lines = docs.where(F.length("text") >= min_chars).select("doc_id", F.split("text", BREAK).alias("lines"))
-    hashed = lines.select("doc_id", F.transform("lines", lambda line, i: F.struct(
+    lines = docs.where(F.length("text") >= min_chars).select(*DOC, F.split("text", BREAK).alias("lines"))
+    hashed = lines.select(*DOC, F.transform("lines", lambda line, i: F.struct(
         F.xxhash64(line).alias("hash"), (-i).alias("back"), F.xxhash64(F.lit(1), line).alias("other"), F.length(line).alias("chars"))).alias("lines"))
 
-    sizes = [1 << n for n in range(max(4, (2 * min_chars - 1).bit_length()) + 1)]
+    def held_by(start: Column, size: int) -> Column:
+        return reduce(add, [F.get("lines", start + i)["chars"] for i in range(size)]) >= min_chars
 
-    def held(start: Column, size: int) -> Column:
-        return F.aggregate(F.slice("lines", start + 1, size), F.lit(0), lambda chars, line: chars + line["chars"]) >= min_chars
+    def counted(start: Column) -> Column:
+        """Lines until there are enough characters, taken one by one."""
+        none = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("size"))
+        return F.aggregate(F.slice("lines", start + 1, 2 * min_chars), none, lambda held, line: F.when(held["chars"] >= min_chars, held).otherwise(
+            F.struct((held["chars"] + line["chars"]).alias("chars"), (held["size"] + 1).alias("size"))), lambda held: F.when(held["chars"] >= min_chars, held["size"]))
 
     def sized(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.coalesce(*(F.when(held(start, n), n) for n in sizes)).alias("size"))
+        fewest = F.coalesce(*(F.when(held_by(start, n), n) for n in range(1, USUAL_LINES + 1)), counted(start))
+        return F.struct(start.alias("start"), fewest.alias("size"))
+
+    def rounded(place: Column) -> Column:
+        return F.struct(place["start"].alias("start"), F.pow(F.lit(2), F.ceil(F.log2(place["size"]))).cast("int").alias("size"))
 
     def window(place: Column) -> Column:
         part = F.slice("lines", place["start"] + 1, place["size"])
@@ -53,30 +66,32 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
                         F.xxhash64(F.transform(part, lambda line: line["other"])).alias("key"))
 
     starts = F.transform(F.sequence(F.lit(0), F.size("lines") - 1), sized)
-    placed = hashed.select("doc_id", "lines", F.filter(starts, lambda place: place["size"].isNotNull()).alias("places"))
-    return placed.select("doc_id", F.inline(F.transform("places", window)))
+    placed = hashed.select(*DOC, "lines", F.filter(starts, lambda place: place["size"].isNotNull()).alias("places"))
+    longer = F.transform(F.filter("places", lambda place: place["size"].bitwiseAND(place["size"] - 1) != 0), rounded)
+    placed = placed.select(*DOC, "lines", F.concat("places", longer).alias("places"))
+    return placed.select(*DOC, F.inline(F.transform("places", window)))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, removed)``: for each document with later repeats, the sorted numbers (from 0) of their lines.
+    """``(doc_id, digest, removed)``: for each document with later repeats, the sorted numbers (from 0) of their lines.
 
     A run of lines repeats if a window of it also stands earlier: in a document with a smaller id,
-    or further up in the same one.  A null text has no lines; null ids come first and count as one
-    document, as do rows that share an id.
+    or further up in the same one.  A null text has no lines, and null ids come first.  ``digest``, a hash of the
+    text, tells apart rows that share an id; rows with the same id and text count as one document.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    path = f"{scratch_dir(docs.sparkSession, 'line-windows')}/windows"
-    _windows(texts, min_chars).write.parquet(path)
-    windows = docs.sparkSession.read.parquet(path)
-    two_places = (F.min("doc_id") != F.max("doc_id")) | (F.min("at") != F.max("at")) | F.count("doc_id").between(1, F.count("*") - 1)
-    recurring = windows.groupBy("selected").agg(two_places.alias("recurs")).where("recurs").select("selected")
-    matched = windows.join(recurring, "selected", "left_semi").select("selected", "key", "size", F.struct("doc_id", "start").alias("at"))
-    first = matched.groupBy("selected", "key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
-    same_doc = F.col("at.doc_id").eqNullSafe(F.col("first.doc_id"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.hash(text_column).alias("digest"), F.col(text_column).alias("text"))
+    windows = _windows(texts, min_chars)
+    place = F.xxhash64(*DOC, "at")
+    recurring = windows.groupBy("selected").agg((F.min(place) != F.max(place)).alias("recurs")).where("recurs").select("selected")
+    matched = windows.drop("at").join(recurring, "selected", "left_semi").select(
+        F.struct("selected", "key").alias("window"), F.struct(*DOC, "start").alias("at"), "size")
+    first = matched.groupBy("window").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last").drop("last")
+    same_doc = F.struct("at.doc_id", "at.digest").eqNullSafe(F.struct("first.doc_id", "first.digest"))
     start = F.when(same_doc, F.greatest(F.col("at.start"), F.col("first.start") + F.col("size"))).otherwise(F.col("at.start"))
-    later = matched.join(first, ["selected", "key"]).where("at > first").select(
-        F.col("at.doc_id").alias("doc_id"), F.explode(F.sequence(start, F.col("at.start") + F.col("size") - 1)).alias("line"))
-    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed"))
+    later = matched.join(first, "window").where("at > first").select("at.doc_id", "at.digest", start.alias("start"), (F.col("at.start") + F.col("size")).alias("end"))
+    runs = later.where("start < end").groupBy(*DOC).agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    numbers = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["end"] - 1)))
+    return runs.select(*DOC, F.array_sort(F.array_distinct(numbers)).alias("removed"))
 
 
 def without_lines(lines: Column, removed: Column) -> Column:
@@ -99,8 +114,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str = "d
     """
     columns = [c for c in docs.columns if c != "removed_lines"]
     removed = F.col("r.removed")
-    joined = docs.alias("d").join(repeated_lines(docs, min_chars, id_column, text_column).alias("r"),
-                                  F.col(f"d.{id_column}").eqNullSafe(F.col("r.doc_id")), "left")
+    same = F.col(f"d.{id_column}").eqNullSafe(F.col("r.doc_id")) & (F.hash(f"d.{text_column}") == F.col("r.digest"))
+    joined = docs.alias("d").join(repeated_lines(docs, min_chars, id_column, text_column).alias("r"), same, "left")
     # Cut once per text, as a column of its own: within the expression below it would be cut for every removed line.
     cut = F.when(removed.isNotNull(), F.split(F.col(f"d.{text_column}"), AFTER_BREAK))
     parts = joined.select(F.struct(*(F.col(f"d.`{c}`") for c in columns)).alias("row"), removed.alias("removed"), cut.alias("lines"))
