@@ -12,8 +12,9 @@ places, and every window but the earliest is deleted.  Overlapping windows add u
 repeated passage.
 
 Windows are compared through their earliest place, never place by place, so a passage that
-thousands of documents share costs one row for each of them.  Windows around a common line are dealt
-out by their whole text.  All steps are DataFrame functions.
+thousands of documents share costs one row for each of them.  A document's windows are stored once and stay
+in place until it is known which of its selected lines recur; only windows around those are
+dealt out, by their whole text.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -24,17 +25,19 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from causerie.llm.storage import bucketed
 from causerie.tables import read_table
 
 MIN_CHARS = 100
 USUAL_LINES = 4
+GROUPS = 1024  # of line hashes, for a first look at which lines of a document recur
 # Both cut at the same places; the second leaves each line its line break or space.
 BREAK, AFTER_BREAK = r"\n|(?<=[.!?]) ", r"(?<=\n)|(?<=[.!?] )"
 DOC = ["doc_id", "digest"]
 
 
 def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``(doc_id, digest, start, size, selected, at, key)`` of every window.
+    """``(row, doc_id, digest, windows)``: each document's windows ``(start, size, selected, at, key)``.
 
     ``selected`` is the smallest line hash of the window's ``size`` lines and ``at`` its line number.
     ``key`` comes from other hashes of the lines, so that both together identify the window's text.
@@ -65,11 +68,12 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
         return F.struct(place["start"].alias("start"), F.size(part).alias("size"), least["hash"].alias("selected"), (-least["back"]).alias("at"),
                         F.xxhash64(F.transform(part, lambda line: line["other"])).alias("key"))
 
-    starts = F.transform(F.sequence(F.lit(0), F.size("lines") - 1), sized)
-    placed = hashed.select(*DOC, "lines", F.filter(starts, lambda place: place["size"].isNotNull()).alias("places"))
-    longer = F.transform(F.filter("places", lambda place: place["size"].bitwiseAND(place["size"] - 1) != 0), rounded)
-    placed = placed.select(*DOC, "lines", F.concat("places", longer).alias("places"))
-    return placed.select(*DOC, F.inline(F.transform("places", window)))
+    def windows(place: Column) -> Column:
+        fewest = F.array(window(place))
+        return F.when(place["size"].bitwiseAND(place["size"] - 1) == 0, fewest).otherwise(F.concat(fewest, F.array(window(rounded(place)))))
+
+    starts = F.filter(F.transform(F.sequence(F.lit(0), F.size("lines") - 1), sized), lambda place: place["size"].isNotNull())
+    return hashed.select(F.xxhash64(*DOC).alias("row"), *DOC, F.flatten(F.transform(starts, windows)).alias("windows"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -80,11 +84,15 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str =
     text, tells apart rows that share an id; rows with the same id and text count as one document.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.hash(text_column).alias("digest"), F.col(text_column).alias("text"))
-    windows = _windows(texts, min_chars)
-    place = F.xxhash64(*DOC, "at")
-    recurring = windows.groupBy("selected").agg((F.min(place) != F.max(place)).alias("recurs")).where("recurs").select("selected")
-    matched = windows.drop("at").join(recurring, "selected", "left_semi").select(
-        F.struct("selected", "key").alias("window"), F.struct(*DOC, "start").alias("at"), "size")
+    by_doc = bucketed(_windows(texts, min_chars), "line_windows", "row")
+    places = by_doc.select("row", F.explode("windows").alias("w")).select("w.selected", F.xxhash64("row", "w.at").alias("place"))
+    recurring = places.groupBy("selected").agg((F.min("place") != F.max("place")).alias("recurs")).where("recurs").select("selected")
+    lines = by_doc.select("row", F.explode(F.array_distinct(F.transform("windows", lambda w: w["selected"]))).alias("selected"))
+    group = F.pmod("selected", F.lit(GROUPS)).cast("int")
+    around = lines.join(recurring, "selected", "left_semi").groupBy("row").agg(F.collect_set(group).alias("groups"))
+    near = F.filter("windows", lambda w: F.array_contains("groups", F.pmod(w["selected"], F.lit(GROUPS)).cast("int")))
+    matched = by_doc.join(around, "row").select(*DOC, F.explode(near).alias("w")).select(
+        F.struct("w.selected", "w.key").alias("window"), F.struct(*DOC, "w.start").alias("at"), "w.size")
     first = matched.groupBy("window").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last").drop("last")
     same_doc = F.struct("at.doc_id", "at.digest").eqNullSafe(F.struct("first.doc_id", "first.digest"))
     start = F.when(same_doc, F.greatest(F.col("at.start"), F.col("first.start") + F.col("size"))).otherwise(F.col("at.start"))
