@@ -1,10 +1,10 @@
 """Repeated runs of lines, found by winnowing and deleted where they come later.
 
 Long lines are cut at sentence ends, so that a passage pasted into running text is found as well;
-"line" means such a piece below.  A window starts at every line and takes the fewest lines that hold
-``min_chars`` characters; a second one goes on to 1, 2, 4, 8 or more lines, so that the short end of a
-repeated passage is covered too.  Search ends where lines of one character would do even if every other line
-were blank.  Of a window's lines the one with the smallest hash is selected.  Two places that share a
+"line" means such a piece below.  A window starts at every line and takes 1, 2, 4, 8 or more lines,
+the fewest that hold ``min_chars`` characters.  Doubling ends where lines of one character would
+do even if every other line were blank.  A repeat is found if it fills a window, so three lines that
+hold ``min_chars`` are not enough where it takes four to be a window.  Of a window's lines the one with the smallest hash is selected.  Two places that share a
 window select the same line there, so a selected line that the corpus holds once rules out every
 repeat around it.  Where selected lines do recur, their positions are joined and the match is
 extended both ways: each window around such a line is compared with the windows of all other
@@ -19,9 +19,6 @@ dealt out, by their whole text.  All steps are DataFrame functions.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +26,6 @@ from causerie.llm.storage import bucketed
 from causerie.tables import read_table
 
 MIN_CHARS = 100
-USUAL_LINES = 4
 GROUPS = 1024  # of line hashes, for a first look at which lines of a document recur
 # Both cut at the same places; the second leaves each line its line break or space.
 BREAK, AFTER_BREAK = r"\n|(?<=[.!?]) ", r"(?<=\n)|(?<=[.!?] )"
@@ -46,21 +42,13 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     hashed = lines.select(*DOC, F.transform("lines", lambda line, i: F.struct(
         F.xxhash64(line).alias("hash"), (-i).alias("back"), F.xxhash64(F.lit(1), line).alias("other"), F.length(line).alias("chars"))).alias("lines"))
 
-    def held_by(start: Column, size: int) -> Column:
-        return reduce(add, [F.get("lines", start + i)["chars"] for i in range(size)]) >= min_chars
+    sizes = [1 << n for n in range(max(4, (2 * min_chars - 1).bit_length()) + 1)]
 
-    def counted(start: Column) -> Column:
-        """Lines until there are enough characters, taken one by one."""
-        none = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("size"))
-        return F.aggregate(F.slice("lines", start + 1, 2 * min_chars), none, lambda held, line: F.when(held["chars"] >= min_chars, held).otherwise(
-            F.struct((held["chars"] + line["chars"]).alias("chars"), (held["size"] + 1).alias("size"))), lambda held: F.when(held["chars"] >= min_chars, held["size"]))
+    def held(start: Column, size: int) -> Column:
+        return F.aggregate(F.slice("lines", start + 1, size), F.lit(0), lambda chars, line: chars + line["chars"]) >= min_chars
 
     def sized(start: Column) -> Column:
-        fewest = F.coalesce(*(F.when(held_by(start, n), n) for n in range(1, USUAL_LINES + 1)), counted(start))
-        return F.struct(start.alias("start"), fewest.alias("size"))
-
-    def rounded(place: Column) -> Column:
-        return F.struct(place["start"].alias("start"), F.pow(F.lit(2), F.ceil(F.log2(place["size"]))).cast("int").alias("size"))
+        return F.struct(start.alias("start"), F.coalesce(*(F.when(held(start, n), n) for n in sizes)).alias("size"))
 
     def window(place: Column) -> Column:
         part = F.slice("lines", place["start"] + 1, place["size"])
@@ -68,12 +56,9 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
         return F.struct(place["start"].alias("start"), F.size(part).alias("size"), least["hash"].alias("selected"), (-least["back"]).alias("at"),
                         F.xxhash64(F.transform(part, lambda line: line["other"])).alias("key"))
 
-    def windows(place: Column) -> Column:
-        fewest = F.array(window(place))
-        return F.when(place["size"].bitwiseAND(place["size"] - 1) == 0, fewest).otherwise(F.concat(fewest, F.array(window(rounded(place)))))
-
-    starts = F.filter(F.transform(F.sequence(F.lit(0), F.size("lines") - 1), sized), lambda place: place["size"].isNotNull())
-    return hashed.select(F.xxhash64(*DOC).alias("row"), *DOC, F.flatten(F.transform(starts, windows)).alias("windows"))
+    starts = F.transform(F.sequence(F.lit(0), F.size("lines") - 1), sized)
+    placed = hashed.select(*DOC, "lines", F.filter(starts, lambda place: place["size"].isNotNull()).alias("places"))
+    return placed.select(F.xxhash64(*DOC).alias("row"), *DOC, F.transform("places", window).alias("windows"))
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
