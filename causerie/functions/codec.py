@@ -29,15 +29,22 @@ def parse_payload(text: Column, keys: list[str] = WIRE_KEYS) -> Column:
 
     Spark's parser stops after the first value of a text, so the payload is
     parsed as the first element of an array whose second element is a mark:
-    anything that follows the object keeps the mark from its place.
+    anything that follows the object keeps the mark from its place.  The mark is
+    a hash of the payload, so that no payload holds its own.
     """
     schema = ", ".join(f"{k}: STRING" for k in [*keys, "_end"])
-    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"1"}]')), f"array<struct<{schema}>>", STRICT)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), F.xxhash64(text), F.lit('"}]')), f"array<struct<{schema}>>", STRICT)
 
 
-def one_object(parsed: Column) -> Column:
+def one_object(parsed: Column, text: Column) -> Column:
     """The message struct, or NULL unless the payload is one complete JSON object."""
-    return F.when((F.size(parsed) == 2) & parsed[1]["_end"].isNotNull(), parsed[0])
+    return F.when((F.size(parsed) == 2) & (parsed[1]["_end"] == F.xxhash64(text).cast("string")), parsed[0])
+
+
+def number_as_written(text: Column, key: str, value: Column) -> Column:
+    """``value`` of ``key``, or its digits in the payload if it is a number that the parser writes anew, such as 1.10."""
+    written = F.nullif(F.regexp_extract(text, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1), F.lit(""))
+    return F.when(value.contains(".") | value.contains("E"), F.coalesce(written, value)).otherwise(value)
 
 
 def has_known_key(text: Column) -> Column:

@@ -146,7 +146,11 @@ class KeyedCountTable:
         Writing the same batch id again replaces that commit with the same
         rows, which is what makes a redelivered micro-batch harmless.
         """
-        self._write(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"b{batch_id:020d}")
+        self.apply_batches(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def apply_batches(self, batches: DataFrame, last_id: int) -> None:
+        """Apply consecutive micro-batches, told apart by ``batch_id``, as one commit named after the last."""
+        self._write(batches, f"b{last_id:020d}")
 
     def apply_deliveries(self, deliveries: DataFrame, attempt_col: str | None = "attempt") -> None:
         """Apply many delivered batches at once, as one new commit.

@@ -48,8 +48,10 @@ def decode_log(log: DataFrame, keep: tuple[str, ...] = ("log_offset",),
     used = [name for name in WIRE_KEY if name in fields or (with_outcome and name == "event_time")]
     keys = list(dict.fromkeys(WIRE_KEY[name] for name in used))
     parsed = (log.select(*keep, "value", codec.parse_payload(text, keys).alias("_parsed"))
-              .select(*keep, "value", codec.one_object(F.col("_parsed")).alias("_message")))
+              .select(*keep, "value", codec.one_object(F.col("_parsed"), text).alias("_message")))
     values = {name: F.col("_message").getField(WIRE_KEY[name]) for name in used}
+    if "user_id" in values:
+        values["user_id"] = codec.number_as_written(text, WIRE_KEY["user_id"], values["user_id"])
     if "event_time" in values:
         values["event_time"] = parse_event_time(values["event_time"])
     cols = [F.col(c) for c in keep] + [values[name].alias(name) for name in fields]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from causerie.sources.archive import archive_messages, parse_archive_records
-from causerie.streaming.backfill import backfill_counts, backfill_table, message_counts
+from causerie.streaming.backfill import backfill_counts, backfill_table, message_counts, uncounted_batches
 from causerie.streaming.publish import assign_send_batches
 from tests.test_archive import ARCHIVE
 
@@ -30,6 +30,17 @@ def test_batch_size_does_not_change_counts(spark, tmp_folder):
     assert ("month", "2024-01", 12) in results[0]
 
 
+def test_micro_batches_are_bounded_and_a_commit_reads_its_own(spark, tmp_folder):
+    stop = spark.createDataFrame([], "word STRING")
+    path, valid = f"{tmp_folder}/bounded", _messages(spark).count()
+    backfill_counts(spark, _messages(spark), stop, path, batch_size=3, commit_batches=2)
+    sizes = [r["count"] for r in backfill_table(spark, path).stored_rows().where("metric = 'file'").collect()]
+    assert max(sizes) == 3 and sum(sizes) == valid
+    batches = uncounted_batches(_messages(spark), spark.createDataFrame([], "file_name STRING, done BIGINT"), 5, 3, 2)
+    per_commit = batches.groupBy("commit_no").agg(F.count_distinct("batch_id").alias("n"), F.min("batch_id").alias("low")).orderBy("commit_no").collect()
+    assert [(r.commit_no, r.low) for r in per_commit] == [(i, 5 + 2 * i) for i in range(len(per_commit))] and {r.n for r in per_commit[:-1]} == {2}
+
+
 def test_resume_counts_every_record_once(spark, tmp_folder):
     """Stop after one batch of two records per file; a first file appears, all files grow, batches change size."""
     stop = spark.createDataFrame([], "word STRING")

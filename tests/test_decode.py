@@ -90,3 +90,11 @@ def test_hour_and_weekday_in_utc(spark):
     ts = parse_event_time(F.col("d"))
     got = [(r.w, r.h) for r in df.select(utc_weekday(ts).alias("w"), utc_hour(ts).alias("h")).collect()]
     assert got == [(7, 23), (7, 22), (3, 23)]
+
+
+def test_numbers_keep_their_digits_and_marks_cannot_be_imitated(spark):
+    # Made-up payloads.
+    rows = _decode(spark, ['{"UserID": 1.10}', '{"UserID":1e5,"Message":"\\"UserID\\":7.5"}', '{"UserID":"1.50"}', '{"UserID":-12.0E+3}',
+                           '{"UserID":"11"},{"_end":"1"}]', '{"UserID":123456789012345678901234567890}'])
+    assert [r["user_id"] for r in rows] == ["1.10", "1e5", "1.50", "-12.0E+3", None, "123456789012345678901234567890"]
+    assert rows[4]["outcome"] == "bad_json"
