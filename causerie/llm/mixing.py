@@ -82,7 +82,7 @@ def alternating_schedules(sources: DataFrame) -> DataFrame:
 
 def plan_mix(docs: DataFrame, schedules: Callable[[DataFrame], DataFrame] = alternating_schedules, share: float = 1.5,
              max_repeats: float = 2.0, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """``(doc_id, source, size, source_size, target, taken, parts)`` of every row of ``docs``.
+    """``(doc_id, digest, source, size, source_size, target, taken, parts)`` of every row of ``docs``.
 
     ``schedules`` maps the sources, ranked from 0 by code point with null last, to
     ``(source_rank, schedule)``.  A source's documents are read in a fixed shuffled order, again
@@ -90,10 +90,10 @@ def plan_mix(docs: DataFrame, schedules: Callable[[DataFrame], DataFrame] = alte
     meets its target to the word.  ``parts`` has the training position and the number of words of
     each time a document is taken; it is empty for documents that the mix leaves out, among them
     all without a word.  A null text has no words.  Rows that repeat an id are taken in turn like
-    any others.  An empty table gives no rows.
+    any others; ``digest``, a hash of the text, tells them apart.  An empty table gives no rows.
     """
     sized = checkpointed(docs.select(
-        F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
+        F.col(id_column).alias("doc_id"), F.hash(text_column).alias("digest"), F.col(source_column).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn(
         "source_rank", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
@@ -112,8 +112,8 @@ def plan_mix(docs: DataFrame, schedules: Callable[[DataFrame], DataFrame] = alte
 
     turns = F.sequence(F.lit(0), F.greatest(F.coalesce(F.ceil(F.try_divide(words, F.col("source_size"))), F.lit(1)) - 1, F.lit(0)))
     parts = F.when(F.col("size") * words > 0, F.filter(F.transform(turns, part), lambda x: x["words"] > 0))
-    return placed.select("doc_id", "source", "size", "source_size", "target", parts.alias("parts")).select(
-        "doc_id", "source", "size", "source_size", "target",
+    return placed.select("doc_id", "digest", "source", "size", "source_size", "target", parts.alias("parts")).select(
+        "doc_id", "digest", "source", "size", "source_size", "target",
         F.coalesce(F.aggregate("parts", F.lit(0).cast("long"), lambda total, x: total + x["words"]), F.lit(0)).alias("taken"),
         F.coalesce("parts", F.array().cast("array<struct<position: double, words: bigint>>")).alias("parts"))
 
@@ -122,10 +122,11 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as they are taken, sorted by training position.
 
     Columns stay as they are; where only a document's first words are taken, its text ends after
-    them.  Rows that share a ``doc_id`` share one plan.
+    them.  Rows that share both ``doc_id`` and text share one plan.
     """
-    plan = plan_mix(docs, **options).groupBy("doc_id").agg(F.min("parts").alias("parts"), F.max("size").alias("size"))
-    taken = (docs.alias("d").join(plan.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")))
+    plan = plan_mix(docs, **options).groupBy("doc_id", "digest").agg(F.max("parts").alias("parts"), F.max("size").alias("size"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.hash("d.text") == F.col("p.digest"))
+    taken = (docs.alias("d").join(plan.alias("p"), same)
              .select("d.*", F.col("p.size").alias("_mix_size"), F.explode("p.parts").alias("_mix_part"))
              .orderBy("_mix_part.position", "doc_id"))
     pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")

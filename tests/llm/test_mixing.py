@@ -60,3 +60,9 @@ def test_repeated_ids_null_ids_and_empty_tables(documents):
     assert mixed_documents(docs).count() >= 3
     assert plan_mix(documents()).collect() == [] == mixed_documents(documents()).collect()
     assert plan_mix(documents((1, None))).first().taken == 0
+
+
+def test_an_empty_row_does_not_take_others_of_its_id_along(documents):
+    docs = documents((1, "a b c", "x"), (1, "", "x"), (None, "d e f", "x"), (None, None, "x"), (2, "g", "x"))
+    texts = {r.text for r in mixed_documents(docs).collect()}
+    assert {"a b c", "d e f", "g"} <= texts
