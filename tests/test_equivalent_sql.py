@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from causerie.plans import activity, community, quality, reports, sinks, words
+from causerie.plans import activity, authors, community, quality, reports, sinks, words
 from tests.conftest import duck, normalize
 
 CASES = {
@@ -56,6 +56,7 @@ CASES = {
     "corpus_summary": (quality.run_corpus_summary, quality.CORPUS_SUMMARY_SQL),
     "sink_replace_merge": (sinks.run_sink_replace_merge, sinks.SINK_REPLACE_MERGE_SQL),
     "user_retention": (community.run_user_retention, community.USER_RETENTION_SQL),
+    "message_authors": (authors.run_message_authors, authors.MESSAGE_AUTHORS_SQL),
     "channel_conversations": (community.run_channel_conversations, community.CHANNEL_CONVERSATIONS_SQL),
     "sink_merge_history": (sinks.run_sink_merge_history, sinks.SINK_MERGE_HISTORY_SQL),
     "sink_additive_merge": (sinks.run_sink_additive_merge, sinks.SINK_ADDITIVE_MERGE_SQL),
