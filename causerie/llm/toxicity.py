@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from causerie.llm.storage import stored
 from causerie.tables import read_table
 
 MAX_ROWS, MAX_WORDS, MIN_TEXTS, MIN_LIFT = 50_000, 5_000, 5, 8.0
@@ -102,7 +103,8 @@ def fit_severity(docs: DataFrame, grades: DataFrame, max_rows: int = MAX_ROWS, m
     """
     sample = (grades.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna().distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rows))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")  # at most max_rows small rows
+    graded_docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")  # at most max_rows small rows
+    texts = stored(graded_docs, "graded-texts")  # read three times, so all documents are read once
     totals = texts.agg(F.count_if(F.col("grade") > 0), F.count_if(F.col("grade") == 0)).first()
     lift = (F.col("toxic") / (totals[0] or 1)) / ((F.col("clean") + 0.5) / (totals[1] + 1))
     chosen = (_word_counts(texts).where((F.col("toxic") >= MIN_TEXTS) & (lift >= MIN_LIFT))
