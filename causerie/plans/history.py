@@ -79,10 +79,12 @@ def run_quarantine_repair(spark: SparkSession, data_dir: str, out: str | None =
     read, and all others to ``<out>/quarantine``; return the mended messages."""
     root = out or scratch_dir(spark, "repair")
     log = tables.read_table(spark, data_dir, tables.MESSAGE_LOG)
-    records = decode_log(log, with_outcome=True, fields=tuple(FIELDS))
-    mended = repair_records(records)
-    log.drop("value").join(mended, "log_offset").write.mode("overwrite").parquet(f"{root}/replay")
+    about = log.drop("value").columns
+    found = f"{scratch_dir(spark, 'faulty')}/records"  # stored, so that the log is decoded once
+    decode_log(log, keep=tuple(about), with_outcome=True, fields=tuple(FIELDS)).where(F.col("outcome") != OK).write.parquet(found)
+    faulty = spark.read.parquet(found)
+    faulty.select(*about).join(repair_records(faulty), "log_offset").write.mode("overwrite").parquet(f"{root}/replay")
     replay = spark.read.parquet(f"{root}/replay")
-    (quarantine(records).join(replay.select("log_offset"), "log_offset", "left_anti")
+    (quarantine(faulty).join(replay.select("log_offset"), "log_offset", "left_anti")
      .write.mode("overwrite").parquet(f"{root}/quarantine"))
     return decode_log(replay)

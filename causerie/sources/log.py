@@ -42,13 +42,15 @@ def decode_log(log: DataFrame, keep: tuple[str, ...] = ("log_offset",),
     Columns: ``keep`` + ``fields``, by default ``event_time, channel,
     server_id, server_name, user_id, message, attachments`` (+ ``outcome`` and
     ``payload`` when ``with_outcome``).  ``date``, the date as written, comes
-    only when asked for.  Each payload is parsed once, for the fields asked for.
+    only when asked for.  Each payload is parsed once, for the fields asked for:
+    ``explode`` of the one message keeps a later filter from moving below the
+    parser, where it would parse the payload again for each use of a field.
     """
     text = codec.payload_text(F.col("value"))
     used = [name for name in WIRE_KEY if name in fields or (with_outcome and name == "event_time")]
     keys = list(dict.fromkeys(WIRE_KEY[name] for name in used))
     parsed = (log.select(*keep, "value", codec.parse_payload(text, keys).alias("_parsed"))
-              .select(*keep, "value", codec.one_object(F.col("_parsed"), text).alias("_message")))
+              .select(*keep, "value", F.explode(F.array(codec.one_object(F.col("_parsed"), text))).alias("_message")))
     values = {name: F.col("_message").getField(WIRE_KEY[name]) for name in used}
     if "user_id" in values:
         values["user_id"] = codec.number_as_written(text, WIRE_KEY["user_id"], values["user_id"])

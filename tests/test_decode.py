@@ -98,3 +98,10 @@ def test_numbers_keep_their_digits_and_marks_cannot_be_imitated(spark):
                            '{"UserID":"11"},{"_end":"1"}]', '{"UserID":123456789012345678901234567890}'])
     assert [r["user_id"] for r in rows] == ["1.10", "1e5", "1.50", "-12.0E+3", None, "123456789012345678901234567890"]
     assert rows[4]["outcome"] == "bad_json"
+
+
+def test_a_filter_does_not_parse_payloads_again(spark):
+    log = spark.createDataFrame([(0, b"{}")], "log_offset BIGINT, value BINARY").repartition(1)
+    for condition in ("event_time IS NOT NULL", "outcome != 'ok'"):
+        plan = decode_log(log, with_outcome=True).where(condition)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
