@@ -11,7 +11,7 @@ next.  They are forgotten once every partition has been read far enough that no
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,13 +43,17 @@ def mark_resends(records: DataFrame, window: int) -> DataFrame:
     return marked.unionByName(records.where("digest IS NULL").withColumn("resend", F.lit(False)))
 
 
-def _changes(marked: DataFrame) -> DataFrame:
-    """``value, change``: what the new records of a micro-batch add to the counts of their value."""
-    new = marked.where("counted IS NULL")
-    taken_back = marked.where("counted AND resend").groupBy("digest").agg((-F.count(F.lit(1))).alias("change"))
+def _digest() -> Column:
+    """The first 128 bits of the value's SHA-256."""
+    return F.unhex(F.substring(F.sha2("value", 256), 1, 32))
+
+
+def _taken_back(batch: DataFrame, marked: DataFrame) -> DataFrame:
+    """``value, change``: what the resends that were not known before take back from the counts of their value."""
+    taken_back = marked.where("resend AND coalesce(counted, true)").groupBy("digest").agg((-F.count(F.lit(1))).alias("change"))
     # Only a new record can make an older one a resend, so the batch holds the value of each.
-    values = new.join(taken_back, "digest").groupBy("digest").agg(F.any_value("value").alias("value"), F.any_value("change").alias("change"))
-    return new.where("NOT resend").select("value", F.lit(1).cast("bigint").alias("change")).unionByName(values.select("value", "change"))
+    values = batch.select(_digest().alias("digest"), "value").join(taken_back, "digest")
+    return values.groupBy("digest").agg(F.any_value("value").alias("value"), F.any_value("change").alias("change")).drop("digest")
 
 
 def start_counts_without_resends(log_stream: DataFrame, folder: str, partitions: list[int], stop_words: DataFrame,
@@ -64,10 +68,9 @@ def start_counts_without_resends(log_stream: DataFrame, folder: str, partitions:
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = BatchState(spark, folder, batch_id)
-        arrived = batch.select(F.unhex(F.sha2("value", 256)).alias("digest"), F.unix_micros("log_time").alias("at"), "log_offset", "log_partition",
-                               F.lit(None).cast("boolean").alias("counted"), "value")
-        recent = state.before("recent", RECENT).withColumn("value", F.lit(None).cast("binary"))
-        marked = state.leave("marked", mark_resends(recent.unionByName(arrived), window))
+        arrived = batch.select(_digest().alias("digest"), F.unix_micros("log_time").alias("at"), "log_offset", "log_partition",
+                               F.lit(None).cast("boolean").alias("counted"))
+        marked = state.leave("marked", mark_resends(state.before("recent", RECENT).unionByName(arrived), window))
 
         read = marked.where("counted IS NULL").select("log_partition", "at").unionByName(state.before("newest", "log_partition INT, at BIGINT"))
         newest = state.leave("newest", read.groupBy("log_partition").agg(F.max("at").alias("at")))
@@ -77,7 +80,9 @@ def start_counts_without_resends(log_stream: DataFrame, folder: str, partitions:
             kept = kept.where(F.col("at") >= min(reached.values()) - window)
         state.leave("recent", kept)
 
-        decoded = decode_log(_changes(marked), keep=("change",), fields=("event_time", "user_id", "message"))
+        # Every record counts 1 at first, so that only the values of resends have to be looked up.
+        changes = batch.select("value", F.lit(1).cast("bigint").alias("change")).unionByName(state.leave("taken_back", _taken_back(batch, marked)))
+        decoded = decode_log(changes, keep=("change",), fields=("event_time", "user_id", "message"))
         keys = {"word": remove_stop_words(decoded.select("change", F.explode(tokens(F.col("message"))).alias("word")), stop_words).withColumnRenamed("word", "group_key"),
                 "month": decoded.select("change", month_key(F.col("event_time")).alias("group_key")),
                 "user": decoded.select("change", F.col("user_id").alias("group_key"))}

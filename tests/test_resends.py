@@ -41,3 +41,4 @@ def test_earlier_records_may_be_read_later(spark, tmp_folder, cuts):
     found = {(r.metric, r.group_key): r["count"] for r in counts_without_resends(spark, f"{tmp_folder}/job").collect()}
     assert sum(users.values()) < len(records)
     assert found == {(m, k): n for m, c in (("word", words), ("month", months), ("user", users)) for k, n in c.items()}
+    assert "value" not in spark.read.parquet(f"{tmp_folder}/job/marked/even").columns  # whole messages are not shuffled to find resends
