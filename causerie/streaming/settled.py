@@ -82,7 +82,8 @@ def start_settled(log_stream: DataFrame, step: Step, folder: str, partitions: li
         state = BatchState(batch.sparkSession, folder, batch_id)
         maxima = state.before("maxima", "log_partition INT, newest BIGINT, batch_id BIGINT")
         decoded = decode_log(batch, keep=("log_offset", "log_partition"), fields=("event_time", *fields))
-        dated = decoded.where(F.col("event_time").isNotNull()).withColumn("_micros", F.unix_micros("event_time"))
+        # Stored, as it is read three times below and decoding costs more than all else.
+        dated = state.leave("dated", decoded.where(F.col("event_time").isNotNull()).withColumn("_micros", F.unix_micros("event_time")))
         rows = max_before(dated, "log_partition", "log_offset", "_micros").join(maxima.select("log_partition", "newest"), "log_partition", "left")
         in_time = rows.where(F.coalesce(F.greatest("max_before", "newest") - F.col("_micros") <= delay, F.lit(True)))
         timely = in_time.select("log_offset", "event_time", *fields)

@@ -8,9 +8,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from causerie.operators.asof import as_of
-from causerie.sources.log import LOG_SCHEMA, read_log_stream
+from causerie.sources.log import LOG_SCHEMA, decode_log, read_log_stream
+from causerie.streaming import settled
 from causerie.streaming.conversations import ended_conversations, mention_replies, start_conversations, start_mention_replies
 from causerie.streaming.counters import await_all
 
@@ -71,6 +73,14 @@ def test_conversations_are_reported_once_they_have_ended(spark, tmp_folder, seed
     assert expected and sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_each_record_is_decoded_once(spark, tmp_folder, monkeypatch):
+    decoded = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda offset: decoded.add(1) or offset, "bigint").asNondeterministic()
+    monkeypatch.setattr(settled, "decode_log", lambda *args, **named: decode_log(*args, **named).withColumn("log_offset", seen("log_offset")))
+    run(spark, tmp_folder, made_up_log(1), [], start_conversations)
+    assert decoded.value == 160
+
+
 @pytest.mark.parametrize("seed, cuts", [(3, []), (3, [50, 51, 120])])
 def test_the_first_answer_to_each_mention(spark, tmp_folder, seed, cuts):
     records = made_up_log(seed)
