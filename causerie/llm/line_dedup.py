@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causerie.llm.storage import bucketed
+from causerie.storage import bucketed
 from causerie.tables import read_table
 
 MIN_CHARS = 100

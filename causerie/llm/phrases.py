@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from causerie.llm.storage import bucketed, checkpointed, stored
+from causerie.llm.storage import checkpointed
+from causerie.storage import bucketed, stored
 from causerie.tables import read_table
 
 BLOCK_CHARS = 1 << 24

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from causerie.llm.storage import stored
+from causerie.storage import stored
 from causerie.tables import read_table
 
 MAX_ROWS, MAX_WORDS, MIN_TEXTS, MIN_LIFT = 50_000, 5_000, 5, 8.0

@@ -28,3 +28,10 @@ def test_phrases_of_any_length(spark):
 
 def test_no_phrases(spark):
     assert frequent_phrases(spark.createDataFrame([], "user_id STRING, message STRING")).isEmpty()
+
+
+def test_user_spread_over_blocks_counts_once(spark):
+    """A user who writes more than a block holds is one user still."""
+    rows = [("bot", "good day all")] * 40 + [("a", "good day"), ("b", "Good day"), ("b", "day all")]  # made up for this test
+    found = frequent_phrases(spark.createDataFrame(rows, "user_id STRING, message STRING").repartition(3), 2, block_chars=60)
+    assert sorted(map(tuple, found.collect())) == [("day all", 2, 2, 41), ("good day", 2, 3, 42)]
