@@ -6,14 +6,17 @@ grouped and counted over the corpus, and only occurrences of frequent phrases ar
 next word is added.  Whatever is frequent consists of frequent parts, so nothing is missed.
 
 The relation is stored by blocks of some million characters.  A block's occurrences stay where they
-are: what travels is one row for each different phrase in it, with its number of uses, and back
-comes which of them are frequent.  A phrase that fills the corpus is one row for each block.
+are: what travels are the different phrases in it, with their numbers of uses, and back comes which
+of them are frequent.  A phrase that fills the corpus travels once for each block.  Most pairs of
+neighbours are rare and there are nearly as many as words, so they travel packed, in one row for each
+block and share of all pairs, are summed share by share, and the answers come back packed too.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -31,6 +34,9 @@ BLOCK_CHARS = 1 << 24
 # A block's number leaves room for the numbers of the phrases in it.
 NUMBER_BITS = 30
 BLOCKS_BITS = 13  # of a partition
+# Pairs are dealt out into this many shares, and more in a corpus of more than this many words for each.
+SHARES = 1 << 10
+SHARE_WORDS = 1 << 21
 ENDS = b".,;:!?\n\x0b\x0c\r"
 FOLD = bytes.maketrans(ascii_uppercase.encode() + ENDS + b"\t", ascii_lowercase.encode() + b"\n" * len(ENDS) + b" ")
 
@@ -50,17 +56,33 @@ def word_occurrences(texts: list[str]) -> tuple[np.ndarray, pa.Array]:
     return np.insert(words.indices.to_numpy(), np.flatnonzero(np.diff(piece)) + 1, -1), words.dictionary
 
 
-def neighbours(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def neighbours(codes: np.ndarray, ids: np.ndarray, shares: int) -> tuple[np.ndarray, pa.Table]:
     """Each position merge-joined with the next one.
 
-    Returns the number of the pair that starts at each position, or -1, the different pairs as
-    ``left * width + right``, and how often each occurs.
+    Returns the number of the pair that starts at each position, or -1, and the different pairs by
+    number: their ``share`` of all pairs, by which they ascend, the ids ``left`` and ``right``, and their ``uses``.
     """
     at = np.flatnonzero((codes[:-1] >= 0) & (codes[1:] >= 0))
+    width = max(1, len(ids))
     pairs, found, uses = np.unique(codes[at].astype(np.int64) * width + codes[at + 1], return_inverse=True, return_counts=True)
+    left, right = ids[pairs // width], ids[pairs % width]
+    mixed = (left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    share = ((mixed >> np.uint64(32)) % np.uint64(shares)).astype(np.int32)
+    order = np.argsort(share, kind="stable")
+    number = np.empty(len(order), np.int32)
+    number[order] = np.arange(len(order))
     joined = np.full(len(codes), -1, np.int32)
-    joined[at] = found
-    return joined, pairs, uses
+    joined[at] = number[found]
+    return joined, pa.table({"share": share[order], "left": left[order], "right": right[order], "uses": uses[order]})
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The lowest bytes of all ``values``, then the next ones: the upper bytes, nearly all alike, compress to almost nothing."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
 def _one(values: np.ndarray | pa.Array) -> pa.Array:
@@ -91,27 +113,71 @@ def _word_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from cut(held)
 
 
-def _pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _runs(values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """Where each run of equal ``values`` starts, and the runs."""
+    starts = np.flatnonzero(np.diff(values, prepend=-1))
+    return starts, [slice(*ends) for ends in pairwise([*starts.tolist(), len(values)])]
+
+
+def pack_pairs(block: int, pairs: pa.Table) -> pa.RecordBatch:
+    """A row for each share of a block's ``pairs``, with the number ``at`` of its first one."""
+    share, left, right, uses = (column.to_numpy() for column in pairs.columns)
+    starts, parts = _runs(share)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(share[starts]), pa.array((block << NUMBER_BITS) + starts), pa.array([packed(np.diff(left[part], prepend=0)) for part in parts], pa.binary()),
+         pa.array([packed(right[part]) for part in parts], pa.binary()), pa.array([packed(uses[part]) for part in parts], pa.binary())],
+        ["share", "at", "left", "right", "uses"])
+
+
+def frequent_pairs(rows: pa.Table, least: int) -> pa.Table:
+    """The pairs of a share, packed in ``rows`` of all blocks, that have ``least`` uses.
+
+    Returns a row for each pair, with its ``id``, and one for each block, with the ``numbers`` and ``ids`` of its frequent pairs.
+    """
+    lefts, rights, counts = ([unpacked(data) for data in rows[name].to_pylist()] for name in ("left", "right", "uses"))
+    at = np.concatenate([first + np.arange(len(part)) for first, part in zip(rows["at"].to_pylist(), lefts, strict=True)])
+    left, right, uses = np.concatenate([np.cumsum(part) for part in lefts]), np.concatenate(rights), np.concatenate(counts)
+    order = np.lexsort((right, left))
+    at, left, right, uses = at[order], left[order], right[order], uses[order]
+    starts = np.flatnonzero(np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])))
+    group = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(at)))
+    sums, ids = np.add.reduceat(uses, starts), np.minimum.reduceat(at, starts)
+    held = np.flatnonzero(sums[group] >= least)
+    held = held[np.argsort(at[held])]
+    at, known = at[held], ids[group[held]]
+    blocks, numbers = at >> NUMBER_BITS, at & ((1 << NUMBER_BITS) - 1)
+    firsts, parts = _runs(blocks)
+    answers = pa.table({"block": blocks[firsts], "numbers": pa.array([packed(numbers[part]) for part in parts], pa.binary()),
+                        "ids": pa.array([packed(known[part]) for part in parts], pa.binary())})
+    found = np.flatnonzero(sums >= least)
+    pairs = pa.table({"id": ids[found], "left": left[starts[found]], "right": right[starts[found]], "a": sums[found]})
+    return pa.concat_tables([answers, pairs], promote_options="default")
+
+
+def _pairs(shares: int) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
     """Different pairs of neighbouring phrases in each block."""
-    for batch in batches:
-        for block, codes, ids in zip(*batch.columns, strict=True):
-            names = ids.values.to_numpy()
-            _, pairs, uses = neighbours(codes.values.to_numpy(), len(names))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((block.as_py() << NUMBER_BITS) + np.arange(len(pairs))), pa.array(names[pairs // max(1, len(names))]),
-                 pa.array(names[pairs % max(1, len(names))]), pa.array(uses)], ["at", "left", "right", "uses"])
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, codes, ids in zip(*batch.columns, strict=True):
+                yield pack_pairs(block.as_py(), neighbours(codes.values.to_numpy(), ids.values.to_numpy(), shares)[1])
+
+    return run
 
 
-def _kept(joined: bool) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
-    """The occurrences of frequent phrases: of the block's own ones, or of those ``joined`` from neighbours."""
+def _kept(shares: int | None) -> Callable[[Batches], Iterator[pa.RecordBatch]]:
+    """The occurrences of frequent phrases: of the block's own ones, or of pairs of neighbours, if dealt out into ``shares``."""
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, codes, width, frequent in zip(*batch.columns, strict=True):
-                numbers, ids = (part.to_numpy() for part in frequent.values.flatten())
+            for block, codes, parts, frequent in zip(*batch.columns, strict=True):
+                numbers, ids = (np.concatenate([unpacked(data) for data in part.to_pylist()]) if shares else part.to_numpy()
+                                for part in frequent.values.flatten())
+                order = np.argsort(ids)
+                numbers, ids = numbers[order], ids[order]
                 found = codes.values.to_numpy()
-                if joined:
-                    found = neighbours(found, width.as_py())[0]
+                if shares:
+                    found = neighbours(found, parts.values.to_numpy(), shares)[0]
                 renumber = np.full(max(found.max(initial=0), numbers.max(initial=0)) + 2, -1, np.int32)  # the last one is for -1
                 renumber[numbers] = np.arange(len(numbers))
                 found = renumber[found]
@@ -141,22 +207,27 @@ def phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tuple[DataFra
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")), F.coalesce("text", F.lit("")))
     occurrences = bucketed(rows.mapInArrow(_word_blocks, "block long, lang string, codes array<int>, words array<string>, uses array<long>"), "words", "block")
-    totals = occurrences.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda n, uses: n + uses)).alias("n"))
+    totals = checkpointed(occurrences.groupBy("lang").agg(F.sum(F.aggregate("uses", F.lit(0).cast("long"), lambda n, uses: n + uses)).alias("n")))
+    shares = max(SHARES, (totals.agg(F.sum("n")).first()[0] or 0) // SHARE_WORDS)
     counts = (occurrences.select("block", "lang", F.posexplode(F.arrays_zip("words", "uses")).alias("number", "word"))
               .select(F.shiftleft("block", NUMBER_BITS).bitwiseOR(F.col("number")).alias("at"), "lang", "word.words", "word.uses"))
     frequent = _frequent(counts, ["lang", "words"], least)
     last = checkpointed(frequent.where("id = at").select("id", "lang", F.array("words").alias("words"), "a"))
     found = last
+    number = F.col("at").bitwiseAND((1 << NUMBER_BITS) - 1).cast("int").alias("number")
+    answers = frequent.select(F.shiftright("at", NUMBER_BITS).alias("block"), F.struct(number, "id").alias("frequent"))
     for length in range(2, longest + 1):
-        number = F.col("at").bitwiseAND((1 << NUMBER_BITS) - 1).cast("int").alias("number")
-        known = frequent.groupBy(F.shiftright("at", NUMBER_BITS).alias("block")).agg(F.collect_list(F.struct(number, "id")).alias("frequent"))
-        width = F.size("ids") if length > 2 else F.lit(0)
-        occurrences = bucketed(occurrences.join(known, "block").select("block", "codes", width.alias("width"), "frequent")
-                             .mapInArrow(_kept(length > 2), "block long, codes array<int>, ids array<long>"), "occurrences", "block")
-        counts = occurrences.mapInArrow(_pairs, "at long, left long, right long, uses long")
-        frequent = _frequent(counts, ["left", "right"], least)
+        known = answers.groupBy("block").agg(F.collect_list("frequent").alias("frequent"))
+        parts = F.col("ids") if length > 2 else F.lit(None).cast("array<long>")
+        occurrences = bucketed(occurrences.join(known, "block").select("block", "codes", parts.alias("parts"), "frequent")
+                             .mapInArrow(_kept(shares if length > 2 else None), "block long, codes array<int>, ids array<long>"), "occurrences", "block")
+        pairs = occurrences.mapInArrow(_pairs(shares), "share int, at long, left binary, right binary, uses binary")
+        summed = pairs.groupBy("share").applyInArrow(
+            lambda rows: frequent_pairs(rows, least), "block long, numbers binary, ids binary, id long, left long, right long, a long")
+        frequent = stored(summed, "frequent_phrases")
+        answers = frequent.where("block IS NOT NULL").select("block", F.struct("numbers", "ids").alias("frequent"))
         right = last.select(F.col("id").alias("right"), F.element_at("words", -1).alias("word"))
-        last = checkpointed(frequent.where("id = at").select("id", "left", "right", "a")
+        last = checkpointed(frequent.where("id IS NOT NULL").select("id", "left", "right", "a")
                             .join(last.select(F.col("id").alias("left"), "lang", "words"), "left").join(right, "right")
                             .select("id", "lang", F.array_append("words", F.col("word")).alias("words"), "a"))
         found = found.unionByName(last)

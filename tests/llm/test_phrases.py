@@ -4,6 +4,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from causerie.llm import phrases as module
@@ -49,6 +51,24 @@ def test_equals_counting_one_by_one(spark, monkeypatch, block):
     assert sorted(map(tuple, found.collect())) == by_hand(rows, 5)
 
 
+def test_pairs_travel_packed():
+    """Pairs of neighbours are sent in a few bytes each, and what arrives is their sum over all blocks."""
+    dice = np.random.default_rng(7)
+    ids, sent, uses = np.arange(50_000) * 3 + (5 << 43), [], Counter()
+    for block in range(3):
+        codes = (dice.zipf(1.3, 300_000) % len(ids)).astype(np.int32)
+        joined, pairs = module.neighbours(codes, ids, 64)
+        named = list(zip(pairs["left"].to_pylist(), pairs["right"].to_pylist(), strict=True))
+        assert [named[n] for n in joined[:100]] == list(zip(ids[codes[:100]], ids[codes[1:101]], strict=True))
+        uses.update(zip(ids[codes[:-1]].tolist(), ids[codes[1:]].tolist(), strict=True))
+        sent.append(module.pack_pairs(block, pairs))
+        moved = sum(len(pa.compress(part.as_buffer(), "lz4_raw")) for name in ("left", "right", "uses") for part in sent[-1][name])
+        assert moved < 7 * len(named)
+    rows = pa.Table.from_batches(sent)
+    found = [r for share in range(64) for r in module.frequent_pairs(rows.filter(pc.equal(rows["share"], share)), 30).to_pylist()]
+    assert {(r["left"], r["right"]): r["a"] for r in found if r["id"] is not None} == {pair: a for pair, a in uses.items() if a >= 30}
+
+
 def test_odd_tables(documents):
     assert collocations(documents()).collect() == []
     assert collocations(documents((1, None), (None, "a b"), extra=True), least=30).collect() == []
